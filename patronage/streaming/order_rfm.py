@@ -1,26 +1,39 @@
 """Recency, frequency and spend per customer, maintained from the stream of
 loaded order versions.
 
-Stage 1 is keyed by order: its state holds the order's current version, and a
-newer load retracts the old version's contribution and adds the new one (a
-status change can move an order in or out of the fulfilled counts).  Loads of
-the same or an older version change nothing, so replays are harmless and late
-loads are applied whenever they arrive.  Stage 2 is Spark's streaming
-aggregation by (customer, order day), giving exact per-day counts whose maximum
-and minimum days can move in both directions.  Each micro-batch upserts the
-changed day cells, then recomputes the features of just the customers it
-touched from those cells and upserts them into the features table.
+Two chained streaming queries, built only from Spark's own stateful operators:
+
+1. A streaming aggregation keyed by order id collects the order's loaded
+   versions; every micro-batch logs the version sets of the orders it touched.
+2. A file stream over that log turns each version into a transition (add this
+   version, retract the one loaded before it; a status change can move an
+   order in or out of the fulfilled counts), de-duplicates transitions in the
+   state store so replays add nothing, and aggregates the signed contributions
+   by (customer, order day).  Per-day cells let the latest and earliest days
+   move in both directions.
+
+Each micro-batch of the second query upserts the changed day cells, then
+recomputes the features of just the customers it touched from those cells and
+upserts them into the features table.  Versions arrive in load order; a late
+load (an order loaded long after it was placed) is applied whenever it arrives.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StructField,
+    StructType,
+)
 
 from patronage.functions.text import norm_code
 from patronage.plans.features import DEFAULT_AS_OF
@@ -29,9 +42,16 @@ from patronage.sources.ingest import FULFILLED_STATUSES
 from patronage.sources.tables import read_stream
 from patronage.streaming.changelog import read_current, run_to_end, write_changes
 
-STATE_SCHEMA = "loaded_us long, customer long, day int, fulfilled boolean, cents long"
-DELTA_SCHEMA = "master_customer_id long, day int, d_orders long, d_fulfilled long, d_cents long, d_cents_n long"
-
+VERSIONS_SCHEMA = StructType([
+    StructField("order_id", LongType()),
+    StructField("versions", ArrayType(StructType([
+        StructField("loaded_us", LongType()),
+        StructField("master_customer_id", LongType()),
+        StructField("day", IntegerType()),
+        StructField("fulfilled", BooleanType()),
+        StructField("cents", LongType()),
+    ]))),
+])
 CELL_SCHEMA = StructType([
     StructField("master_customer_id", LongType()),
     StructField("day", IntegerType()),
@@ -51,46 +71,53 @@ FEATURE_SCHEMA = StructType([
 ])
 
 
-def _contribution(customer, day, fulfilled, cents, sign: int) -> dict:
-    has_total = fulfilled and cents is not None and not pd.isna(cents)
-    return {"master_customer_id": int(customer), "day": int(day), "d_orders": sign,
-            "d_fulfilled": sign * int(bool(fulfilled)), "d_cents": sign * (int(cents) if has_total else 0),
-            "d_cents_n": sign * int(bool(has_total))}
-
-
-def order_update(key, batches, state):
-    """Replace an order's contribution when a newer version is loaded."""
-    batch = pd.concat(list(batches), ignore_index=True)
-    newest = batch.loc[batch["loaded_us"].idxmax()]
-    if state.exists and int(newest["loaded_us"]) <= int(state.get[0]):
-        return
-    rows = []
-    if state.exists:
-        _, customer, day, fulfilled, cents = state.get
-        if customer is not None:
-            rows.append(_contribution(customer, day, fulfilled, cents, -1))
-    customer = None if pd.isna(newest["master_customer_id"]) else int(newest["master_customer_id"])
-    cents = None if pd.isna(newest["cents"]) else int(newest["cents"])
-    fulfilled = bool(newest["fulfilled"])
-    state.update((int(newest["loaded_us"]), customer, int(newest["day"]), fulfilled, cents))
-    if customer is not None:
-        rows.append(_contribution(customer, newest["day"], fulfilled, cents, +1))
-    if rows:
-        yield pd.DataFrame(rows)
-
-
-def day_cells(orders: DataFrame) -> DataFrame:
-    """Streaming (customer, day) order counts from a stream of order versions."""
-    prepared = orders.select(
-        "order_id", "master_customer_id",
+def order_versions(orders: DataFrame) -> DataFrame:
+    """Streaming set of loaded versions per order (update mode: orders touched by a micro-batch)."""
+    version = F.struct(
         F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_us"),
+        F.col("master_customer_id"),
         F.datediff(F.to_date("order_ts"), F.lit(dt.date(1970, 1, 1))).alias("day"),
         norm_code("order_status").isin(*FULFILLED_STATUSES).alias("fulfilled"),
         (F.col("order_total") * 100).cast("long").alias("cents"),
     )
-    deltas = prepared.groupBy("order_id").applyInPandasWithState(
-        order_update, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return deltas.groupBy("master_customer_id", "day").agg(
+    return orders.groupBy("order_id").agg(F.array_sort(F.collect_set(version)).alias("versions"))
+
+
+def _signed(version, sign: int):
+    counted = version["fulfilled"] & version["cents"].isNotNull()
+    return F.struct(
+        version["master_customer_id"].alias("master_customer_id"),
+        version["day"].alias("day"),
+        F.lit(sign).cast("long").alias("d_orders"),
+        (version["fulfilled"].cast("long") * sign).alias("d_fulfilled"),
+        (F.when(counted, version["cents"]).otherwise(F.lit(0)) * sign).cast("long").alias("d_cents"),
+        (counted.cast("long") * sign).alias("d_cents_n"),
+    )
+
+
+def day_cells(logged_versions: DataFrame) -> DataFrame:
+    """Streaming (customer, day) order counts from logged version sets.
+
+    Each version becomes one transition: add the version, retract the version
+    loaded just before it.  Transitions are de-duplicated by (order, version) in
+    Spark's state store, so re-logged version sets add nothing, and the
+    transitions of one order telescope to the contribution of its latest version.
+    """
+    transitions = logged_versions.select(
+        "order_id",
+        F.explode(F.transform(
+            "versions",
+            lambda v, i: F.struct(v.alias("cur"),
+                                  F.when(i > 0, F.col("versions")[i - 1]).alias("prev")),
+        )).alias("t"),
+    ).select("order_id", F.col("t.cur").alias("cur"), F.col("t.prev").alias("prev"),
+             F.col("t.cur.loaded_us").alias("version"))
+    unique = transitions.dropDuplicates(["order_id", "version"])
+    signed = unique.select(F.explode(F.array(
+        _signed(F.col("cur"), 1),
+        F.when(F.col("prev").isNotNull(), _signed(F.col("prev"), -1)),
+    )).alias("c")).select("c.*").where(F.col("master_customer_id").isNotNull())
+    return signed.groupBy("master_customer_id", "day").agg(
         F.sum("d_orders").alias("orders"), F.sum("d_fulfilled").alias("fulfilled"),
         F.sum("d_cents").alias("cents"), F.sum("d_cents_n").alias("cents_n"))
 
@@ -118,10 +145,25 @@ def features_from_cells(cells: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
-def run_order_rfm(spark: SparkSession, base_dir: str, cells_table: str, features_table: str, checkpoint: str,
+def run_order_rfm(spark: SparkSession, base_dir: str, cells_table: str, features_table: str, work_dir: str,
                   as_of: dt.date = DEFAULT_AS_OF, max_files_per_trigger: int | None = None) -> None:
-    """Process all order header files now in ``base_dir``; upsert cells and changed customers."""
-    cells = day_cells(read_stream(spark, base_dir, "order_header", max_files_per_trigger))
+    """Process all order header files now in ``base_dir``; upsert day cells and changed customers.
+
+    ``work_dir`` holds both queries' checkpoints and the version log between
+    them; reuse it to resume.
+    """
+    versions_log = f"{work_dir}/versions"
+    versions = order_versions(read_stream(spark, base_dir, "order_header", max_files_per_trigger))
+
+    def log_versions(changed: DataFrame, batch_id: int) -> None:
+        write_changes(changed, versions_log, batch_id)
+
+    run_to_end(versions.writeStream.outputMode("update").foreachBatch(log_versions)
+               .option("checkpointLocation", f"{work_dir}/checkpoint_versions"))
+
+    logged = (spark.readStream.schema(VERSIONS_SCHEMA).option("basePath", versions_log)
+              .parquet(f"{versions_log}/batch_id=*").select("order_id", "versions"))
+    cells = day_cells(logged)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         write_changes(changed.select(*CELL_SCHEMA.fieldNames()), cells_table, batch_id)
@@ -134,7 +176,8 @@ def run_order_rfm(spark: SparkSession, base_dir: str, cells_table: str, features
         write_changes(recomputed.unionByName(removed).select(*FEATURE_SCHEMA.fieldNames()), features_table,
                       batch_id)
 
-    run_to_end(cells.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint))
+    run_to_end(cells.writeStream.outputMode("update").foreachBatch(upsert)
+               .option("checkpointLocation", f"{work_dir}/checkpoint_cells"))
 
 
 def current_order_features(spark: SparkSession, features_table: str) -> DataFrame:
@@ -147,5 +190,5 @@ def current_order_features(spark: SparkSession, features_table: str) -> DataFram
 def order_stream_rfm_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the order stream from a fresh checkpoint; current RFM features."""
     root = run_folder(spark, "order_stream_rfm_refresh")
-    run_order_rfm(spark, base_dir, f"{root}/cells", f"{root}/features", f"{root}/checkpoint")
+    run_order_rfm(spark, base_dir, f"{root}/cells", f"{root}/features", f"{root}/work")
     return current_order_features(spark, f"{root}/features")

@@ -64,7 +64,7 @@ def test_web_stream_resumes_and_ignores_replays(spark, sf001, scratch):
 def test_order_stream_applies_new_versions_across_restarts(spark, sf001, scratch):
     parts = _split(spark, sf001, "order_header", "loaded_at", scratch)
     stream_dir = f"{scratch}/in"
-    tables = (f"{scratch}/cells", f"{scratch}/features", f"{scratch}/checkpoint")
+    tables = (f"{scratch}/cells", f"{scratch}/features", f"{scratch}/work")
     for i, path in enumerate(parts, start=1):
         _release(path, stream_dir, f"order_header_{i}.parquet")
         order_rfm.run_order_rfm(spark, stream_dir, *tables)
