@@ -60,20 +60,21 @@ def shared_values_from(current_contacts: DataFrame) -> DataFrame:
 
 
 def duplicate_counts_from(current_contacts: DataFrame) -> DataFrame:
-    """Per customer, how many customers share each of its VALID contact values."""
-    long_df = shared_values_from(current_contacts)
-    with_value = long_df.where(F.col("value").isNotNull())
-    counted = with_value.join(group_sizes(with_value), ["kind", "value"], "left").select(
-        "master_customer_id", "kind", F.col("members").cast("int").alias("members"))
-    without_value = long_df.where(F.col("value").isNull()).select(
-        "master_customer_id", "kind", F.lit(None).cast("int").alias("members"))
-    wide = counted.unionByName(without_value).groupBy("master_customer_id").agg(
-        *[F.max(F.when(F.col("kind") == kind, F.col("members"))).alias(f"{column_name}_duplicate_count")
-          for kind, column_name in (("email", "email"), ("phone", "phone"), ("address", "address"),
-                                    ("reward_number", "reward_number"))]
+    """Per customer, how many customers share each of its VALID contact values.
+
+    Only VALID values are counted and pivoted back per customer; customers are
+    then left-joined from the current contacts, so null and invalid values never
+    form a group and every customer keeps exactly one row.
+    """
+    with_value = shared_values_from(current_contacts).where(F.col("value").isNotNull())
+    counted = with_value.join(group_sizes(with_value), ["kind", "value"], "left")
+    wide = counted.groupBy("master_customer_id").agg(
+        *[F.max(F.when(F.col("kind") == kind, F.col("members"))).cast("int").alias(f"{kind}_duplicate_count")
+          for kind in ("email", "phone", "address", "reward_number")]
     )
-    return wide.select("master_customer_id", "email_duplicate_count", "phone_duplicate_count",
-                       "address_duplicate_count", "reward_number_duplicate_count")
+    return current_contacts.select("master_customer_id").join(wide, "master_customer_id", "left").select(
+        "master_customer_id", "email_duplicate_count", "phone_duplicate_count", "address_duplicate_count",
+        "reward_number_duplicate_count")
 
 
 def contact_duplicate_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,9 @@ Three stages, as the profile's update-source tags record:
 
 Every component is an aggregation keyed by customer, so the final assembly is
 a chain of joins on the customer key over inputs already partitioned by it.
+The customer keys and the stage-2 scores are written to the run folder before
+assembly, so each stage starts from a stored table rather than recomputing
+the lineage of the previous one.
 """
 
 from __future__ import annotations
@@ -107,10 +110,29 @@ def churn_scores(model: PipelineModel, features: DataFrame) -> DataFrame:
                          vector_to_array(F.col("probability"))[1].alias("churn_probability_raw"))
 
 
+def profile_keys(contacts_raw: DataFrame, header: DataFrame) -> DataFrame:
+    """Customers with a contact record or an order."""
+    known = contacts_raw.select("master_customer_id").where(F.col("master_customer_id").isNotNull())
+    buyers = header.select("master_customer_id").where(F.col("master_customer_id").isNotNull())
+    return known.unionByName(buyers).distinct()
+
+
+def score_customers(keys: DataFrame, header: DataFrame, lines: DataFrame, web: DataFrame, email: DataFrame,
+                    campaigns: DataFrame, model: PipelineModel, as_of: dt.date) -> DataFrame:
+    """Churn probability of every customer in ``keys`` on features as of ``as_of``."""
+    rows = keys.select("master_customer_id", F.lit(as_of).cast("date").alias("label_date"),
+                       F.lit(0).alias("churned"))
+    feats = churn.point_in_time_features(
+        rows, current_orders_from(header), current_lines_from(lines, header),
+        clean_web_events_from(web, ("master_customer_id",)), clean_email_events_from(email, campaigns))
+    return churn_scores(model, feats)
+
+
 def build_profile_from(header: DataFrame, lines: DataFrame, web: DataFrame, email: DataFrame, campaigns: DataFrame,
-                       contacts_raw: DataFrame, model: PipelineModel, model_version: str,
+                       contacts_raw: DataFrame, keys: DataFrame, scores: DataFrame, model_version: str,
                        as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Assemble the profile (profile schema) for customers with a contact record or an order."""
+    """Assemble the profile (profile schema) for ``keys``; ``scores`` holds the
+    stage-2 churn probabilities (``master_customer_id, churn_probability_raw``)."""
     orders = current_orders_from(header)
     current_lines = current_lines_from(lines, header)
     clean_web = clean_web_events_from(web, ("master_customer_id", "session_key", "event_type"))
@@ -126,11 +148,6 @@ def build_profile_from(header: DataFrame, lines: DataFrame, web: DataFrame, emai
     mail = email_engagement_from(clean_email).select("master_customer_id", "email_engagement_rate")
     flags = return_cancel_flags_from(orders, current_lines).select("master_customer_id", "is_net_returner",
                                                                      "high_cancel_rate")
-    keys = contacts.select("master_customer_id").unionByName(rfm.select("master_customer_id")).distinct()
-    score_rows = keys.select("master_customer_id", F.lit(as_of).cast("date").alias("label_date"),
-                             F.lit(0).alias("churned"))
-    scores = churn_scores(model, churn.point_in_time_features(score_rows, orders, current_lines, clean_web,
-                                                              clean_email))
     quality = contacts.select(
         "master_customer_id", "cust_type", "customer_reg_date",
         name_validity(F.col("first_name"), F.col("last_name")).alias("first_last_name_validity"),
@@ -204,7 +221,11 @@ def profile_build(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_A
     training.write.parquet(f"{root}/training_features")
     summary = churn.train_churn_model(spark.read.parquet(f"{root}/training_features"), f"{root}/models").first()
     model = PipelineModel.load(f"{root}/models/{summary['model_version']}/model")
-    built = build_profile_from(header, lines, web, email, campaigns, read_table(spark, base_dir, "customer_contact"),
-                               model, summary["model_version"], as_of)
+    contacts_raw = read_table(spark, base_dir, "customer_contact")
+    profile_keys(contacts_raw, header).write.parquet(f"{root}/keys")
+    keys = spark.read.parquet(f"{root}/keys")
+    score_customers(keys, header, lines, web, email, campaigns, model, as_of).write.parquet(f"{root}/scores")
+    built = build_profile_from(header, lines, web, email, campaigns, contacts_raw, keys,
+                               spark.read.parquet(f"{root}/scores"), summary["model_version"], as_of)
     built.write.parquet(f"{root}/profile")
     return spark.read.schema(CUSTOMER_PROFILE).parquet(f"{root}/profile")

@@ -12,8 +12,13 @@ from patronage.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
-def built(spark, sf001):
-    return profile_build.profile_build(spark, sf001).toPandas(), sf001
+def built_df(spark, sf001):
+    return profile_build.profile_build(spark, sf001)
+
+
+@pytest.fixture(scope="module")
+def built(built_df, sf001):
+    return built_df.toPandas(), sf001
 
 
 def test_one_row_per_known_customer(spark, built):
@@ -27,13 +32,13 @@ def test_one_row_per_known_customer(spark, built):
     assert set(prof["master_customer_id"]) == expected
 
 
-def test_values_in_domain(spark, built):
+def test_values_in_domain(built, built_df):
     prof, _ = built
     assert set(prof["rfm_segment_v2"].dropna()) <= set(SEGMENTS)
     assert set(prof["cltv_segment"].dropna()) <= set(VALUE_TIERS)
     assert set(prof["churn_segment"].dropna()) <= set(RISK_LEVELS)
     assert set(prof["churn_browse_signal"].dropna()) <= set(BROWSE_SIGNALS)
-    status = reports.pipeline_status_from(spark.createDataFrame(prof, CUSTOMER_PROFILE)).first()
+    status = reports.pipeline_status_from(built_df).first()
     assert status["bad_rfm"] == status["bad_cltv"] == status["bad_churn_prob"] == status["bad_mult"] == 0
 
 
