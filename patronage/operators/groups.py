@@ -14,12 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def group_sizes(long_df: DataFrame, member: str = "master_customer_id") -> DataFrame:
-    """``(kind, value, members)``: distinct members per non-null value."""
+def group_sizes(long_df: DataFrame, member: str = "master_customer_id", members_unique: bool = False) -> DataFrame:
+    """``(kind, value, members)``: distinct members per non-null value.
+
+    With ``members_unique`` (each member holds at most one value per kind) a plain
+    count is exact and saves the extra aggregation a distinct count needs.
+    """
+    size = F.count(F.lit(1)) if members_unique else F.count_distinct(member)
     return (
         long_df.where(F.col("value").isNotNull())
         .groupBy("kind", "value")
-        .agg(F.count_distinct(member).alias("members"))
+        .agg(size.alias("members"))
     )
 
 

@@ -67,7 +67,8 @@ def duplicate_counts_from(current_contacts: DataFrame) -> DataFrame:
     form a group and every customer keeps exactly one row.
     """
     with_value = shared_values_from(current_contacts).where(F.col("value").isNotNull())
-    counted = with_value.join(group_sizes(with_value), ["kind", "value"], "left")
+    # current contacts hold one record per customer, so one value per kind
+    counted = with_value.join(group_sizes(with_value, members_unique=True), ["kind", "value"], "left")
     wide = counted.groupBy("master_customer_id").agg(
         *[F.max(F.when(F.col("kind") == kind, F.col("members"))).cast("int").alias(f"{kind}_duplicate_count")
           for kind in ("email", "phone", "address", "reward_number")]

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators.quantiles import bucket_ascending, bucket_descending, cutoffs
+from patronage.operators.quantiles import DEFAULT_ACCURACY, bucket_ascending, bucket_descending, cutoffs_of
 from patronage.sources.ingest import (
     FULFILLED_STATUSES,
     clean_email_events_from,
@@ -73,25 +73,31 @@ def rfm_features(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS
 QUINTILES = (0.2, 0.4, 0.6, 0.8)
 
 
-def rfm_scores_from(features: DataFrame) -> DataFrame:
-    """r/f/m scores 1..5 over buyers (frequency > 0) by approximate quintile cut-offs.
+def _score_columns(features: DataFrame) -> tuple[Column, Column, Column]:
+    """r, f and m score expressions over ``features`` (null for non-buyers).
 
-    Cut-offs are one scalar subquery per measure over the buyers; each customer
-    is then scored in a narrow projection (no global sort, no join).
+    The cut-offs of all three measures come from one scalar subquery over the
+    buyers; each customer is then scored in a narrow projection (no global
+    sort, no join).
     """
     buyers = features.where(F.col("frequency") > 0)
-    r_cut = cutoffs(buyers, "recency", QUINTILES)
-    f_cut = cutoffs(buyers, "frequency", QUINTILES)
-    m_cut = cutoffs(buyers, "monetary", QUINTILES)
+    cuts = cutoffs_of(buyers, {m: F.col(m) for m in ("recency", "frequency", "monetary")}, QUINTILES)
     n = len(QUINTILES)
-    return buyers.select(
-        "master_customer_id",
-        bucket_descending(F.col("recency"), r_cut, n).alias("r_score"),
-        bucket_ascending(F.col("frequency"), f_cut, n).alias("f_score"),
-        bucket_ascending(F.col("monetary"), m_cut, n).alias("m_score"),
+    is_buyer = F.col("frequency") > 0
+    return (
+        F.when(is_buyer, bucket_descending(F.col("recency"), cuts["recency"], n)),
+        F.when(is_buyer, bucket_ascending(F.col("frequency"), cuts["frequency"], n)),
+        F.when(is_buyer, bucket_ascending(F.col("monetary"), cuts["monetary"], n)),
     )
 
 
+def rfm_scores_from(features: DataFrame) -> DataFrame:
+    """r/f/m scores 1..5 over buyers (frequency > 0) by approximate quintile cut-offs."""
+    r, f, m = _score_columns(features)
+    return features.where(F.col("frequency") > 0).select(
+        "master_customer_id", r.alias("r_score"), f.alias("f_score"), m.alias("m_score"))
+
+
 def rfm_quintile_scores(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """RFM scores 1..5 per buyer."""
     return rfm_scores_from(rfm_features(spark, base_dir, as_of))
@@ -118,19 +124,16 @@ def rfm_segments_from(features: DataFrame) -> DataFrame:
     """rfm_score 1..10 and a named segment for every customer with orders.
 
     Buyers are scored; customers whose orders are all unfulfilled get no scores
-    and the Non-Buyer segment.  Scores are attached with a left join on the
-    customer key, which both sides already share after their aggregations.
+    and the Non-Buyer segment.  One projection over the features, no join.
     """
-    scores = rfm_scores_from(features)
+    r_expr, f_expr, m_expr = _score_columns(features)
+    scored = features.select("master_customer_id", "recency", "frequency", "monetary",
+                             r_expr.alias("r_score"), f_expr.alias("f_score"), m_expr.alias("m_score"))
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
-    return (
-        features.select("master_customer_id", "recency", "frequency", "monetary")
-        .join(scores, "master_customer_id", "left")
-        .select(
-            "master_customer_id", "recency", "frequency", "monetary", "r_score", "f_score", "m_score",
-            F.when(r.isNotNull(), rfm_score_expr(r, f, m)).alias("rfm_score"),
-            rfm_segment_expr(r, f, m).alias("rfm_segment"),
-        )
+    return scored.select(
+        "master_customer_id", "recency", "frequency", "monetary", "r_score", "f_score", "m_score",
+        F.when(r.isNotNull(), rfm_score_expr(r, f, m)).alias("rfm_score"),
+        rfm_segment_expr(r, f, m).alias("rfm_segment"),
     )
 
 
@@ -188,8 +191,11 @@ def cltv_from(current_orders: DataFrame, current_lines: DataFrame, as_of: dt.dat
         value_cents.alias("value_cents"),
     )
     buyers = valued.where(F.col("value_cents").isNotNull())
-    bounds = buyers.agg(F.struct(F.min("value_cents").alias("lo"), F.max("value_cents").alias("hi"))).scalar()
-    tiers = cutoffs(buyers, "value_cents", TIER_QUANTILES)
+    stats = buyers.agg(F.struct(
+        F.min("value_cents").alias("lo"), F.max("value_cents").alias("hi"),
+        F.percentile_approx("value_cents", list(TIER_QUANTILES), DEFAULT_ACCURACY).alias("tiers"),
+    )).scalar()
+    bounds, tiers = stats, stats["tiers"]
     v = F.col("value_cents")
     score = F.lit(1) + F.floor((v - bounds["lo"]) * 99 / F.greatest(F.lit(1), bounds["hi"] - bounds["lo"]))
     tier = (
