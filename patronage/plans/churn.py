@@ -52,7 +52,6 @@ def _daily_orders(current_orders: DataFrame, current_lines: DataFrame) -> DataFr
     per_order_lines = current_lines.where(F.col("line_status").isin("SHIPPED", "RETURNED")).groupBy("order_id").agg(
         F.sum("quantity").alias("units"),
         F.sum(F.coalesce("returned_quantity", F.lit(0))).alias("units_returned"),
-        F.collect_set("product_category").alias("categories"),
     )
     fulfilled = F.col("order_status").isin(*FULFILLED_STATUSES)
     return (
@@ -65,14 +64,30 @@ def _daily_orders(current_orders: DataFrame, current_lines: DataFrame) -> DataFr
             F.count(F.lit(1)).alias("orders"),
             F.count_if(F.col("order_status") == "CANCELLED").alias("cancelled"),
             F.count_if(F.col("order_status") == "RETURNED").alias("returned"),
-            F.collect_set("channel").alias("channels"),
             F.sum("units").alias("units"),
             F.sum("units_returned").alias("units_returned"),
-            F.array_distinct(F.flatten(F.collect_list("categories"))).alias("categories"),
         )
     )
 
 
+def _first_use(current_orders: DataFrame, current_lines: DataFrame) -> DataFrame:
+    """First day each customer used each channel and bought each product category.
+
+    Distinct channels and categories before a date are then plain counts of
+    first-use days before it (no per-customer lists).
+    """
+    orders = current_orders.where(F.col("master_customer_id").isNotNull()).select(
+        "order_id", "master_customer_id", "channel", F.to_date("order_ts").alias("day"))
+    channels = orders.where(F.col("channel").isNotNull()).groupBy("master_customer_id", "channel").agg(
+        F.min("day").alias("day")).select("master_customer_id", F.lit("channel").alias("kind"), "day")
+    bought = current_lines.where(F.col("line_status").isin("SHIPPED", "RETURNED")
+                                 & F.col("product_category").isNotNull()).select("order_id", "product_category")
+    categories = (orders.join(bought, "order_id").groupBy("master_customer_id", "product_category")
+                  .agg(F.min("day").alias("day"))
+                  .select("master_customer_id", F.lit("category").alias("kind"), "day"))
+    return channels.unionByName(categories)
+
+
 def _daily_events(clean_web: DataFrame, clean_email: DataFrame) -> DataFrame:
     web = (clean_web.where(F.col("master_customer_id").isNotNull())
            .groupBy("master_customer_id", F.to_date("event_ts").alias("day"))
@@ -107,10 +122,14 @@ def point_in_time_features(labels: DataFrame, current_orders: DataFrame, current
         F.sum("cancelled").alias("cancelled_orders"),
         F.sum("returned").alias("returned_orders"),
         F.sum("orders").alias("_orders"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("channels")))).alias("channels"),
         F.coalesce(F.sum("units"), F.lit(0)).alias("units_purchased"),
         F.coalesce(F.sum("units_returned"), F.lit(0)).alias("units_returned"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("categories")))).alias("categories"),
+    )
+    first_use = _first_use(current_orders, current_lines).join(keys, "master_customer_id").where(
+        F.col("day") < F.col("label_date"))
+    variety = first_use.groupBy("master_customer_id", "label_date").agg(
+        F.count_if(F.col("kind") == "channel").alias("channels"),
+        F.count_if(F.col("kind") == "category").alias("categories"),
     )
     events = _daily_events(clean_web, clean_email).join(keys, "master_customer_id").where(
         (F.col("day") < F.col("label_date")) & (days_before <= 90))
@@ -118,8 +137,9 @@ def point_in_time_features(labels: DataFrame, current_orders: DataFrame, current
         F.coalesce(F.sum("web_events"), F.lit(0)).alias("web_events_90d"),
         F.coalesce(F.sum("email_engagements"), F.lit(0)).alias("email_engagements_90d"),
     )
-    joined = labels.join(order_feats, ["master_customer_id", "label_date"], "left").join(
-        event_feats, ["master_customer_id", "label_date"], "left")
+    joined = (labels.join(order_feats, ["master_customer_id", "label_date"], "left")
+              .join(variety, ["master_customer_id", "label_date"], "left")
+              .join(event_feats, ["master_customer_id", "label_date"], "left"))
     frequency = F.coalesce(F.col("frequency"), F.lit(0))
     values = {
         "recency_days": F.coalesce(F.col("recency_days"), F.lit(NEVER_DAYS)),
