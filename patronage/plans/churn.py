@@ -178,11 +178,11 @@ def train_churn_model(features: DataFrame, model_folder: str, seed: int = DEFAUL
     counts = data.groupBy("_holdout").count().collect()
     n_holdout = sum(r["count"] for r in counts if r["_holdout"])
     n_train = sum(r["count"] for r in counts if not r["_holdout"])
-    model.write().overwrite().save(f"{model_folder}/{version}/model")
+    model.write().save(f"{model_folder}/{version}/model")
     spark = features.sparkSession
     meta = {"model_version": version, "features": list(FEATURES), "seed": seed, "holdout_auc": auc,
             "train_rows": n_train, "holdout_rows": n_holdout}
-    spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1).write.mode("overwrite").text(
+    spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1).write.mode("errorifexists").text(
         f"{model_folder}/{version}/metadata")
     return spark.createDataFrame(
         [(version, n_train, n_holdout, len(FEATURES), float(auc))],

@@ -490,8 +490,8 @@ def export_file_name(segment: str, n: int, as_of: dt.date) -> str:
 
 
 def write_csv_export(df: DataFrame, out_dir: str) -> str:
-    """Write a small export (at most 500 rows) as one headed CSV file."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(out_dir)
+    """Write a small export (at most 500 rows) as one headed CSV file into the new folder ``out_dir``."""
+    df.coalesce(1).write.mode("errorifexists").option("header", True).csv(out_dir)
     return out_dir
 
 

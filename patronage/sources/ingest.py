@@ -50,15 +50,15 @@ def order_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return current_orders_from(read_table(spark, base_dir, "order_header"))
 
 
-def publish_orders(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Append newly seen order versions to ``out_dir/order_history`` and rewrite
-    ``out_dir/current_orders`` from the full history.
+def publish_orders(spark: SparkSession, base_dir: str, history_path: str, out_dir: str) -> DataFrame:
+    """Append newly seen order versions to the history ``history_path`` and write
+    the current orders computed from the full history to ``out_dir/current_orders``.
 
     The history is append-only: a version (order_id, loaded_at) already present
-    is never written twice, so re-running a load adds nothing.
+    is never written twice, so re-running a load adds nothing.  ``out_dir`` is a
+    new folder per publication; nothing is ever overwritten.
     """
     raw = read_table(spark, base_dir, "order_header").dropDuplicates(["order_id", "loaded_at"])
-    history_path = f"{out_dir}/order_history"
     try:
         known = spark.read.parquet(history_path).select("order_id", "loaded_at")
         fresh = raw.join(known, ["order_id", "loaded_at"], "left_anti")
@@ -67,7 +67,7 @@ def publish_orders(spark: SparkSession, base_dir: str, out_dir: str) -> DataFram
     fresh.write.mode("append").parquet(history_path)
     history = spark.read.schema(raw.schema).parquet(history_path)
     current = current_orders_from(history)
-    current.write.mode("overwrite").parquet(f"{out_dir}/current_orders")
+    current.write.mode("errorifexists").parquet(f"{out_dir}/current_orders")
     return spark.read.parquet(f"{out_dir}/current_orders")
 
 
@@ -102,11 +102,11 @@ def order_line_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publish_lines(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write current lines to ``out_dir/order_lines``; lines without a header go to
-    ``out_dir/quarantine/orphan_lines`` as well."""
+    ``out_dir/quarantine/orphan_lines`` as well.  ``out_dir`` is a new folder."""
     lines = order_line_ingest(spark, base_dir)
-    lines.write.mode("overwrite").parquet(f"{out_dir}/order_lines")
+    lines.write.mode("errorifexists").parquet(f"{out_dir}/order_lines")
     written = spark.read.parquet(f"{out_dir}/order_lines")
-    written.where(~F.col("has_order")).write.mode("overwrite").parquet(f"{out_dir}/quarantine/orphan_lines")
+    written.where(~F.col("has_order")).write.mode("errorifexists").parquet(f"{out_dir}/quarantine/orphan_lines")
     return written
 
 
@@ -168,12 +168,12 @@ def publish_web_events(spark: SparkSession, base_dir: str, out_dir: str) -> Data
     """
     first = first_deliveries_from(read_table(spark, base_dir, "web_event")).withColumn("clock_error", clock_error())
     staged_path = f"{out_dir}/_first_deliveries"
-    first.write.mode("overwrite").parquet(staged_path)
+    first.write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    _flatten_web(staged.where(F.col("clock_error"))).write.mode("overwrite").parquet(
+    _flatten_web(staged.where(F.col("clock_error"))).write.mode("errorifexists").parquet(
         f"{out_dir}/quarantine/web_clock_errors")
     clean = _flatten_web(staged.where(~F.col("clock_error"))).withColumn("event_date", F.to_date("event_ts"))
-    clean.write.mode("overwrite").partitionBy("event_date").parquet(f"{out_dir}/web_events")
+    clean.write.mode("errorifexists").partitionBy("event_date").parquet(f"{out_dir}/web_events")
     return spark.read.parquet(f"{out_dir}/web_events")
 
 
@@ -208,7 +208,7 @@ def email_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publish_email_events(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write clean e-mail events to ``out_dir/email_events``."""
-    email_event_ingest(spark, base_dir).write.mode("overwrite").parquet(f"{out_dir}/email_events")
+    email_event_ingest(spark, base_dir).write.mode("errorifexists").parquet(f"{out_dir}/email_events")
     return spark.read.parquet(f"{out_dir}/email_events")
 
 
@@ -262,5 +262,5 @@ def contact_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publish_contacts(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write current contacts to ``out_dir/current_contacts``."""
-    contact_ingest(spark, base_dir).write.mode("overwrite").parquet(f"{out_dir}/current_contacts")
+    contact_ingest(spark, base_dir).write.mode("errorifexists").parquet(f"{out_dir}/current_contacts")
     return spark.read.parquet(f"{out_dir}/current_contacts")

@@ -30,13 +30,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def write_changes(changes: DataFrame, table: str, batch_id: int) -> bool:
     """Write the changed rows of micro-batch ``batch_id``; False when already committed.
 
-    A folder without a commit marker can only be the unfinished write of an
-    earlier attempt of this same batch, and is replaced.
+    A folder without a commit marker can only hold the uncommitted (invisible)
+    task output of an earlier attempt of this same batch; the new attempt is
+    written next to it.
     """
     folder = f"{table}/batch_id={batch_id}"
     if _exists(changes.sparkSession, f"{folder}/_SUCCESS"):
         return False
-    changes.write.mode("overwrite").parquet(folder)
+    changes.write.mode("append").parquet(folder)
     return True
 
 
