@@ -76,12 +76,12 @@ def publish_orders(spark: SparkSession, base_dir: str, history_path: str, out_di
 def current_lines_from(order_line: DataFrame, order_header: DataFrame) -> DataFrame:
     """One row per (order_id, line_number), status normalised, ``has_order`` flag.
 
-    Lines are hash-partitioned by ``order_id`` once; the de-duplication and the
-    header lookup both reuse that partitioning.
+    Repeated lines are collapsed by an aggregation that combines copies on each
+    task before its shuffle, so even a line repeated millions of times never
+    reaches one task whole; the header lookup is a join on ``order_id``.
     """
     lines = (
         order_line.withColumn("line_status", norm_code("line_status"))
-        .repartition("order_id")
         .dropDuplicates(["order_id", "line_number"])
     )
     headers = order_header.select("order_id").distinct().withColumn("has_order", F.lit(True))
@@ -242,10 +242,11 @@ def current_contacts_from(customer_contact: DataFrame) -> DataFrame:
     preference, then by :data:`CONTACT_TIE_BREAK`; ``records`` counts the
     customer's distinct rows.
 
-    Rows are hash-partitioned by customer once; removing verbatim repeats and the
-    per-customer pick reuse that partitioning.
+    Verbatim repeats are removed first and the pick is made per customer; both
+    aggregations combine rows on each task before their shuffle, so a customer
+    or a repeated record holding a large share of the rows is reduced early.
     """
-    distinct_rows = customer_contact.repartition("master_customer_id").dropDuplicates()
+    distinct_rows = customer_contact.dropDuplicates()
     current = latest_by(
         distinct_rows,
         ["master_customer_id"],
