@@ -73,29 +73,30 @@ def rfm_features(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS
 QUINTILES = (0.2, 0.4, 0.6, 0.8)
 
 
-def _score_columns(features: DataFrame) -> tuple[Column, Column, Column]:
-    """r, f and m score expressions over ``features`` (null for non-buyers).
+def _with_scores(features: DataFrame) -> DataFrame:
+    """``features`` plus r_score, f_score, m_score (null for non-buyers).
 
     The cut-offs of all three measures come from one scalar subquery over the
-    buyers; each customer is then scored in a narrow projection (no global
-    sort, no join).
+    buyers, attached once as a column (so the subquery runs once); each customer
+    is then scored in a narrow projection (no global sort, no join).
     """
     buyers = features.where(F.col("frequency") > 0)
     cuts = cutoffs_of(buyers, {m: F.col(m) for m in ("recency", "frequency", "monetary")}, QUINTILES)
     n = len(QUINTILES)
     is_buyer = F.col("frequency") > 0
-    return (
-        F.when(is_buyer, bucket_descending(F.col("recency"), cuts["recency"], n)),
-        F.when(is_buyer, bucket_ascending(F.col("frequency"), cuts["frequency"], n)),
-        F.when(is_buyer, bucket_ascending(F.col("monetary"), cuts["monetary"], n)),
+    c = F.col("_cuts")
+    return features.withColumn("_cuts", cuts).select(
+        *features.columns,
+        F.when(is_buyer, bucket_descending(F.col("recency"), c["recency"], n)).alias("r_score"),
+        F.when(is_buyer, bucket_ascending(F.col("frequency"), c["frequency"], n)).alias("f_score"),
+        F.when(is_buyer, bucket_ascending(F.col("monetary"), c["monetary"], n)).alias("m_score"),
     )
 
 
 def rfm_scores_from(features: DataFrame) -> DataFrame:
     """r/f/m scores 1..5 over buyers (frequency > 0) by approximate quintile cut-offs."""
-    r, f, m = _score_columns(features)
-    return features.where(F.col("frequency") > 0).select(
-        "master_customer_id", r.alias("r_score"), f.alias("f_score"), m.alias("m_score"))
+    return _with_scores(features).where(F.col("frequency") > 0).select(
+        "master_customer_id", "r_score", "f_score", "m_score")
 
 
 def rfm_quintile_scores(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -126,9 +127,7 @@ def rfm_segments_from(features: DataFrame) -> DataFrame:
     Buyers are scored; customers whose orders are all unfulfilled get no scores
     and the Non-Buyer segment.  One projection over the features, no join.
     """
-    r_expr, f_expr, m_expr = _score_columns(features)
-    scored = features.select("master_customer_id", "recency", "frequency", "monetary",
-                             r_expr.alias("r_score"), f_expr.alias("f_score"), m_expr.alias("m_score"))
+    scored = _with_scores(features.select("master_customer_id", "recency", "frequency", "monetary"))
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     return scored.select(
         "master_customer_id", "recency", "frequency", "monetary", "r_score", "f_score", "m_score",
@@ -195,7 +194,8 @@ def cltv_from(current_orders: DataFrame, current_lines: DataFrame, as_of: dt.dat
         F.min("value_cents").alias("lo"), F.max("value_cents").alias("hi"),
         F.percentile_approx("value_cents", list(TIER_QUANTILES), DEFAULT_ACCURACY).alias("tiers"),
     )).scalar()
-    bounds, tiers = stats, stats["tiers"]
+    valued = valued.withColumn("_stats", stats)
+    bounds, tiers = F.col("_stats"), F.col("_stats.tiers")
     v = F.col("value_cents")
     score = F.lit(1) + F.floor((v - bounds["lo"]) * 99 / F.greatest(F.lit(1), bounds["hi"] - bounds["lo"]))
     tier = (
