@@ -207,25 +207,55 @@ def build_profile_from(header: DataFrame, lines: DataFrame, web: DataFrame, emai
     ])
 
 
-def profile_build(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Train the churn model on the labelled customers, then build the profile as of ``as_of``."""
+def _trained_scores(spark: SparkSession, base_dir: str, as_of: dt.date, job: str):
+    """Train on the labels, store the known customers and their scores as of
+    ``as_of`` in a new run folder; returns (folder, model version, inputs)."""
     header = read_table(spark, base_dir, "order_header")
     lines = read_table(spark, base_dir, "order_line")
     web = read_table(spark, base_dir, "web_event")
     email = read_table(spark, base_dir, "email_event")
     campaigns = read_table(spark, base_dir, "email_campaign")
-    root = run_folder(spark, "profile_build")
+    contacts_raw = read_table(spark, base_dir, "customer_contact")
+    root = run_folder(spark, job)
     training = churn.point_in_time_features(
         read_table(spark, base_dir, "churn_label"), current_orders_from(header), current_lines_from(lines, header),
         clean_web_events_from(web, ("master_customer_id",)), clean_email_events_from(email, campaigns))
     training.write.parquet(f"{root}/training_features")
     summary = churn.train_churn_model(spark.read.parquet(f"{root}/training_features"), f"{root}/models").first()
     model = PipelineModel.load(f"{root}/models/{summary['model_version']}/model")
-    contacts_raw = read_table(spark, base_dir, "customer_contact")
     profile_keys(contacts_raw, header).write.parquet(f"{root}/keys")
     keys = spark.read.parquet(f"{root}/keys")
     score_customers(keys, header, lines, web, email, campaigns, model, as_of).write.parquet(f"{root}/scores")
-    built = build_profile_from(header, lines, web, email, campaigns, contacts_raw, keys,
-                               spark.read.parquet(f"{root}/scores"), summary["model_version"], as_of)
+    inputs = (header, lines, web, email, campaigns, contacts_raw)
+    return root, summary["model_version"], inputs
+
+
+def churn_scoring(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Churn probability, risk level and model version of every buyer as of ``as_of``.
+
+    The model is trained on the labelled customers (features as of each label
+    date) and applied to the same features as of ``as_of``.
+    """
+    root, version, (header, *_) = _trained_scores(spark, base_dir, as_of, "churn_scoring")
+    buyers = (current_orders_from(header).where(F.col("order_status").isin("COMPLETE", "SHIPPED")
+                                                & F.col("master_customer_id").isNotNull())
+              .select("master_customer_id").distinct())
+    probability = F.round(F.col("churn_probability_raw"), 4).cast("decimal(6,4)")
+    return spark.read.parquet(f"{root}/scores").join(buyers, "master_customer_id", "left_semi").select(
+        "master_customer_id",
+        probability.alias("churn_probability"),
+        risk_level(probability).alias("churn_segment"),
+        F.lit(version).alias("churn_model_version"),
+        F.lit(as_of).cast("date").alias("churn_scored_date"),
+    )
+
+
+def profile_build(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Train the churn model on the labelled customers, then build the profile as of ``as_of``."""
+    root, version, (header, lines, web, email, campaigns, contacts_raw) = _trained_scores(
+        spark, base_dir, as_of, "profile_build")
+    built = build_profile_from(header, lines, web, email, campaigns, contacts_raw,
+                               spark.read.parquet(f"{root}/keys"), spark.read.parquet(f"{root}/scores"),
+                               version, as_of)
     built.write.parquet(f"{root}/profile")
     return spark.read.schema(CUSTOMER_PROFILE).parquet(f"{root}/profile")

@@ -55,3 +55,17 @@ def test_adjusted_value_and_bands(built):
             assert row["churn_segment"] == band
         if row["frequency"] == 0 and row["rfm_segment_v2"] not in ("Window Shopper",):
             assert row["rfm_segment_v2"] == "Non-Buyer"
+
+
+def test_churn_scoring_bands_every_buyer(spark, sf001):
+    from patronage.plans.features import rfm_features
+
+    scores = profile_build.churn_scoring(spark, sf001).toPandas()
+    buyers = rfm_features(spark, sf001).where(F.col("frequency") > 0).count()
+    assert len(scores) == buyers and scores["master_customer_id"].is_unique
+    assert scores["churn_probability"].between(Decimal("0"), Decimal("1")).all()
+    for _, row in scores.iterrows():
+        p = row["churn_probability"]
+        band = ("High Risk" if p >= Decimal("0.55") else "Medium Risk" if p >= Decimal("0.20")
+                else "Low Risk" if p >= Decimal("0.10") else "Healthy")
+        assert row["churn_segment"] == band
