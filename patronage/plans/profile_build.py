@@ -197,7 +197,7 @@ def build_profile_from(header: DataFrame, lines: DataFrame, web: DataFrame, emai
         "is_net_returner": F.col("is_net_returner"),
         "high_cancel_rate": F.col("high_cancel_rate"),
         "latest_active_date": F.col("latest_active_date"),
-        "update_date": F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz"),
+        "update_date": F.lit(as_of).cast("date").cast("timestamp_ntz"),
         "update_source": F.lit(SOURCE_BROWSE_EMAIL),
         "total_customer_completeness_score": F.col("completeness_score"),
     }

@@ -33,6 +33,7 @@ from pyspark.sql.types import (
     LongType,
     StructField,
     StructType,
+    TimestampNTZType,
 )
 
 from patronage.functions.text import norm_code
@@ -45,7 +46,7 @@ from patronage.streaming.changelog import read_current, run_to_end, write_change
 VERSIONS_SCHEMA = StructType([
     StructField("order_id", LongType()),
     StructField("versions", ArrayType(StructType([
-        StructField("loaded_us", LongType()),
+        StructField("loaded_at", TimestampNTZType()),
         StructField("master_customer_id", LongType()),
         StructField("day", IntegerType()),
         StructField("fulfilled", BooleanType()),
@@ -74,7 +75,7 @@ FEATURE_SCHEMA = StructType([
 def order_versions(orders: DataFrame) -> DataFrame:
     """Streaming set of loaded versions per order (update mode: orders touched by a micro-batch)."""
     version = F.struct(
-        F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_us"),
+        F.col("loaded_at"),
         F.col("master_customer_id"),
         F.datediff(F.to_date("order_ts"), F.lit(dt.date(1970, 1, 1))).alias("day"),
         norm_code("order_status").isin(*FULFILLED_STATUSES).alias("fulfilled"),
@@ -111,7 +112,7 @@ def day_cells(logged_versions: DataFrame) -> DataFrame:
                                   F.when(i > 0, F.col("versions")[i - 1]).alias("prev")),
         )).alias("t"),
     ).select("order_id", F.col("t.cur").alias("cur"), F.col("t.prev").alias("prev"),
-             F.col("t.cur.loaded_us").alias("version"))
+             F.col("t.cur.loaded_at").alias("version"))
     unique = transitions.dropDuplicates(["order_id", "version"])
     signed = unique.select(F.explode(F.array(
         _signed(F.col("cur"), 1),

@@ -25,18 +25,16 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from patronage.functions.text import norm_lower
 from patronage.session import run_folder
-from patronage.sources.ingest import MAX_EVENT_DELAY_DAYS
+from patronage.sources.ingest import clock_error
 from patronage.sources.tables import read_stream
 from patronage.streaming.changelog import read_current, run_to_end, write_changes
 
-_MAX_DELAY_US = MAX_EVENT_DELAY_DAYS * 86_400 * 1_000_000
-
 FIRST_SCHEMA = StructType([
     StructField("event_id", LongType()),
     StructField("master_customer_id", LongType()),
     StructField("session_key", StringType()),
-    StructField("ts_us", LongType()),
-    StructField("ingested_us", LongType()),
+    StructField("event_ts", TimestampNTZType()),
+    StructField("ingested_at", TimestampNTZType()),
     StructField("is_purchase", BooleanType()),
 ])
 RESULT_SCHEMA = StructType([
@@ -51,13 +49,11 @@ RESULT_SCHEMA = StructType([
 def earliest_deliveries(events: DataFrame) -> DataFrame:
     """Streaming earliest delivery of every event (update mode: events touched by a micro-batch)."""
     prepared = events.select(
-        "event_id", "master_customer_id", "session_key",
-        F.unix_micros(F.col("event_ts").cast("timestamp")).alias("ts_us"),
-        F.unix_micros(F.col("ingested_at").cast("timestamp")).alias("ingested_us"),
+        "event_id", "master_customer_id", "session_key", "event_ts", "ingested_at",
         (norm_lower("event_type") == "purchase").alias("is_purchase"),
     )
     payload = F.struct(*[F.col(f.name) for f in FIRST_SCHEMA.fields[1:]])
-    return prepared.groupBy("event_id").agg(F.min_by(payload, F.col("ingested_us")).alias("first")).select(
+    return prepared.groupBy("event_id").agg(F.min_by(payload, F.col("ingested_at")).alias("first")).select(
         "event_id", "first.*")
 
 
@@ -69,24 +65,22 @@ def customer_totals(firsts: DataFrame) -> DataFrame:
     de-duplication keeps each marker once, so the aggregation by customer counts
     events, distinct sessions and distinct purchase sessions with plain counts.
     """
-    ts, arrived = F.col("ts_us"), F.col("ingested_us")
-    clean = firsts.where(F.col("master_customer_id").isNotNull()
-                         & (ts <= arrived) & (ts >= arrived - F.lit(_MAX_DELAY_US)))
+    clean = firsts.where(F.col("master_customer_id").isNotNull()).where(~clock_error())
     markers = clean.select(
-        "master_customer_id", "ts_us",
+        "master_customer_id", "event_ts",
         F.explode(F.array(
             F.struct(F.lit("e").alias("kind"), F.col("event_id").cast("string").alias("marker")),
             F.struct(F.lit("s").alias("kind"), F.col("session_key").alias("marker")),
             F.struct(F.when(F.col("is_purchase"), F.lit("p")).alias("kind"), F.col("session_key").alias("marker")),
         )).alias("m"),
-    ).select("master_customer_id", "ts_us", "m.kind", "m.marker").where(F.col("kind").isNotNull())
+    ).select("master_customer_id", "event_ts", "m.kind", "m.marker").where(F.col("kind").isNotNull())
     unique = markers.dropDuplicates(["master_customer_id", "kind", "marker"])
     kind = F.col("kind")
     return unique.groupBy("master_customer_id").agg(
         F.count_if(kind == "e").alias("events"),
         F.count_if(kind == "s").alias("sessions"),
         F.count_if(kind == "p").alias("purchase_sessions"),
-        F.timestamp_micros(F.max(F.when(kind == "e", F.col("ts_us")))).cast("timestamp_ntz").alias("last_event_ts"),
+        F.max(F.when(kind == "e", F.col("event_ts"))).alias("last_event_ts"),
     )
 
 
