@@ -29,3 +29,23 @@ def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tri
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(f"{base}/{name}*.parquet")
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, name: str, partition_column: str,
+              lower_bound: int, upper_bound: int, num_partitions: int,
+              properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a warehouse table over JDBC in ``num_partitions`` parallel range reads
+    on ``partition_column`` and project it onto the declared schema of ``name``.
+
+    Credentials belong in ``properties`` (or the driver's own configuration),
+    never in code.
+    """
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
+              .option("partitionColumn", partition_column).option("lowerBound", lower_bound)
+              .option("upperBound", upper_bound).option("numPartitions", num_partitions))
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    schema = SCHEMAS[name]
+    raw = reader.load()
+    lowered = {c.lower(): c for c in raw.columns}
+    return raw.select(*[raw[lowered[f.name.lower()]].cast(f.dataType).alias(f.name) for f in schema.fields])
