@@ -27,7 +27,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def write_changes(changes: DataFrame, table: str, batch_id: int) -> bool:
+def write_changes(changes: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
     """Write the changed rows of micro-batch ``batch_id``; False when already committed.
 
     A folder without a commit marker can only hold the uncommitted (invisible)
@@ -37,17 +37,28 @@ def write_changes(changes: DataFrame, table: str, batch_id: int) -> bool:
     folder = f"{table}/batch_id={batch_id}"
     if _exists(changes.sparkSession, f"{folder}/_SUCCESS"):
         return False
-    changes.write.mode("append").parquet(folder)
+    changes.write.mode("append").partitionBy(*partition_by).parquet(folder)
     return True
 
 
-def read_current(spark: SparkSession, table: str, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """Latest row per key across all committed batches (empty with ``schema`` before the first)."""
+def read_current(spark: SparkSession, table: str, keys: Sequence[str], schema: StructType,
+                 partitions: StructType | None = None, where: F.Column | None = None) -> DataFrame:
+    """Latest row per key across all committed batches (empty with ``schema`` before the first).
+
+    ``partitions`` declares extra partition columns of the batch folders and
+    ``where`` filters on them before the pick, so only matching folders are read.
+    """
+    full = StructType(list(schema.fields)).add("batch_id", "long")
+    for field in (partitions.fields if partitions else []):
+        full = full.add(field)
     try:
-        log = spark.read.schema(StructType(list(schema.fields)).add("batch_id", "long")).parquet(table)
+        log = spark.read.schema(full).parquet(table)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    return latest_by(log, list(keys), F.col("batch_id")).select(*schema.fieldNames())
+    if where is not None:
+        log = log.where(where)
+    return latest_by(log.select(*schema.fieldNames(), "batch_id"), list(keys), F.col("batch_id")).select(
+        *schema.fieldNames())
 
 
 def compact(spark: SparkSession, table: str, keys: Sequence[str], schema: StructType, snapshot: str) -> DataFrame:

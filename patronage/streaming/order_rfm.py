@@ -14,7 +14,8 @@ Two chained streaming queries, built only from Spark's own stateful operators:
 
 Each micro-batch of the second query upserts the changed day cells, then
 recomputes the features of just the customers it touched from those cells and
-upserts them into the features table.  Versions arrive in load order; a late
+upserts them into the features table.  The cell log is partitioned by a hash
+bucket of the customer, so that recomputation reads only the touched buckets.  Versions arrive in load order; a late
 load (an order loaded long after it was placed) is applied whenever it arrives.
 """
 
@@ -123,6 +124,17 @@ def day_cells(logged_versions: DataFrame) -> DataFrame:
         F.sum("d_cents").alias("cents"), F.sum("d_cents_n").alias("cents_n"))
 
 
+# The day-cell log is partitioned by a hash bucket of the customer: a micro-batch
+# re-reads only the buckets of the customers it touched.  At most this many
+# bucket numbers are ever collected to the driver.
+CELL_BUCKETS = 64
+BUCKET_PARTITION = StructType([StructField("bucket", IntegerType())])
+
+
+def cell_bucket() -> F.Column:
+    return F.pmod(F.xxhash64("master_customer_id"), F.lit(CELL_BUCKETS)).cast("int")
+
+
 def features_from_cells(cells: DataFrame, as_of: dt.date) -> DataFrame:
     """RFM features of the customers present in ``cells`` (current day cells)."""
     epoch = F.lit(dt.date(1970, 1, 1))
@@ -167,9 +179,14 @@ def run_order_rfm(spark: SparkSession, base_dir: str, cells_table: str, features
     cells = day_cells(logged)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        write_changes(changed.select(*CELL_SCHEMA.fieldNames()), cells_table, batch_id)
-        touched = spark.read.parquet(f"{cells_table}/batch_id={batch_id}").select("master_customer_id").distinct()
-        current = read_current(spark, cells_table, ["master_customer_id", "day"], CELL_SCHEMA)
+        write_changes(changed.select(*CELL_SCHEMA.fieldNames(), cell_bucket().alias("bucket")), cells_table,
+                      batch_id, partition_by=["bucket"])
+        written = spark.read.schema(StructType(list(CELL_SCHEMA.fields)).add("bucket", IntegerType())).parquet(
+            f"{cells_table}/batch_id={batch_id}")
+        touched = written.select("master_customer_id").distinct()
+        buckets = [row[0] for row in written.select("bucket").distinct().collect()]
+        current = read_current(spark, cells_table, ["master_customer_id", "day"], CELL_SCHEMA,
+                               partitions=BUCKET_PARTITION, where=F.col("bucket").isin(buckets))
         recomputed = features_from_cells(current.join(touched, "master_customer_id", "left_semi"), as_of)
         gone = touched.join(recomputed, "master_customer_id", "left_anti")
         removed = gone.select("master_customer_id", *[F.lit(None).cast(f.dataType).alias(f.name)
