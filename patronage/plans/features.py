@@ -55,10 +55,13 @@ def rfm_features_from(current_orders: DataFrame, as_of: dt.date = DEFAULT_AS_OF)
             F.max(order_date).alias("last_order_date"),
         )
     )
+    # a buyer whose fulfilled totals are all unknown has spent 0; only customers
+    # without a fulfilled order have no monetary value
+    monetary = F.when(F.col("frequency") > 0, F.coalesce(F.col("monetary"), F.lit(0)))
     return agg.select(
         "master_customer_id",
         "frequency",
-        F.col("monetary").cast("decimal(28,2)").alias("monetary"),
+        monetary.cast("decimal(28,2)").alias("monetary"),
         F.datediff(_date(as_of), F.col("_last_fulfilled")).cast("int").alias("recency"),
         "first_order_date",
         "last_order_date",

@@ -150,7 +150,7 @@ def features_from_cells(cells: DataFrame, as_of: dt.date) -> DataFrame:
     )
     return agg.select(
         "master_customer_id", "orders", "frequency",
-        F.when(F.col("cents_n") > 0, (F.col("cents").cast("decimal(38,0)") / 100).cast("decimal(28,2)"))
+        F.when(F.col("frequency") > 0, (F.col("cents").cast("decimal(38,0)") / 100).cast("decimal(28,2)"))
         .alias("monetary"),
         F.datediff(F.lit(as_of), F.date_add(epoch, F.col("last_fulfilled"))).cast("int").alias("recency"),
         F.date_add(epoch, F.col("first_day")).alias("first_order_date"),
