@@ -57,3 +57,14 @@ def lookup(mapping: dict[str, str], key: Column, default: str | None) -> Column:
 def segment_field(key: Column, index: int) -> Column:
     """Colour (0), emoji (1) or action (2) of a segment, with the segment default."""
     return lookup({k: v[index] for k, v in SEGMENT_META.items()}, key, SEGMENT_DEFAULT[index])
+
+
+def choose(pairs: list[tuple[Column, Column]], otherwise: Column) -> Column:
+    """``CASE WHEN c1 THEN v1 WHEN c2 THEN v2 ... ELSE otherwise END`` from (condition, value) pairs."""
+    if not pairs:
+        return otherwise
+    (cond, value), rest = pairs[0], pairs[1:]
+    expr = F.when(cond, value)
+    for cond, value in rest:
+        expr = expr.when(cond, value)
+    return expr.otherwise(otherwise)

@@ -28,7 +28,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.labels import SOURCE_BROWSE_EMAIL
+from patronage.functions.labels import SOURCE_BROWSE_EMAIL, choose
 from patronage.plans import churn
 from patronage.plans.contacts import completeness_from, duplicate_counts_from
 from patronage.plans.features import (
@@ -84,10 +84,8 @@ def browse_signal(days_since_web: Column) -> Column:
 
 
 def multiplier(signal: Column) -> Column:
-    expr = F.when(F.lit(False), F.lit(None))
-    for name, value in MULTIPLIERS.items():
-        expr = expr.when(signal == name, F.lit(value))
-    return expr.otherwise(F.lit("1.0")).cast("decimal(2,1)")
+    return choose([(signal == name, F.lit(value)) for name, value in MULTIPLIERS.items()],
+                  F.lit("1.0")).cast("decimal(2,1)")
 
 
 def refined_segment(segment: Column, product_views: Column, last_cart: Column, last_purchase: Column) -> Column:

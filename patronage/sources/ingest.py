@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from patronage.functions.labels import choose
 from patronage.functions.text import norm_code, norm_lower
 from patronage.operators.versions import earliest_by, latest_by
 from patronage.sources.tables import read_table
@@ -216,10 +217,8 @@ def publish_email_events(spark: SparkSession, base_dir: str, out_dir: str) -> Da
 
 def source_rank(col: str = "source_system") -> "F.Column":
     """0 for the most trusted source system, larger for less trusted, unknown last."""
-    expr = F.when(F.lit(False), F.lit(0))
-    for i, name in enumerate(SOURCE_PREFERENCE):
-        expr = expr.when(F.col(col) == name, F.lit(i))
-    return expr.otherwise(F.lit(len(SOURCE_PREFERENCE)))
+    ranks = [(F.col(col) == name, F.lit(i)) for i, name in enumerate(SOURCE_PREFERENCE)]
+    return choose(ranks, F.lit(len(SOURCE_PREFERENCE)))
 
 
 CONTACT_COLUMNS = [
