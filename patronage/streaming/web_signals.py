@@ -7,7 +7,7 @@ Two chained streaming queries, built only from Spark's own stateful operators:
    touched.  The stream arrives in ingestion order, so an event's earliest
    delivery is fixed by the first micro-batch that carries it, and the
    clock-error verdict is taken on that delivery.
-2. A file stream over that log de-duplicates events, then event, session and
+2. A file stream over that log de-duplicates events, then session and
    purchase-session markers, in Spark's state store, and aggregates by customer
    (partially aggregated before its shuffle, so a kiosk login holding a large
    share of events is spread over every task).  The changed customer totals of
@@ -58,29 +58,31 @@ def earliest_deliveries(events: DataFrame) -> DataFrame:
 
 
 def customer_totals(firsts: DataFrame) -> DataFrame:
-    """Streaming per-customer totals from a stream of earliest deliveries.
+    """Streaming per-customer totals from a stream of unique earliest deliveries.
 
-    Every valid event becomes up to three markers: the event itself, its session,
-    and its session again when it is a purchase.  Spark's streaming
-    de-duplication keeps each marker once, so the aggregation by customer counts
-    events, distinct sessions and distinct purchase sessions with plain counts.
+    Each valid event counts once as an event; its session, and its session
+    again when it is a purchase, become markers that Spark's streaming
+    de-duplication keeps once.  Events and markers meet in one aggregation by
+    customer, so distinct sessions and purchase sessions are plain counts.
     """
     clean = firsts.where(F.col("master_customer_id").isNotNull()).where(~clock_error())
+    events = clean.select("master_customer_id", F.lit("e").alias("kind"),
+                          F.lit(None).cast("string").alias("marker"), "event_ts")
     markers = clean.select(
-        "master_customer_id", "event_ts",
+        "master_customer_id",
         F.explode(F.array(
-            F.struct(F.lit("e").alias("kind"), F.col("event_id").cast("string").alias("marker")),
             F.struct(F.lit("s").alias("kind"), F.col("session_key").alias("marker")),
             F.struct(F.when(F.col("is_purchase"), F.lit("p")).alias("kind"), F.col("session_key").alias("marker")),
         )).alias("m"),
-    ).select("master_customer_id", "event_ts", "m.kind", "m.marker").where(F.col("kind").isNotNull())
-    unique = markers.dropDuplicates(["master_customer_id", "kind", "marker"])
+    ).select("master_customer_id", "m.kind", "m.marker").where(F.col("kind").isNotNull())
+    unique_markers = markers.dropDuplicates(["master_customer_id", "kind", "marker"]).withColumn(
+        "event_ts", F.lit(None).cast("timestamp_ntz"))
     kind = F.col("kind")
-    return unique.groupBy("master_customer_id").agg(
+    return events.unionByName(unique_markers).groupBy("master_customer_id").agg(
         F.count_if(kind == "e").alias("events"),
         F.count_if(kind == "s").alias("sessions"),
         F.count_if(kind == "p").alias("purchase_sessions"),
-        F.max(F.when(kind == "e", F.col("event_ts"))).alias("last_event_ts"),
+        F.max("event_ts").alias("last_event_ts"),
     )
 
 
