@@ -27,6 +27,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` (and parents) when missing, so a stream can watch it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
 def write_changes(changes: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
     """Write the changed rows of micro-batch ``batch_id``; False when already committed.
 
@@ -73,3 +80,12 @@ def run_to_end(writer) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def run(writer, interval: str | None):
+    """Without ``interval``: process what is available and stop (returns None).
+    With ``interval`` (e.g. '1 minute'): start a continuously running query and return it."""
+    if interval is None:
+        run_to_end(writer)
+        return None
+    return writer.trigger(processingTime=interval).start()

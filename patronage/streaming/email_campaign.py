@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from patronage.functions.text import norm_lower
 from patronage.session import run_folder
 from patronage.sources.tables import read_stream
-from patronage.streaming.changelog import read_current, run_to_end, write_changes
+from patronage.streaming.changelog import read_current, run, write_changes
 
 RESULT_SCHEMA = StructType([StructField(name, LongType()) for name in (
     "campaign_id", "sent", "delivered", "bounced", "unique_opens", "unique_clicks", "unsubscribes")])
@@ -45,14 +45,21 @@ def campaign_counts(events: DataFrame) -> DataFrame:
 
 
 def run_email_campaigns(spark: SparkSession, base_dir: str, table: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> None:
-    """Process all e-mail event files now in ``base_dir`` into the change-log ``table``."""
+                        max_files_per_trigger: int | None = None, interval: str | None = None) -> list:
+    """Process the e-mail event files in ``base_dir`` into the change-log ``table``.
+
+    Without ``interval`` everything present now is processed and the call
+    returns when done; with ``interval`` the query keeps running on that trigger
+    and its handle is returned.
+    """
     counts = campaign_counts(read_stream(spark, base_dir, "email_event", max_files_per_trigger))
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         write_changes(changed.select(*RESULT_SCHEMA.fieldNames()), table, batch_id)
 
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint))
+    query = run(counts.writeStream.outputMode("update").foreachBatch(upsert)
+                .option("checkpointLocation", checkpoint), interval)
+    return [query] if query is not None else []
 
 
 def current_campaign_counts(spark: SparkSession, table: str) -> DataFrame:

@@ -42,7 +42,7 @@ from patronage.plans.features import DEFAULT_AS_OF
 from patronage.session import run_folder
 from patronage.sources.ingest import FULFILLED_STATUSES
 from patronage.sources.tables import read_stream
-from patronage.streaming.changelog import read_current, run_to_end, write_changes
+from patronage.streaming.changelog import ensure_folder, read_current, run, write_changes
 
 VERSIONS_SCHEMA = StructType([
     StructField("order_id", LongType()),
@@ -159,11 +159,14 @@ def features_from_cells(cells: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def run_order_rfm(spark: SparkSession, base_dir: str, cells_table: str, features_table: str, work_dir: str,
-                  as_of: dt.date = DEFAULT_AS_OF, max_files_per_trigger: int | None = None) -> None:
-    """Process all order header files now in ``base_dir``; upsert day cells and changed customers.
+                  as_of: dt.date = DEFAULT_AS_OF, max_files_per_trigger: int | None = None,
+                  interval: str | None = None) -> list:
+    """Process the order header files in ``base_dir``; upsert day cells and changed customers.
 
     ``work_dir`` holds both queries' checkpoints and the version log between
-    them; reuse it to resume.
+    them; reuse it to resume.  Without ``interval`` everything present now is
+    processed and the call returns when done; with ``interval`` both queries keep
+    running on that trigger and their handles are returned.
     """
     versions_log = f"{work_dir}/versions"
     versions = order_versions(read_stream(spark, base_dir, "order_header", max_files_per_trigger))
@@ -171,11 +174,14 @@ def run_order_rfm(spark: SparkSession, base_dir: str, cells_table: str, features
     def log_versions(changed: DataFrame, batch_id: int) -> None:
         write_changes(changed, versions_log, batch_id)
 
-    run_to_end(versions.writeStream.outputMode("update").foreachBatch(log_versions)
-               .option("checkpointLocation", f"{work_dir}/checkpoint_versions"))
+    first_query = run(versions.writeStream.outputMode("update").foreachBatch(log_versions)
+                      .option("checkpointLocation", f"{work_dir}/checkpoint_versions"), interval)
 
-    logged = (spark.readStream.schema(VERSIONS_SCHEMA).option("basePath", versions_log)
-              .parquet(f"{versions_log}/batch_id=*").select("order_id", "versions"))
+    ensure_folder(spark, versions_log)
+    logged_schema = StructType(list(VERSIONS_SCHEMA.fields)).add("batch_id", LongType())
+    logged = (spark.readStream.schema(logged_schema).option("basePath", versions_log)
+              .parquet(f"{versions_log}/batch_id=*")
+              .select("order_id", "versions"))
     cells = day_cells(logged)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
@@ -194,8 +200,9 @@ def run_order_rfm(spark: SparkSession, base_dir: str, cells_table: str, features
         write_changes(recomputed.unionByName(removed).select(*FEATURE_SCHEMA.fieldNames()), features_table,
                       batch_id)
 
-    run_to_end(cells.writeStream.outputMode("update").foreachBatch(upsert)
-               .option("checkpointLocation", f"{work_dir}/checkpoint_cells"))
+    second_query = run(cells.writeStream.outputMode("update").foreachBatch(upsert)
+                       .option("checkpointLocation", f"{work_dir}/checkpoint_cells"), interval)
+    return [q for q in (first_query, second_query) if q is not None]
 
 
 def current_order_features(spark: SparkSession, features_table: str) -> DataFrame:

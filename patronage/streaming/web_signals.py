@@ -27,7 +27,7 @@ from patronage.functions.text import norm_lower
 from patronage.session import run_folder
 from patronage.sources.ingest import clock_error
 from patronage.sources.tables import read_stream
-from patronage.streaming.changelog import read_current, run_to_end, write_changes
+from patronage.streaming.changelog import ensure_folder, read_current, run, write_changes
 
 FIRST_SCHEMA = StructType([
     StructField("event_id", LongType()),
@@ -87,11 +87,13 @@ def customer_totals(firsts: DataFrame) -> DataFrame:
 
 
 def run_web_signals(spark: SparkSession, base_dir: str, table: str, work_dir: str,
-                    max_files_per_trigger: int | None = None) -> None:
-    """Process all web event files now in ``base_dir`` into the change-log ``table``.
+                    max_files_per_trigger: int | None = None, interval: str | None = None) -> list:
+    """Process the web event files in ``base_dir`` into the change-log ``table``.
 
     ``work_dir`` holds both queries' checkpoints and the earliest-delivery log
-    between them; reuse it to resume.
+    between them; reuse it to resume.  Without ``interval`` everything present
+    now is processed and the call returns when done; with ``interval`` both
+    queries keep running on that trigger and their handles are returned.
     """
     firsts_log = f"{work_dir}/earliest"
     firsts = earliest_deliveries(read_stream(spark, base_dir, "web_event", max_files_per_trigger))
@@ -99,18 +101,21 @@ def run_web_signals(spark: SparkSession, base_dir: str, table: str, work_dir: st
     def log_firsts(changed: DataFrame, batch_id: int) -> None:
         write_changes(changed, firsts_log, batch_id)
 
-    run_to_end(firsts.writeStream.outputMode("update").foreachBatch(log_firsts)
-               .option("checkpointLocation", f"{work_dir}/checkpoint_earliest"))
+    first_query = run(firsts.writeStream.outputMode("update").foreachBatch(log_firsts)
+                      .option("checkpointLocation", f"{work_dir}/checkpoint_earliest"), interval)
 
-    logged = (spark.readStream.schema(FIRST_SCHEMA).option("basePath", firsts_log)
+    ensure_folder(spark, firsts_log)
+    logged_schema = StructType(list(FIRST_SCHEMA.fields)).add("batch_id", LongType())
+    logged = (spark.readStream.schema(logged_schema).option("basePath", firsts_log)
               .parquet(f"{firsts_log}/batch_id=*"))
     totals = customer_totals(logged.select(*FIRST_SCHEMA.fieldNames()).dropDuplicates(["event_id"]))
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         write_changes(changed.select(*RESULT_SCHEMA.fieldNames()), table, batch_id)
 
-    run_to_end(totals.writeStream.outputMode("update").foreachBatch(upsert)
-               .option("checkpointLocation", f"{work_dir}/checkpoint_totals"))
+    second_query = run(totals.writeStream.outputMode("update").foreachBatch(upsert)
+                       .option("checkpointLocation", f"{work_dir}/checkpoint_totals"), interval)
+    return [q for q in (first_query, second_query) if q is not None]
 
 
 def current_web_signals(spark: SparkSession, table: str) -> DataFrame:

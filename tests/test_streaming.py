@@ -97,3 +97,23 @@ def test_email_stream_counts_once_across_restarts(spark, sf001, scratch):
 def test_single_pass_matches_batch(spark, odd, job, sql_name):
     problems = compare(job(spark, odd), duck_connection(odd), reference_sql.load(sql_name))
     assert not problems, "\n".join(problems)
+
+
+def test_web_stream_runs_continuously(spark, sf001, scratch):
+    parts = _split(spark, sf001, "web_event", "ingested_at", scratch)
+    stream_dir, table, work = f"{scratch}/in", f"{scratch}/table", f"{scratch}/work"
+    _release(parts[0], stream_dir, "web_event_1.parquet")
+    queries = web_signals.run_web_signals(spark, stream_dir, table, work, interval="1 second")
+    try:
+        assert len(queries) == 2
+        for path_index, path in enumerate(parts[1:], start=2):
+            _release(path, stream_dir, f"web_event_{path_index}.parquet")
+        for _ in range(2):
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    problems = compare(web_signals.current_web_signals(spark, table), duck_connection(sf001),
+                       reference_sql.load("web_signals"))
+    assert not problems, "\n".join(problems)
