@@ -185,8 +185,8 @@ def run_order_rfm(spark: SparkSession, base_dir: str, cells_table: str, features
     cells = day_cells(logged)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        write_changes(changed.select(*CELL_SCHEMA.fieldNames(), cell_bucket().alias("bucket")), cells_table,
-                      batch_id, partition_by=["bucket"])
+        bucketed = changed.select(*CELL_SCHEMA.fieldNames(), cell_bucket().alias("bucket")).repartition("bucket")
+        write_changes(bucketed, cells_table, batch_id, partition_by=["bucket"])
         written = spark.read.schema(StructType(list(CELL_SCHEMA.fields)).add("bucket", IntegerType())).parquet(
             f"{cells_table}/batch_id={batch_id}")
         touched = written.select("master_customer_id").distinct()
