@@ -117,3 +117,18 @@ def test_web_stream_runs_continuously(spark, sf001, scratch):
     problems = compare(web_signals.current_web_signals(spark, table), duck_connection(sf001),
                        reference_sql.load("web_signals"))
     assert not problems, "\n".join(problems)
+
+
+def test_change_log_compacts_to_current_rows(spark, sf001, scratch):
+    from patronage.streaming.changelog import compact, read_current
+
+    parts = _split(spark, sf001, "email_event", "event_ts", scratch)
+    stream_dir, table, checkpoint = f"{scratch}/in", f"{scratch}/table", f"{scratch}/checkpoint"
+    for i, path in enumerate(parts, start=1):
+        _release(path, stream_dir, f"email_event_{i}.parquet")
+        email_campaign.run_email_campaigns(spark, stream_dir, table, checkpoint)
+    schema = email_campaign.RESULT_SCHEMA
+    current = read_current(spark, table, ["campaign_id"], schema)
+    snapshot = compact(spark, table, ["campaign_id"], schema, f"{scratch}/snapshot")
+    assert snapshot.count() == current.count() > 0
+    assert snapshot.exceptAll(current).count() == 0
