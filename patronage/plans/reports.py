@@ -556,6 +556,11 @@ def cltv_churn_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return cltv_churn_matrix_from(_profile(spark, base_dir))
 
 
+def cltv_churn_matrix_active_2y(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Value x risk priority matrix over customers active within two years."""
+    return cltv_churn_matrix_from(_profile(spark, base_dir), ReportParams(years=2))
+
+
 def cltv_churn_matrix_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Value x risk matrix export table."""
     return cltv_churn_matrix_export_from(_profile(spark, base_dir))
@@ -566,6 +571,11 @@ def predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     return predictions_from(_profile(spark, base_dir))
 
 
+def predictions_active_1y(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue scenario estimates over customers active within the last year."""
+    return predictions_from(_profile(spark, base_dir), ReportParams(years=1))
+
+
 def data_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contact-data quality summary of the profile."""
     return data_quality_from(_profile(spark, base_dir))
