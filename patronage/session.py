@@ -44,18 +44,26 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "patro
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is missing on a local-mode session (development, tests) a
-    fresh folder is created and recorded in the session; on a cluster a missing
+    Falls back to the SparkContext's checkpoint folder.  When neither is set on
+    a local-mode session (development, tests) a fresh folder is created and
+    registered as the context's checkpoint folder; on a cluster a missing
     setting is an error, because a machine-local folder would not survive the
     loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-        root = tempfile.mkdtemp(prefix="patronage-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    return root.rstrip("/")
+    return resolve_root(spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext)
+
+
+def resolve_root(configured: str | None, sc) -> str:
+    """``configured`` if set, else the context's checkpoint folder, else (local mode only) a new one."""
+    if configured:
+        return configured.rstrip("/")
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="patronage-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
