@@ -228,26 +228,45 @@ def _trained_scores(spark: SparkSession, base_dir: str, as_of: dt.date, job: str
     return root, summary["model_version"], inputs
 
 
-def churn_scoring(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Churn probability, risk level and model version of every buyer as of ``as_of``.
+def score_with_saved_model(spark: SparkSession, base_dir: str, model_path: str, model_version: str,
+                           as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Churn probability and risk level of every buyer as of ``as_of`` from a
+    model saved by :func:`patronage.plans.churn.train_churn_model` (no retraining)."""
+    header = read_table(spark, base_dir, "order_header")
+    scores = score_customers(
+        profile_keys(read_table(spark, base_dir, "customer_contact"), header), header,
+        read_table(spark, base_dir, "order_line"), read_table(spark, base_dir, "web_event"),
+        read_table(spark, base_dir, "email_event"), read_table(spark, base_dir, "email_campaign"),
+        PipelineModel.load(model_path), as_of)
+    root = run_folder(spark, "churn_scores")
+    scores.write.parquet(f"{root}/scores")
+    return _banded(spark.read.parquet(f"{root}/scores"), header, model_version, as_of)
 
-    The model is trained on the labelled customers (features as of each label
-    date) and applied to the same features as of ``as_of``.
-    """
-    root, version, (header, *_) = _trained_scores(spark, base_dir, as_of, "churn_scoring")
+
+def _banded(scores: DataFrame, header: DataFrame, model_version: str, as_of: dt.date) -> DataFrame:
     buyers = (current_orders_from(header).where(F.col("order_status").isin("COMPLETE", "SHIPPED")
                                                 & F.col("master_customer_id").isNotNull())
               .select("master_customer_id").distinct())
     probability = F.round(F.col("churn_probability_raw"), 4).cast("decimal(6,4)")
-    return spark.read.parquet(f"{root}/scores").join(buyers, "master_customer_id", "left_semi").select(
+    return scores.join(buyers, "master_customer_id", "left_semi").select(
         "master_customer_id",
         probability.alias("churn_probability"),
         risk_level(probability).alias("churn_segment"),
-        F.lit(version).alias("churn_model_version"),
+        F.lit(model_version).alias("churn_model_version"),
         F.lit(as_of).cast("date").alias("churn_scored_date"),
     )
 
 
+def churn_scoring(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Churn probability, risk level and model version of every buyer as of ``as_of``.
+
+    The model is trained on the labelled customers (features as of each label
+    date) and applied to the same features as of ``as_of``.
+    """
+    root, version, (header, *_) = _trained_scores(spark, base_dir, as_of, "churn_scoring")
+    return _banded(spark.read.parquet(f"{root}/scores"), header, version, as_of)
+
+
 def profile_build(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Train the churn model on the labelled customers, then build the profile as of ``as_of``."""
     root, version, (header, lines, web, email, campaigns, contacts_raw) = _trained_scores(

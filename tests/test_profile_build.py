@@ -69,3 +69,18 @@ def test_churn_scoring_bands_every_buyer(spark, sf001):
         band = ("High Risk" if p >= Decimal("0.55") else "Medium Risk" if p >= Decimal("0.20")
                 else "Low Risk" if p >= Decimal("0.10") else "Healthy")
         assert row["churn_segment"] == band
+
+
+def test_saved_model_scores_like_fresh_training(spark, sf001):
+    import glob
+    import os
+
+    from patronage.session import shared_root
+
+    fresh = profile_build.churn_scoring(spark, sf001)
+    fresh_rows = {r["master_customer_id"]: r["churn_probability"] for r in fresh.collect()}
+    version = fresh.first()["churn_model_version"]
+    saved = sorted(glob.glob(f"{shared_root(spark).replace('file:', '')}/churn_scoring/*/models/{version}/model"),
+                   key=os.path.getmtime)[-1]
+    again = profile_build.score_with_saved_model(spark, sf001, saved, version)
+    assert {r["master_customer_id"]: r["churn_probability"] for r in again.collect()} == fresh_rows
