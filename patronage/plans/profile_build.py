@@ -205,9 +205,11 @@ def build_profile_from(header: DataFrame, lines: DataFrame, web: DataFrame, emai
     ])
 
 
-def _trained_scores(spark: SparkSession, base_dir: str, as_of: dt.date, job: str):
-    """Train on the labels, store the known customers and their scores as of
-    ``as_of`` in a new run folder; returns (folder, model version, inputs)."""
+def _trained_scores(spark: SparkSession, base_dir: str, as_of: dt.date, job: str,
+                    model_path: str | None = None, model_version: str | None = None):
+    """Train on the labels (or load the saved model at ``model_path``), store the
+    known customers and their scores as of ``as_of`` in a new run folder;
+    returns (folder, model version, inputs)."""
     header = read_table(spark, base_dir, "order_header")
     lines = read_table(spark, base_dir, "order_line")
     web = read_table(spark, base_dir, "web_event")
@@ -215,17 +217,21 @@ def _trained_scores(spark: SparkSession, base_dir: str, as_of: dt.date, job: str
     campaigns = read_table(spark, base_dir, "email_campaign")
     contacts_raw = read_table(spark, base_dir, "customer_contact")
     root = run_folder(spark, job)
-    training = churn.point_in_time_features(
-        read_table(spark, base_dir, "churn_label"), current_orders_from(header), current_lines_from(lines, header),
-        clean_web_events_from(web, ("master_customer_id",)), clean_email_events_from(email, campaigns))
-    training.write.parquet(f"{root}/training_features")
-    summary = churn.train_churn_model(spark.read.parquet(f"{root}/training_features"), f"{root}/models").first()
-    model = PipelineModel.load(f"{root}/models/{summary['model_version']}/model")
+    if model_path is None:
+        training = churn.point_in_time_features(
+            read_table(spark, base_dir, "churn_label"), current_orders_from(header),
+            current_lines_from(lines, header), clean_web_events_from(web, ("master_customer_id",)),
+            clean_email_events_from(email, campaigns))
+        training.write.parquet(f"{root}/training_features")
+        model_version = churn.train_churn_model(spark.read.parquet(f"{root}/training_features"),
+                                                f"{root}/models").first()["model_version"]
+        model_path = f"{root}/models/{model_version}/model"
+    model = PipelineModel.load(model_path)
     profile_keys(contacts_raw, header).write.parquet(f"{root}/keys")
     keys = spark.read.parquet(f"{root}/keys")
     score_customers(keys, header, lines, web, email, campaigns, model, as_of).write.parquet(f"{root}/scores")
     inputs = (header, lines, web, email, campaigns, contacts_raw)
-    return root, summary["model_version"], inputs
+    return root, model_version, inputs
 
 
 def score_with_saved_model(spark: SparkSession, base_dir: str, model_path: str, model_version: str,
@@ -267,10 +273,13 @@ def churn_scoring(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_A
     return _banded(spark.read.parquet(f"{root}/scores"), header, version, as_of)
 
 
-def profile_build(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Train the churn model on the labelled customers, then build the profile as of ``as_of``."""
+def profile_build(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                  model_path: str | None = None, model_version: str | None = None) -> DataFrame:
+    """Build the profile as of ``as_of``, scoring churn with the saved model at
+    ``model_path`` (named ``model_version``) or, without one, with a model
+    freshly trained on the labelled customers."""
     root, version, (header, lines, web, email, campaigns, contacts_raw) = _trained_scores(
-        spark, base_dir, as_of, "profile_build")
+        spark, base_dir, as_of, "profile_build", model_path, model_version)
     built = build_profile_from(header, lines, web, email, campaigns, contacts_raw,
                                spark.read.parquet(f"{root}/keys"), spark.read.parquet(f"{root}/scores"),
                                version, as_of)

@@ -84,3 +84,17 @@ def test_saved_model_scores_like_fresh_training(spark, sf001):
                    key=os.path.getmtime)[-1]
     again = profile_build.score_with_saved_model(spark, sf001, saved, version)
     assert {r["master_customer_id"]: r["churn_probability"] for r in again.collect()} == fresh_rows
+
+
+def test_profile_build_with_saved_model(spark, sf001, built):
+    import glob
+    import os
+
+    from patronage.session import shared_root
+
+    prof, _ = built
+    version = prof["churn_model_version"].dropna().iloc[0]
+    saved = sorted(glob.glob(f"{shared_root(spark).replace('file:', '')}/*/*/models/{version}/model"),
+                   key=os.path.getmtime)[-1]
+    again = profile_build.profile_build(spark, sf001, model_path=saved, model_version=version).toPandas()
+    assert len(again) == len(prof) and again["churn_model_version"].dropna().eq(version).all()
