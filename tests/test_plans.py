@@ -93,3 +93,25 @@ def test_hot_shared_email_counts(spark):
     groups = {r["value"]: r for r in contacts.duplicate_groups_from(ingest.current_contacts_from(df)).collect()}
     assert groups["desk@store.example"]["customers"] == 300
     assert groups["desk@store.example"]["customer_ids"] == sorted(k for k in range(900) if k % 3 == 0)
+
+
+def test_hot_copy_group_in_order_ingest(spark):
+    # made-up order loads: order 1 has 300 versions, each loaded twice (a third of all rows)
+    base = dt.datetime(2026, 1, 1)
+    rows = []
+    for v in range(300):
+        row = (1, 7, base, "complete " if v % 2 else "CANCELLED", "WEB", None, base + dt.timedelta(minutes=v))
+        rows += [row, row]
+    rows += [(o, 8, base, "SHIPPED", "STORE", None, base) for o in range(2, 1202)]
+    df = spark.createDataFrame(rows, SCHEMAS["order_header"])
+    current = {r["order_id"]: r for r in ingest.current_orders_from(df).collect()}
+    assert len(current) == 1201
+    assert current[1]["versions"] == 300 and current[1]["order_status"] == "COMPLETE"
+    assert current[1]["loaded_at"] == base + dt.timedelta(minutes=299)
+    lines = spark.createDataFrame(
+        [(1, 1, "sku", None, 1, None, None, "shipped ", None, None)] * 900 + [(2, 1, "sku", None, 1, None, None,
+                                                                              "SHIPPED", None, None)],
+        SCHEMAS["order_line"])
+    got = ingest.current_lines_from(lines, df).collect()
+    assert sorted((r["order_id"], r["line_status"], r["has_order"]) for r in got) == [
+        (1, "SHIPPED", True), (2, "SHIPPED", True)]
