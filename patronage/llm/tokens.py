@@ -26,7 +26,7 @@ class TextEncoder:
     tokenizers encode each text as a whole.
     """
 
-    def __init__(self, file: str, most_words: int = 400_000):
+    def __init__(self, file: str, most_words: int = 1_500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
