@@ -244,7 +244,7 @@ def logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1500, clean_rows: int = 6000,
+def learn_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1500, clean_rows: int = 3000,
                    most_chars: int = 50_000) -> Field:
     """Train on a bounded sample of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks.
 
