@@ -21,13 +21,14 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.functions.text import norm_code
+from patronage.operators.versions import latest_by
 from patronage.session import run_folder
 from patronage.sources.ingest import (
     FULFILLED_STATUSES,
     clean_email_events_from,
     clean_web_events_from,
     current_lines_from,
-    current_orders_from,
 )
 from patronage.sources.tables import read_table
 
@@ -47,17 +48,36 @@ DEFAULT_SEED = 42
 GBT_PARAMS = {"maxIter": 50, "maxDepth": 3, "stepSize": 0.05, "minInstancesPerNode": 10}
 
 
-def _daily_orders(current_orders: DataFrame, current_lines: DataFrame) -> DataFrame:
-    """Orders and lines reduced to one row per (customer, day)."""
-    per_order_lines = current_lines.where(F.col("line_status").isin("SHIPPED", "RETURNED")).groupBy("order_id").agg(
+def orders_as_of(labels: DataFrame, order_versions: DataFrame) -> DataFrame:
+    """Orders placed before each label date, as the version loaded last by then showed them."""
+    keys = labels.select("master_customer_id", "label_date").distinct()
+    versions = order_versions.select("order_id", "master_customer_id", "order_ts", "order_status", "channel",
+                                     "order_total", "loaded_at")
+    start = F.col("label_date").cast("timestamp_ntz")
+    seen = versions.join(keys, "master_customer_id").where((F.col("order_ts") < start) & (F.col("loaded_at") <= start))
+    return latest_by(seen, ["order_id", "label_date"], F.col("loaded_at")).withColumn(
+        "order_status", norm_code("order_status"))
+
+
+def lines_as_of(orders: DataFrame, current_lines: DataFrame) -> DataFrame:
+    """Bought lines of ``orders`` without those shipped on or after the label date."""
+    bought = current_lines.where(F.col("line_status").isin("SHIPPED", "RETURNED")).select(
+        "order_id", "product_category", "quantity", "returned_quantity", "shipped_ts")
+    shipped_later = F.coalesce(F.col("shipped_ts") >= F.col("label_date").cast("timestamp_ntz"), F.lit(False))
+    return orders.select("order_id", "label_date", "master_customer_id", F.to_date("order_ts").alias("day")).join(
+        bought, "order_id").where(~shipped_later)
+
+
+def _daily_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders and lines reduced to one row per (customer, label date, day)."""
+    per_order_lines = lines.groupBy("order_id", "label_date").agg(
         F.sum("quantity").alias("units"),
         F.sum(F.coalesce("returned_quantity", F.lit(0))).alias("units_returned"),
     )
     fulfilled = F.col("order_status").isin(*FULFILLED_STATUSES)
     return (
-        current_orders.where(F.col("master_customer_id").isNotNull())
-        .join(per_order_lines, "order_id", "left")
-        .groupBy("master_customer_id", F.to_date("order_ts").alias("day"))
+        orders.join(per_order_lines, ["order_id", "label_date"], "left")
+        .groupBy("master_customer_id", "label_date", F.to_date("order_ts").alias("day"))
         .agg(
             F.count_if(fulfilled).alias("fulfilled"),
             F.sum(F.when(fulfilled, F.col("order_total"))).cast("double").alias("spend"),
@@ -70,21 +90,19 @@ def _daily_orders(current_orders: DataFrame, current_lines: DataFrame) -> DataFr
     )
 
 
-def _first_use(current_orders: DataFrame, current_lines: DataFrame) -> DataFrame:
+def _first_use(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """First day each customer used each channel and bought each product category.
 
     Distinct channels and categories before a date are then plain counts of
     first-use days before it (no per-customer lists).
     """
-    orders = current_orders.where(F.col("master_customer_id").isNotNull()).select(
-        "order_id", "master_customer_id", "channel", F.to_date("order_ts").alias("day"))
-    channels = orders.where(F.col("channel").isNotNull()).groupBy("master_customer_id", "channel").agg(
-        F.min("day").alias("day")).select("master_customer_id", F.lit("channel").alias("kind"), "day")
-    bought = current_lines.where(F.col("line_status").isin("SHIPPED", "RETURNED")
-                                 & F.col("product_category").isNotNull()).select("order_id", "product_category")
-    categories = (orders.join(bought, "order_id").groupBy("master_customer_id", "product_category")
+    keys = ["master_customer_id", "label_date"]
+    channels = (orders.where(F.col("channel").isNotNull()).groupBy(*keys, "channel")
+                .agg(F.min(F.to_date("order_ts")).alias("day"))
+                .select(*keys, F.lit("channel").alias("kind"), "day"))
+    categories = (lines.where(F.col("product_category").isNotNull()).groupBy(*keys, "product_category")
                   .agg(F.min("day").alias("day"))
-                  .select("master_customer_id", F.lit("category").alias("kind"), "day"))
+                  .select(*keys, F.lit("category").alias("kind"), "day"))
     return channels.unionByName(categories)
 
 
@@ -98,13 +116,17 @@ def _daily_events(clean_web: DataFrame, clean_email: DataFrame) -> DataFrame:
     return web.join(email, ["master_customer_id", "day"], "full")
 
 
-def point_in_time_features(labels: DataFrame, current_orders: DataFrame, current_lines: DataFrame,
+def point_in_time_features(labels: DataFrame, order_versions: DataFrame, current_lines: DataFrame,
                            clean_web: DataFrame, clean_email: DataFrame) -> DataFrame:
-    """One row per label row with the 19 features as of its label date."""
+    """One row per label row with the 19 features as of its label date.
+
+    ``order_versions`` are the order headers as loaded, all versions of them.
+    """
     keys = labels.select("master_customer_id", "label_date")
     days_before = F.datediff(F.col("label_date"), F.col("day"))
-    orders = _daily_orders(current_orders, current_lines).join(keys, "master_customer_id").where(
-        F.col("day") < F.col("label_date"))
+    known = orders_as_of(labels, order_versions)
+    known_lines = lines_as_of(known, current_lines)
+    orders = _daily_orders(known, known_lines)
 
     def within(days: int, value):
         return F.when(days_before <= days, value).otherwise(F.lit(0))
@@ -125,9 +147,7 @@ def point_in_time_features(labels: DataFrame, current_orders: DataFrame, current
         F.coalesce(F.sum("units"), F.lit(0)).alias("units_purchased"),
         F.coalesce(F.sum("units_returned"), F.lit(0)).alias("units_returned"),
     )
-    first_use = _first_use(current_orders, current_lines).join(keys, "master_customer_id").where(
-        F.col("day") < F.col("label_date"))
-    variety = first_use.groupBy("master_customer_id", "label_date").agg(
+    variety = _first_use(known, known_lines).groupBy("master_customer_id", "label_date").agg(
         F.count_if(F.col("kind") == "channel").alias("channels"),
         F.count_if(F.col("kind") == "category").alias("categories"),
     )
@@ -195,7 +215,7 @@ def churn_model_training(spark: SparkSession, base_dir: str, seed: int = DEFAULT
     header = read_table(spark, base_dir, "order_header")
     features = point_in_time_features(
         read_table(spark, base_dir, "churn_label"),
-        current_orders_from(header),
+        header,
         current_lines_from(read_table(spark, base_dir, "order_line"), header),
         clean_web_events_from(read_table(spark, base_dir, "web_event"), ("master_customer_id",)),
         clean_email_events_from(read_table(spark, base_dir, "email_event"),

@@ -121,7 +121,7 @@ def score_customers(keys: DataFrame, header: DataFrame, lines: DataFrame, web: D
     rows = keys.select("master_customer_id", F.lit(as_of).cast("date").alias("label_date"),
                        F.lit(0).alias("churned"))
     feats = churn.point_in_time_features(
-        rows, current_orders_from(header), current_lines_from(lines, header),
+        rows, header, current_lines_from(lines, header),
         clean_web_events_from(web, ("master_customer_id",)), clean_email_events_from(email, campaigns))
     return churn_scores(model, feats)
 
@@ -219,7 +219,7 @@ def _trained_scores(spark: SparkSession, base_dir: str, as_of: dt.date, job: str
     root = run_folder(spark, job)
     if model_path is None:
         training = churn.point_in_time_features(
-            read_table(spark, base_dir, "churn_label"), current_orders_from(header),
+            read_table(spark, base_dir, "churn_label"), header,
             current_lines_from(lines, header), clean_web_events_from(web, ("master_customer_id",)),
             clean_email_events_from(email, campaigns))
         training.write.parquet(f"{root}/training_features")

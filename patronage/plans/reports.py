@@ -40,7 +40,6 @@ from patronage.sources.tables import read_table
 
 TOP_TIERS = ("Platinum", "Gold")
 HOT_LEAD_MULTIPLIER = "1.3"
-MAX_EXPORT_ROWS = 500
 
 
 def _filtered(profile: DataFrame, params: ReportParams, with_cust_type: bool = True) -> DataFrame:
@@ -454,44 +453,45 @@ CONTACT_EXPORT_COLUMNS = [
 ]
 
 
-def segment_export_from(profile: DataFrame, contacts: DataFrame | None, segment: str = "all", n: int = 100) -> DataFrame:
-    """Top ``n`` (at most 500) customers of a segment ('all' for every segment) with
+def segment_export_from(profile: DataFrame, contacts: DataFrame | None, segment: str = "all",
+                        n: int | None = None) -> DataFrame:
+    """Top ``n`` customers (all without ``n``) of a segment ('all' for every segment) with
     business headers, joined to their current contact record when ``contacts``
     (raw contact master rows) is given.
 
     The top-n is taken first; only the contact rows of those customers are
-    reduced to current records (a semi-join against the n ids, which are
-    broadcast: their number is bounded by the 500-row cap), so the contact
-    master is never shuffled whole.
+    reduced to current records.
     """
-    if n < 0:
+    if n is not None and n < 0:
         raise ValueError("n must be >= 0")
-    n = min(n, MAX_EXPORT_ROWS)
     rows = profile if segment == "all" else profile.where(F.col("rfm_segment_v2") == F.lit(segment))
     order = _value_order(True)
-    top = rows.orderBy(*order).limit(n)
+    top = rows if n is None else rows.orderBy(*order).limit(n)
     profile_cols = [expr.alias(name) for name, expr in profile_export_columns()]
     if contacts is None:
         return top.orderBy(*order).select(F.col("master_customer_id").alias("Customer ID"), *profile_cols)
-    ids = F.broadcast(top.select("master_customer_id"))
-    current = current_contacts_from(contacts.join(ids, "master_customer_id", "left_semi"))
+    current = current_contacts_from(contacts.join(top.select("master_customer_id"), "master_customer_id", "left_semi"))
     joined = top.join(current.select("master_customer_id", *[c for _, c in CONTACT_EXPORT_COLUMNS]),
                       "master_customer_id", "left")
-    return joined.orderBy(*order).limit(n).select(
+    return joined.orderBy(*order).select(
         F.col("master_customer_id").alias("Customer ID"),
         *[F.col(c).alias(name) for name, c in CONTACT_EXPORT_COLUMNS],
         *profile_cols,
     )
 
 
-def export_file_name(segment: str, n: int, as_of: dt.date) -> str:
-    """File name of a segment export: segment with spaces as underscores, row cap, date."""
-    return f"segment_{segment.replace(' ', '_')}_top{min(n, MAX_EXPORT_ROWS)}_{as_of.isoformat()}"
+def export_file_name(segment: str, n: int | None, as_of: dt.date) -> str:
+    """File name of a segment export: segment with spaces as underscores, number of rows asked for, date."""
+    return f"segment_{segment.replace(' ', '_')}_{'all' if n is None else f'top{n}'}_{as_of.isoformat()}"
 
 
 def write_csv_export(df: DataFrame, out_dir: str) -> str:
-    """Write a small export (at most 500 rows) as one headed CSV file into the new folder ``out_dir``."""
-    df.coalesce(1).write.mode("errorifexists").option("header", True).csv(out_dir)
+    """Write an export as headed CSV files into the new folder ``out_dir``; the files' names keep its order.
+
+    Texts are written as they are: white space around them stays, quotes are doubled.
+    """
+    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("errorifexists").options(**options).csv(out_dir)
     return out_dir
 
 

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from patronage.functions.labels import choose
 from patronage.functions.text import norm_code, norm_lower
 from patronage.operators.versions import earliest_by, latest_by
+from patronage.session import run_folder
 from patronage.sources.tables import read_table
 
 # Statuses of orders that count as purchases.
@@ -38,7 +38,7 @@ def current_orders_from(order_header: DataFrame) -> DataFrame:
         versions,
         ["order_id"],
         F.col("loaded_at"),
-        F.count_distinct("loaded_at").cast("int").alias("versions"),
+        F.size(F.collect_set("loaded_at")).cast("int").alias("versions"),
     )
     return current.select(
         "order_id", "master_customer_id", "order_ts", "order_status", "channel",
@@ -47,8 +47,14 @@ def current_orders_from(order_header: DataFrame) -> DataFrame:
 
 
 def order_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current version of every order ('current orders')."""
-    return current_orders_from(read_table(spark, base_dir, "order_header"))
+    """Start an order history, publish the current version of every order and return it."""
+    folder = run_folder(spark, "order_ingest")
+    return publish_orders(spark, base_dir, f"{folder}/order_history", folder)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
 
 def publish_orders(spark: SparkSession, base_dir: str, history_path: str, out_dir: str) -> DataFrame:
@@ -60,11 +66,10 @@ def publish_orders(spark: SparkSession, base_dir: str, history_path: str, out_di
     new folder per publication; nothing is ever overwritten.
     """
     raw = read_table(spark, base_dir, "order_header").dropDuplicates(["order_id", "loaded_at"])
-    try:
-        known = spark.read.parquet(history_path).select("order_id", "loaded_at")
+    fresh = raw
+    if _exists(spark, history_path):
+        known = spark.read.schema(raw.schema).parquet(history_path).select("order_id", "loaded_at")
         fresh = raw.join(known, ["order_id", "loaded_at"], "left_anti")
-    except AnalysisException:
-        fresh = raw
     fresh.write.mode("append").parquet(history_path)
     history = spark.read.schema(raw.schema).parquet(history_path)
     current = current_orders_from(history)
@@ -97,14 +102,14 @@ def current_lines_from(order_line: DataFrame, order_header: DataFrame) -> DataFr
 
 
 def order_line_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current order lines with a flag for a missing order header ('current lines')."""
-    return current_lines_from(read_table(spark, base_dir, "order_line"), read_table(spark, base_dir, "order_header"))
+    """Publish current order lines, those without a header in quarantine too, and return them."""
+    return publish_lines(spark, base_dir, run_folder(spark, "order_line_ingest"))
 
 
 def publish_lines(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write current lines to ``out_dir/order_lines``; lines without a header go to
     ``out_dir/quarantine/orphan_lines`` as well.  ``out_dir`` is a new folder."""
-    lines = order_line_ingest(spark, base_dir)
+    lines = current_lines_from(read_table(spark, base_dir, "order_line"), read_table(spark, base_dir, "order_header"))
     lines.write.mode("errorifexists").parquet(f"{out_dir}/order_lines")
     written = spark.read.parquet(f"{out_dir}/order_lines")
     written.where(~F.col("has_order")).write.mode("errorifexists").parquet(f"{out_dir}/quarantine/orphan_lines")
@@ -156,8 +161,8 @@ def clean_web_events_from(web_event: DataFrame, columns: tuple[str, ...] | None
 
 
 def web_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean web events ('clean web events')."""
-    return clean_web_events_from(read_table(spark, base_dir, "web_event"))
+    """Publish clean web events by date, clock errors in quarantine, and return the clean ones."""
+    return publish_web_events(spark, base_dir, run_folder(spark, "web_event_ingest")).drop("event_date")
 
 
 def publish_web_events(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
@@ -173,8 +178,10 @@ def publish_web_events(spark: SparkSession, base_dir: str, out_dir: str) -> Data
     staged = spark.read.parquet(staged_path)
     _flatten_web(staged.where(F.col("clock_error"))).write.mode("errorifexists").parquet(
         f"{out_dir}/quarantine/web_clock_errors")
-    clean = _flatten_web(staged.where(~F.col("clock_error"))).withColumn("event_date", F.to_date("event_ts"))
-    clean.write.mode("errorifexists").partitionBy("event_date").parquet(f"{out_dir}/web_events")
+    clean = _flatten_web(staged.where(~F.col("clock_error")).drop("clock_error")).withColumn("event_date", F.to_date("event_ts"))
+    # few files per date: small dates are joined, a date with very many events is split
+    clean.hint("rebalance", F.col("event_date")).write.mode("errorifexists").partitionBy("event_date").parquet(
+        f"{out_dir}/web_events")
     return spark.read.parquet(f"{out_dir}/web_events")
 
 
@@ -202,14 +209,15 @@ def clean_email_events_from(email_event: DataFrame, email_campaign: DataFrame) -
 
 
 def email_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean e-mail events ('clean e-mail events')."""
-    return clean_email_events_from(read_table(spark, base_dir, "email_event"),
-                                   read_table(spark, base_dir, "email_campaign"))
+    """Publish clean e-mail events and return them."""
+    return publish_email_events(spark, base_dir, run_folder(spark, "email_event_ingest"))
 
 
 def publish_email_events(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write clean e-mail events to ``out_dir/email_events``."""
-    email_event_ingest(spark, base_dir).write.mode("errorifexists").parquet(f"{out_dir}/email_events")
+    events = clean_email_events_from(read_table(spark, base_dir, "email_event"),
+                                     read_table(spark, base_dir, "email_campaign"))
+    events.write.mode("errorifexists").parquet(f"{out_dir}/email_events")
     return spark.read.parquet(f"{out_dir}/email_events")
 
 
@@ -256,11 +264,12 @@ def current_contacts_from(customer_contact: DataFrame) -> DataFrame:
 
 
 def contact_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Current contact record per customer ('current contacts')."""
-    return current_contacts_from(read_table(spark, base_dir, "customer_contact"))
+    """Publish the current contact record of every customer and return it."""
+    return publish_contacts(spark, base_dir, run_folder(spark, "contact_ingest"))
 
 
 def publish_contacts(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write current contacts to ``out_dir/current_contacts``."""
-    contact_ingest(spark, base_dir).write.mode("errorifexists").parquet(f"{out_dir}/current_contacts")
+    contacts = current_contacts_from(read_table(spark, base_dir, "customer_contact"))
+    contacts.write.mode("errorifexists").parquet(f"{out_dir}/current_contacts")
     return spark.read.parquet(f"{out_dir}/current_contacts")

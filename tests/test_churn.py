@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from patronage.plans import churn
+from patronage.sources.schemas import SCHEMAS
 from patronage.sources.tables import read_table
 
 
@@ -37,6 +38,23 @@ def test_features_never_look_past_label_date(spark):
     assert row["web_events_90d"] == 0
 
 
+def test_later_versions_and_shipments_leave_features_unchanged(spark):
+    # made-up customer with one order before the label date
+    labels = spark.createDataFrame([(1, dt.date(2026, 3, 1), 0)], "master_customer_id long, label_date date, churned int")
+    placed, later = dt.datetime(2026, 2, 1), dt.datetime(2026, 3, 5)
+    first = (10, 1, placed, "complete ", "WEB", None, placed)
+    orders = [[first], [first, (10, 1, placed, "CANCELLED", "WEB", None, later)]]
+    shipped = (10, 1, "sku", "Tools", 2, None, None, "SHIPPED", None, placed)
+    lines = [[shipped], [shipped, (10, 2, "sku", "Paint", 5, None, None, "SHIPPED", None, later)]]
+    web, email = (spark.createDataFrame([], s) for s in (
+        "master_customer_id long, event_ts timestamp_ntz", "master_customer_id long, event_ts timestamp_ntz, event_type string"))
+    rows = [churn.point_in_time_features(labels, spark.createDataFrame(o, SCHEMAS["order_header"]),
+                                         spark.createDataFrame(x, SCHEMAS["order_line"]), web, email).first()
+            for o, x in zip(orders, lines)]
+    assert rows[0] == rows[1]
+    assert rows[0]["frequency"] == 1 and rows[0]["units_purchased"] == 2 and rows[0]["categories"] == 1
+
+
 def test_training_meets_quality_bar(spark, sf001):
     out = churn.churn_model_training(spark, sf001).collect()[0]
     labels = read_table(spark, sf001, "churn_label").count()

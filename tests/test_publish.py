@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from patronage.session import shared_root
 from patronage.sources import ingest
 from patronage.sources.tables import read_table
 
@@ -42,6 +43,20 @@ def test_web_events_split_into_clean_and_clock_errors(spark, odd):
     assert any(name.startswith("event_date=") for name in os.listdir(f"{out}/web_events"))
 
 
+def test_ingest_jobs_write_all_their_tables(spark, odd):
+    jobs = {ingest.order_ingest: ["order_history", "current_orders"],
+            ingest.order_line_ingest: ["order_lines", "quarantine/orphan_lines"],
+            ingest.web_event_ingest: ["web_events", "quarantine/web_clock_errors"],
+            ingest.email_event_ingest: ["email_events"], ingest.contact_ingest: ["current_contacts"]}
+    for job, tables in jobs.items():
+        root = shared_root(spark).removeprefix("file:") + f"/{job.__name__}"
+        before = set(os.listdir(root)) if os.path.isdir(root) else set()
+        rows = job(spark, odd).count()
+        (folder,) = set(os.listdir(root)) - before
+        counts = {t: spark.read.parquet(f"{root}/{folder}/{t}").count() for t in tables}
+        assert rows == counts[next(t for t in tables if t != "order_history")]
+
+
 def test_contacts_and_email_events_published(spark, odd):
     out = f"{_fresh()}/run"
     assert ingest.publish_contacts(spark, odd, out).count() == ingest.contact_ingest(spark, odd).count()

@@ -118,7 +118,7 @@ def test_pipeline_range_checks(spark):
     assert status["churn_version"] == "v2.9"
 
 
-def test_export_flags_and_cap(spark):
+def test_export_flags(spark):
     prof = _profile(spark, [{"cart_conversion_flag": v, "is_net_returner": v, "high_cancel_rate": v,
                              "cltv_adjusted_v2": Decimal(i)} for i, v in enumerate((1, 0, None))])
     out = reports.segment_export_from(prof, None, "all", 1000).collect()
