@@ -200,7 +200,7 @@ def overlap_bound(x: np.ndarray, y: np.ndarray, cuts: int = 8) -> int:
     return int(np.minimum(np.diff(np.r_[0, at, len(x)]), np.diff(np.r_[0, other, len(y)])).sum())
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, group_bytes: int = 16 << 20) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, group_bytes: int = 8 << 20) -> DataFrame:
     """Group ``docs`` (doc_id, text) by links of at least ``percent`` % Jaccard similarity.
 
     Returns a row per row of ``docs``: doc_id, n_shingles and component_id, the
@@ -226,7 +226,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, group_by
     chains = stored(connected_components(candidates, f"{folder}/candidates"), folder, "chains")
 
     # small chains share a tile, a large one has a tile for every two of its parts
-    most = group_bytes // 4  # shingles in a tile
+    most = group_bytes // 2  # shingles in a tile
     sized = chains.join(some.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     weight = sized.groupBy("component").agg(F.sum("n_shingles").alias("_weight"))
     n_tiles = -(-(weight.agg(F.sum("_weight")).first()[0] or 0) // most) or 1

@@ -21,12 +21,12 @@ class TextEncoder:
     """Encodes texts; the ids equal ``tokenizer.encode(text, add_special_tokens=False).ids``.
 
     Where a tokenizer drops white space and never looks across it, a text's ids
-    are those of its words in a row.  Words repeat, so each is encoded once and
-    remembered (up to ``most_words``, then from the start again).  Other
-    tokenizers encode each text as a whole.
+    are those of its words in a row.  Words repeat, so the first ``most_words``
+    different ones, which include the frequent ones, are encoded once and
+    remembered.  Other tokenizers encode each text as a whole.
     """
 
-    def __init__(self, file: str, most_words: int = 1_500_000):
+    def __init__(self, file: str, most_words: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -40,36 +40,35 @@ class TextEncoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > self.most_words:
-            self.known.clear()
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
         found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         of = found.word_ids
         if None in of:  # a word that holds a special token
-            self.known.update((w, self._whole(w)) for w in words)
-            return
+            return {w: self._whole(w) for w in words}
         ids, size = np.array(found.ids, self.dtype).tobytes(), self.dtype.itemsize
         at = (np.searchsorted(np.array(of, np.int64), np.arange(len(words) + 1)) * size).tolist()
-        self.known.update((w, ids[a:b]) for w, a, b in zip(words, at, at[1:]))
+        return {w: ids[a:b] for w, a, b in zip(words, at, at[1:])}
+
+    def _by_word(self, texts: list[str]) -> list[np.ndarray]:
+        words = [[] if _SEPARATORS.search(t) else t.split() for t in texts]
+        new = list(set().union(*words).difference(self.known))
+        self.known.update(self._learn(new) if new else {})
+        out = [b"".join(map(self.known.__getitem__, w)) if w else self._whole(t) for w, t in zip(words, texts)]
+        for word in new[max(0, len(new) - len(self.known) + self.most_words) :] if len(self.known) > self.most_words else ():
+            del self.known[word]
+        return [np.frombuffer(ids, self.dtype) for ids in out]
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; a null text has none."""
-        texts = [t or "" for t in texts]
+        texts, out, at = [t or "" for t in texts], [], 0
         if not self.by_word:
             found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
             return [np.array(x.ids, self.dtype) for x in found]
-        out = []
-        for text in texts:
-            if _SEPARATORS.search(text):
-                out.append(np.frombuffer(self._whole(text), self.dtype))
-                continue
-            words = text.split()
-            new = set(words).difference(self.known)
-            if new:
-                self._learn(list(new))
-                if not self.known.keys() >= set(words):  # the memory was emptied
-                    self._learn(list(set(words).difference(self.known)))
-            out.append(np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.dtype))
+        ends = np.cumsum([len(t) for t in texts])
+        while at < len(texts):  # about two million characters at a time
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + 2_000_000, "right")))
+            out += self._by_word(texts[at:to])
+            at = to
         return out
 
 

@@ -66,10 +66,18 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """One hash per word, the same for words that differ in the case of A-Z only."""
-        up, down = _power_tables(len(self.data) + 1)
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_CODES[self.data] * up[: len(self.data)], out=sums[1:])
-        return mix((sums[self.end] - sums[self.start]) * down[self.start])
+        out, at = np.zeros(len(self.start), np.uint64), 0
+        while at < len(out):  # half a megabyte at a time keeps the sums small
+            base = self.start[at]
+            to = max(at + 1, int(np.searchsorted(self.end, base + (1 << 19), "right")))
+            data = self.data[base : self.end[to - 1]]
+            up, down = _power_tables(len(data) + 1)
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(_CODES[data] * up[: len(data)], out=sums[1:])
+            start = self.start[at:to] - base
+            out[at:to] = (sums[self.end[at:to] - base] - sums[start]) * down[start]
+            at = to
+        return mix(out)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
