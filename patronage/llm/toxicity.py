@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.language import held_out
@@ -245,7 +245,7 @@ def logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1500, clean_rows: int = 3000,
-                   most_chars: int = 50_000) -> Field:
+                   most_chars: int = 8_000) -> Field:
     """Train on a bounded sample of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks.
 
     The sample is the first ``toxic_rows`` and ``clean_rows`` labelled ids by a
@@ -253,9 +253,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1500, c
     once is toxic if any of its labels says so.
     """
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.withColumn("_rank", F.row_number().over(order))
-    chosen = chosen.where(F.col("_rank") <= F.when(F.col("toxic") == 1, toxic_rows).otherwise(clean_rows))
+    some = lambda value, n: labels.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
+    chosen = some(1, toxic_rows).union(some(0, clean_rows))
     # at most toxic_rows + clean_rows ids
     texts = docs.select("doc_id", "text").where(F.length("text") <= most_chars)
     rows = texts.join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id").orderBy("doc_id").select("text", "toxic").toArrow()
