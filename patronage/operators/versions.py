@@ -1,6 +1,6 @@
 """Pick one version of each keyed record.
 
-Both operators are a single hash aggregation on the key: Spark combines rows
+Both operators are a single aggregation on the key: Spark combines rows
 map-side (partial aggregation) before the shuffle, so a key with many versions
 never lands whole on one task before it has been reduced.
 """
