@@ -74,6 +74,8 @@ def test_value_tiers_are_ordered_and_scores_bounded(spark, sf001):
     valued = tiers[tiers["cltv_adjusted"].notna()]
     assert valued["cltv_score"].between(1, 100).all()
     assert valued["cltv_score"].min() == 1 and valued["cltv_score"].max() == 100
+    # a score tells buyers apart: the middle buyer has a middle score
+    assert 45 <= valued["cltv_score"].median() <= 56
     ranked = valued.sort_values("cltv_adjusted")
     assert ranked["cltv_score"].is_monotonic_increasing
     live = valued[valued["cltv_segment"] != "Dormant"]
