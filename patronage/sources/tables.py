@@ -20,15 +20,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Open table ``name`` as a file stream with its declared schema.
 
-    New parquet files that appear next to the table (``name*.parquet``) are
-    picked up in arrival order; ``max_files_per_trigger`` bounds each
-    micro-batch.
+    New numbered parquet files that appear next to the table (``name_1.parquet``,
+    ``name_2.parquet`` and so on) are picked up in arrival order, other tables
+    whose names begin alike are not; ``max_files_per_trigger`` bounds each micro-batch.
     """
     base = base_dir.rstrip("/")
     reader = spark.readStream.schema(SCHEMAS[name]).option("basePath", base)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{base}/{name}*.parquet")
+    return reader.parquet(f"{base}/{name}{{,_[0-9]*}}.parquet")
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, name: str, partition_column: str,
