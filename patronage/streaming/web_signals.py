@@ -46,15 +46,20 @@ RESULT_SCHEMA = StructType([
 ])
 
 
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """Streaming row of every ``event_id`` that was ingested first."""
+    payload = F.struct(*[c for c in events.columns if c != "event_id"])
+    return events.groupBy("event_id").agg(F.min_by(payload, F.col("ingested_at")).alias("first")).select(
+        "event_id", "first.*")
+
+
 def earliest_deliveries(events: DataFrame) -> DataFrame:
     """Streaming earliest delivery of every event (update mode: events touched by a micro-batch)."""
     prepared = events.select(
         "event_id", "master_customer_id", "session_key", "event_ts", "ingested_at",
         (norm_lower("event_type") == "purchase").alias("is_purchase"),
     )
-    payload = F.struct(*[F.col(f.name) for f in FIRST_SCHEMA.fields[1:]])
-    return prepared.groupBy("event_id").agg(F.min_by(payload, F.col("ingested_at")).alias("first")).select(
-        "event_id", "first.*")
+    return first_deliveries(prepared)
 
 
 def customer_totals(firsts: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from patronage import reference_sql
 from patronage.sources.tables import read_table
-from patronage.streaming import email_campaign, order_rfm, web_signals
+from patronage.streaming import cart_recovery, email_campaign, order_rfm, web_signals
 from tests.compare import compare, duck_connection
 
 PARTS = 3
@@ -61,6 +61,15 @@ def test_web_stream_resumes_and_ignores_replays(spark, sf001, scratch):
     assert not problems, "\n".join(problems)
 
 
+def test_abandoned_carts_follow_late_purchases_and_restarts(spark, sf001, scratch):
+    parts = _split(spark, sf001, "web_event", "ingested_at", scratch)
+    for i, path in enumerate([*parts, parts[0]], start=1):  # the first file comes a second time at the end
+        _release(path, f"{scratch}/in", f"web_event_{i}.parquet")
+        carts = cart_recovery.run_cart_recovery(spark, f"{scratch}/in", f"{scratch}/work")
+    problems = compare(carts, duck_connection(sf001), reference_sql.load("abandoned_carts"))
+    assert not problems, "\n".join(problems)
+
+
 def test_order_stream_applies_new_versions_across_restarts(spark, sf001, scratch):
     parts = _split(spark, sf001, "order_header", "loaded_at", scratch)
     stream_dir = f"{scratch}/in"
