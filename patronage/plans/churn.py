@@ -30,7 +30,7 @@ from patronage.sources.ingest import (
     clean_web_events_from,
     current_lines_from,
 )
-from patronage.sources.tables import read_table
+from patronage.sources.tables import read_history, read_table
 
 FEATURES = (
     "recency_days", "tenure_days", "frequency", "monetary", "avg_order_value",
@@ -217,8 +217,8 @@ def churn_model_training(spark: SparkSession, base_dir: str, seed: int = DEFAULT
         read_table(spark, base_dir, "churn_label"),
         header,
         current_lines_from(read_table(spark, base_dir, "order_line"), header),
-        clean_web_events_from(read_table(spark, base_dir, "web_event"), ("master_customer_id",)),
-        clean_email_events_from(read_table(spark, base_dir, "email_event"),
+        clean_web_events_from(read_history(spark, base_dir, "web_event"), ("master_customer_id",)),
+        clean_email_events_from(read_history(spark, base_dir, "email_event"),
                                 read_table(spark, base_dir, "email_campaign")),
     )
     root = run_folder(spark, "churn_model_training")

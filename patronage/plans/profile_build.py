@@ -28,7 +28,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.labels import SOURCE_BROWSE_EMAIL, choose
+from patronage.functions.labels import RISK_LEVELS, SOURCE_BROWSE_EMAIL, choose
+from patronage.operators.quantiles import bucket_descending, cutoffs_of
 from patronage.plans import churn
 from patronage.plans.contacts import completeness_from, duplicate_counts_from
 from patronage.plans.features import (
@@ -58,10 +59,11 @@ from patronage.sources.ingest import (
     current_orders_from,
 )
 from patronage.sources.schemas import CUSTOMER_PROFILE
-from patronage.sources.tables import read_table
+from patronage.sources.tables import read_history, read_table
 
-# Risk levels by churn probability (lower bounds).
-RISK_BANDS = (("High Risk", 0.55), ("Medium Risk", 0.20), ("Low Risk", 0.10))
+# Risk levels are quarters of the buyers by churn probability: with most customers
+# lapsing sooner or later, fixed bounds would put nearly all of them in one level.
+RISK_QUANTILES = (0.25, 0.5, 0.75)
 # Browse signal by days since last web activity (upper bounds).
 SIGNAL_BANDS = (("Active", 7), ("Warm", 30), ("Cool", 90), ("Cold", 180))
 # Engagement multiplier per browse signal (others 1.0).
@@ -69,11 +71,20 @@ MULTIPLIERS = {"Active": "1.3", "Warm": "1.2", "Cool": "1.1", "Dark": "0.8"}
 AT_RISK_SEGMENTS = ("At Risk", "Hibernating")
 
 
-def risk_level(probability: Column) -> Column:
-    expr = F.when(probability.isNull(), F.lit(None).cast("string"))
-    for name, bound in RISK_BANDS:
-        expr = expr.when(probability >= bound, F.lit(name))
-    return expr.otherwise(F.lit("Healthy"))
+def churn_probability() -> Column:
+    return F.round(F.col("churn_probability_raw"), 4).cast("decimal(6,4)")
+
+
+def risk_cutoffs(scores: DataFrame, buyers: DataFrame) -> Column:
+    """Bounds between the risk levels, from the scores of ``buyers``."""
+    scored = scores.join(buyers, "master_customer_id", "left_semi")
+    return cutoffs_of(scored, {"probability": churn_probability()}, RISK_QUANTILES)
+
+
+def risk_level(probability: Column, cuts: Column) -> Column:
+    """Risk level of a churn probability; null without one."""
+    level = bucket_descending(probability, cuts["probability"], len(RISK_QUANTILES))
+    return F.when(probability.isNotNull(), F.element_at(F.array(*map(F.lit, RISK_LEVELS)), level))
 
 
 def browse_signal(days_since_web: Column) -> Column:
@@ -160,10 +171,11 @@ def build_profile_from(header: DataFrame, lines: DataFrame, web: DataFrame, emai
     wide = keys
     for part in (rfm, value, dates, browse, cart, mail, flags, scores, quality, dups, complete):
         wide = wide.join(part, "master_customer_id", "left")
+    wide = wide.withColumn("_risk", risk_cutoffs(scores, rfm.where(F.col("frequency") > 0)))
 
     has_orders = F.col("frequency").isNotNull()
     probability = F.when(has_orders & (F.col("frequency") > 0),
-                         F.round(F.col("churn_probability_raw"), 4)).cast("decimal(6,4)")
+                         churn_probability())
     signal = browse_signal(F.col("effective_recency"))
     mult = multiplier(signal)
     segment = F.when(has_orders, F.col("rfm_segment")).otherwise(F.lit("Non-Buyer"))
@@ -183,7 +195,7 @@ def build_profile_from(header: DataFrame, lines: DataFrame, web: DataFrame, emai
         "cltv_score": F.col("cltv_score"),
         "cltv_segment": F.when(has_orders, F.col("cltv_segment")),
         "churn_probability": probability,
-        "churn_segment": risk_level(probability),
+        "churn_segment": risk_level(probability, F.col("_risk")),
         "churn_model_version": F.when(probability.isNotNull(), F.lit(model_version)),
         "churn_scored_date": F.when(probability.isNotNull(), F.lit(as_of).cast("date")),
         "churn_browse_signal": signal,
@@ -220,8 +232,9 @@ def _trained_scores(spark: SparkSession, base_dir: str, as_of: dt.date, job: str
     if model_path is None:
         training = churn.point_in_time_features(
             read_table(spark, base_dir, "churn_label"), header,
-            current_lines_from(lines, header), clean_web_events_from(web, ("master_customer_id",)),
-            clean_email_events_from(email, campaigns))
+            current_lines_from(lines, header),
+            clean_web_events_from(read_history(spark, base_dir, "web_event"), ("master_customer_id",)),
+            clean_email_events_from(read_history(spark, base_dir, "email_event"), campaigns))
         training.write.parquet(f"{root}/training_features")
         model_version = churn.train_churn_model(spark.read.parquet(f"{root}/training_features"),
                                                 f"{root}/models").first()["model_version"]
@@ -253,11 +266,12 @@ def _banded(scores: DataFrame, header: DataFrame, model_version: str, as_of: dt.
     buyers = (current_orders_from(header).where(F.col("order_status").isin("COMPLETE", "SHIPPED")
                                                 & F.col("master_customer_id").isNotNull())
               .select("master_customer_id").distinct())
-    probability = F.round(F.col("churn_probability_raw"), 4).cast("decimal(6,4)")
-    return scores.join(buyers, "master_customer_id", "left_semi").select(
+    probability = churn_probability()
+    scored = scores.join(buyers, "master_customer_id", "left_semi").withColumn("_risk", risk_cutoffs(scores, buyers))
+    return scored.select(
         "master_customer_id",
         probability.alias("churn_probability"),
-        risk_level(probability).alias("churn_segment"),
+        risk_level(probability, F.col("_risk")).alias("churn_segment"),
         F.lit(model_version).alias("churn_model_version"),
         F.lit(as_of).cast("date").alias("churn_scored_date"),
     )

@@ -180,6 +180,8 @@ SCHEMAS: dict[str, StructType] = {
     "order_line": ORDER_LINE,
     "web_event": WEB_EVENT,
     "email_event": EMAIL_EVENT,
+    "web_event_archive": WEB_EVENT,
+    "email_event_archive": EMAIL_EVENT,
     "email_campaign": EMAIL_CAMPAIGN,
     "churn_label": CHURN_LABEL,
 }

@@ -17,6 +17,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def read_history(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Event table ``name`` together with the earlier events in its archive."""
+    return read_table(spark, base_dir, name).unionByName(read_table(spark, base_dir, f"{name}_archive"))
+
+
 def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Open table ``name`` as a file stream with its declared schema.
 

@@ -21,6 +21,14 @@ def built(built_df, sf001):
     return built_df.toPandas(), sf001
 
 
+def _check_risk_levels(scores):
+    """Every scored customer has a level, levels follow the probability, and none holds most buyers."""
+    assert (scores["churn_probability"].notna() == scores["churn_segment"].notna()).all()
+    levels = [scores[scores["churn_segment"] == name]["churn_probability"] for name in RISK_LEVELS]
+    assert all(0 < len(level) < scores["churn_segment"].count() / 2 for level in levels)
+    assert all(lower.max() < higher.min() for higher, lower in zip(levels, levels[1:]))
+
+
 def test_one_row_per_known_customer(spark, built):
     prof, base = built
     assert list(prof.columns) == CUSTOMER_PROFILE.fieldNames()
@@ -48,13 +56,9 @@ def test_adjusted_value_and_bands(built):
         if row["cltv_adjusted"] is not None and row["engagement_multiplier"] is not None:
             expected = (row["cltv_adjusted"] * row["engagement_multiplier"]).quantize(Decimal("0.01"))
             assert abs(row["cltv_adjusted_v2"] - expected) <= Decimal("0.01")
-        p = row["churn_probability"]
-        if p is not None:
-            band = ("High Risk" if p >= Decimal("0.55") else "Medium Risk" if p >= Decimal("0.20")
-                    else "Low Risk" if p >= Decimal("0.10") else "Healthy")
-            assert row["churn_segment"] == band
         if row["frequency"] == 0 and row["rfm_segment_v2"] not in ("Window Shopper",):
             assert row["rfm_segment_v2"] == "Non-Buyer"
+    _check_risk_levels(prof)
 
 
 def test_churn_scoring_bands_every_buyer(spark, sf001):
@@ -64,11 +68,7 @@ def test_churn_scoring_bands_every_buyer(spark, sf001):
     buyers = rfm_features(spark, sf001).where(F.col("frequency") > 0).count()
     assert len(scores) == buyers and scores["master_customer_id"].is_unique
     assert scores["churn_probability"].between(Decimal("0"), Decimal("1")).all()
-    for _, row in scores.iterrows():
-        p = row["churn_probability"]
-        band = ("High Risk" if p >= Decimal("0.55") else "Medium Risk" if p >= Decimal("0.20")
-                else "Low Risk" if p >= Decimal("0.10") else "Healthy")
-        assert row["churn_segment"] == band
+    _check_risk_levels(scores)
 
 
 def test_saved_model_scores_like_fresh_training(spark, sf001):
