@@ -4,34 +4,56 @@ Every micro-batch writes only the rows it changed, into its own folder
 ``<table>/batch_id=<n>``.  A micro-batch replayed after a restart finds its
 folder already committed and writes nothing, so output is exactly-once without
 a transactional table format.  The current table is the latest row per key
-across batch folders; :func:`compact` folds the log into a snapshot table when
-the log grows long.
+across batch folders.  Every so many batches :func:`fold` writes the current rows
+to ``<table>_snapshots``; reads start from the newest snapshot and take only the
+batches after it, so what a micro-batch reads does not grow with the log.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from patronage.operators.versions import latest_by
 
+SNAPSHOT_EVERY = 20
+
+
+def _path(spark: SparkSession, path: str):
+    """The Hadoop path of ``path`` and its file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hadoop_path, fs = _path(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create the folder ``path`` (and parents) when missing, so a stream can watch it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+    hadoop_path, fs = _path(spark, path)
+    fs.mkdirs(hadoop_path)
+
+
+def _batches(spark: SparkSession, table: str) -> dict[int, str]:
+    """The batch folders of ``table`` by batch number."""
+    hadoop_path, fs = _path(spark, table)
+    names = [found.getPath().getName() for found in fs.listStatus(hadoop_path)] if fs.exists(hadoop_path) else []
+    return {int(name.removeprefix("batch_id=")): f"{table}/{name}" for name in names if name.startswith("batch_id=")}
+
+
+def live_folders(spark: SparkSession, table: str) -> dict[str, list[str]]:
+    """The folders that hold the current rows: the newest finished snapshot and the batches after it."""
+    snapshots = _batches(spark, f"{table}_snapshots")
+    newest = next((n for n in sorted(snapshots, reverse=True) if _exists(spark, f"{snapshots[n]}/_SUCCESS")), -1)
+    later = [folder for n, folder in sorted(_batches(spark, table).items()) if n > newest]
+    found = {f"{table}_snapshots": [snapshots[newest]] if newest >= 0 else [], table: later}
+    return {root: folders for root, folders in found.items() if folders}
 
 
 def write_changes(changes: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
@@ -49,29 +71,34 @@ def write_changes(changes: DataFrame, table: str, batch_id: int, partition_by: S
 
 
 def read_current(spark: SparkSession, table: str, keys: Sequence[str], schema: StructType,
-                 partitions: StructType | None = None, where: F.Column | None = None) -> DataFrame:
-    """Latest row per key across all committed batches (empty with ``schema`` before the first).
+                 where: F.Column | None = None) -> DataFrame:
+    """Latest row per key across all batches (empty with ``schema`` before the first).
 
-    ``partitions`` declares extra partition columns of the batch folders and
-    ``where`` filters on them before the pick, so only matching folders are read.
+    ``where`` filters before the pick; on a partition column of the batch folders
+    it leaves the other folders unread.
     """
     full = StructType(list(schema.fields)).add("batch_id", "long")
-    for field in (partitions.fields if partitions else []):
-        full = full.add(field)
-    try:
-        log = spark.read.schema(full).parquet(table)
-    except AnalysisException:
+    parts = [spark.read.schema(full).option("basePath", root).parquet(*folders)
+             for root, folders in live_folders(spark, table).items()]
+    if not parts:
         return spark.createDataFrame([], schema)
+    log = reduce(DataFrame.unionByName, parts)
     if where is not None:
         log = log.where(where)
-    return latest_by(log.select(*schema.fieldNames(), "batch_id"), list(keys), F.col("batch_id")).select(
-        *schema.fieldNames())
+    return latest_by(log, list(keys), F.col("batch_id")).select(*schema.fieldNames())
 
 
-def compact(spark: SparkSession, table: str, keys: Sequence[str], schema: StructType, snapshot: str) -> DataFrame:
-    """Write the current rows of the change log to the new folder ``snapshot``."""
-    read_current(spark, table, keys, schema).write.mode("errorifexists").parquet(snapshot)
-    return spark.read.parquet(snapshot)
+def fold(spark: SparkSession, table: str, keys: Sequence[str], schema: StructType, batch_id: int,
+         every: int = SNAPSHOT_EVERY, partition_by: Sequence[str] = (),
+         deal: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """After each ``every`` batches, write the current rows as the snapshot of ``batch_id``.
+
+    Call it when the batch's changes are written.  Earlier folders stay as they
+    are.  ``deal`` distributes the rows over the writing tasks.
+    """
+    if (batch_id + 1) % every == 0:
+        rows = read_current(spark, table, keys, schema)
+        write_changes(deal(rows) if deal else rows, f"{table}_snapshots", batch_id, partition_by)
 
 
 def run_to_end(writer) -> None:

@@ -15,8 +15,10 @@ Two chained streaming queries, built only from Spark's own stateful operators:
 Each micro-batch of the second query upserts the changed day cells, then
 recomputes the features of just the customers it touched from those cells and
 upserts them into the features table.  The cell log is partitioned by a hash
-bucket of the customer, so that recomputation reads only the touched buckets.  Versions arrive in load order; a late
-load (an order loaded long after it was placed) is applied whenever it arrives.
+bucket of the customer, so that recomputation reads only the touched buckets,
+and regular snapshots keep it from reading the whole log.  Versions arrive in
+load order; a late load (an order loaded long after it was placed) is applied
+whenever it arrives.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ from patronage.plans.features import DEFAULT_AS_OF
 from patronage.session import run_folder
 from patronage.sources.ingest import FULFILLED_STATUSES
 from patronage.sources.tables import read_stream
-from patronage.streaming.changelog import ensure_folder, read_current, run, write_changes
+from patronage.streaming.changelog import SNAPSHOT_EVERY, ensure_folder, fold, read_current, run, write_changes
 
 VERSIONS_SCHEMA = StructType([
     StructField("order_id", LongType()),
@@ -61,6 +63,7 @@ CELL_SCHEMA = StructType([
     StructField("fulfilled", LongType()),
     StructField("cents", LongType()),
     StructField("cents_n", LongType()),
+    StructField("bucket", IntegerType()),
 ])
 FEATURE_SCHEMA = StructType([
     StructField("master_customer_id", LongType()),
@@ -128,11 +131,15 @@ def day_cells(logged_versions: DataFrame) -> DataFrame:
 # re-reads only the buckets of the customers it touched.  At most this many
 # bucket numbers are ever collected to the driver.
 CELL_BUCKETS = 64
-BUCKET_PARTITION = StructType([StructField("bucket", IntegerType())])
 
 
-def cell_bucket() -> F.Column:
-    return F.pmod(F.xxhash64("master_customer_id"), F.lit(CELL_BUCKETS)).cast("int")
+def with_bucket(cells: DataFrame) -> DataFrame:
+    """Add the bucket and deal the rows out by it; where there are more shuffle
+    partitions than buckets, each bucket is written by several tasks."""
+    tasks = max(1, int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")) // CELL_BUCKETS)
+    key = F.xxhash64("master_customer_id")
+    bucketed = cells.withColumn("bucket", F.pmod(key, F.lit(CELL_BUCKETS)).cast("int"))
+    return bucketed.repartition("bucket", F.pmod(F.xxhash64("master_customer_id", "day"), F.lit(tasks)))
 
 
 def features_from_cells(cells: DataFrame, as_of: dt.date) -> DataFrame:
@@ -160,13 +167,14 @@ def features_from_cells(cells: DataFrame, as_of: dt.date) -> DataFrame:
 
 def run_order_rfm(spark: SparkSession, base_dir: str, cells_table: str, features_table: str, work_dir: str,
                   as_of: dt.date = DEFAULT_AS_OF, max_files_per_trigger: int | None = None,
-                  interval: str | None = None) -> list:
+                  interval: str | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> list:
     """Process the order header files in ``base_dir``; upsert day cells and changed customers.
 
     ``work_dir`` holds both queries' checkpoints and the version log between
     them; reuse it to resume.  Without ``interval`` everything present now is
     processed and the call returns when done; with ``interval`` both queries keep
-    running on that trigger and their handles are returned.
+    running on that trigger and their handles are returned.  Both tables get a
+    snapshot every ``snapshot_every`` micro-batches.
     """
     versions_log = f"{work_dir}/versions"
     versions = order_versions(read_stream(spark, base_dir, "order_header", max_files_per_trigger))
@@ -185,20 +193,21 @@ def run_order_rfm(spark: SparkSession, base_dir: str, cells_table: str, features
     cells = day_cells(logged)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        bucketed = changed.select(*CELL_SCHEMA.fieldNames(), cell_bucket().alias("bucket")).repartition("bucket")
-        write_changes(bucketed, cells_table, batch_id, partition_by=["bucket"])
-        written = spark.read.schema(StructType(list(CELL_SCHEMA.fields)).add("bucket", IntegerType())).parquet(
-            f"{cells_table}/batch_id={batch_id}")
+        write_changes(with_bucket(changed).select(*CELL_SCHEMA.fieldNames()), cells_table, batch_id, ["bucket"])
+        written = spark.read.schema(CELL_SCHEMA).parquet(f"{cells_table}/batch_id={batch_id}")
         touched = written.select("master_customer_id").distinct()
         buckets = [row[0] for row in written.select("bucket").distinct().collect()]
         current = read_current(spark, cells_table, ["master_customer_id", "day"], CELL_SCHEMA,
-                               partitions=BUCKET_PARTITION, where=F.col("bucket").isin(buckets))
+                               where=F.col("bucket").isin(buckets))
         recomputed = features_from_cells(current.join(touched, "master_customer_id", "left_semi"), as_of)
         gone = touched.join(recomputed, "master_customer_id", "left_anti")
         removed = gone.select("master_customer_id", *[F.lit(None).cast(f.dataType).alias(f.name)
                                                       for f in FEATURE_SCHEMA.fields[1:]])
         write_changes(recomputed.unionByName(removed).select(*FEATURE_SCHEMA.fieldNames()), features_table,
                       batch_id)
+        fold(spark, cells_table, ["master_customer_id", "day"], CELL_SCHEMA, batch_id, snapshot_every, ["bucket"],
+             with_bucket)
+        fold(spark, features_table, ["master_customer_id"], FEATURE_SCHEMA, batch_id, snapshot_every)
 
     second_query = run(cells.writeStream.outputMode("update").foreachBatch(upsert)
                        .option("checkpointLocation", f"{work_dir}/checkpoint_cells"), interval)

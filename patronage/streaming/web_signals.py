@@ -27,7 +27,7 @@ from patronage.functions.text import norm_lower
 from patronage.session import run_folder
 from patronage.sources.ingest import clock_error
 from patronage.sources.tables import read_stream
-from patronage.streaming.changelog import ensure_folder, read_current, run, write_changes
+from patronage.streaming.changelog import ensure_folder, fold, read_current, run, write_changes
 
 FIRST_SCHEMA = StructType([
     StructField("event_id", LongType()),
@@ -117,6 +117,7 @@ def run_web_signals(spark: SparkSession, base_dir: str, table: str, work_dir: st
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         write_changes(changed.select(*RESULT_SCHEMA.fieldNames()), table, batch_id)
+        fold(spark, table, ["master_customer_id"], RESULT_SCHEMA, batch_id)
 
     second_query = run(totals.writeStream.outputMode("update").foreachBatch(upsert)
                        .option("checkpointLocation", f"{work_dir}/checkpoint_totals"), interval)

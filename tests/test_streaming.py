@@ -4,16 +4,19 @@ The input is the web/order/e-mail tables of one table set, split by arrival
 time into several files that are made available one at a time.
 """
 
+import os
 import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patronage import reference_sql
 from patronage.sources.tables import read_table
 from patronage.streaming import cart_recovery, email_campaign, order_rfm, web_signals
+from patronage.streaming.changelog import fold, live_folders, read_current, write_changes
 from tests.compare import compare, duck_connection
 
 PARTS = 3
@@ -128,16 +131,27 @@ def test_web_stream_runs_continuously(spark, sf001, scratch):
     assert not problems, "\n".join(problems)
 
 
-def test_change_log_compacts_to_current_rows(spark, sf001, scratch):
-    from patronage.streaming.changelog import compact, read_current
+def test_order_stream_reads_no_more_with_every_batch(spark, sf001, scratch):
+    stream_dir, tables = f"{scratch}/in", (f"{scratch}/cells", f"{scratch}/features", f"{scratch}/work")
+    read = []
+    for i, path in enumerate(_split(spark, sf001, "order_header", "loaded_at", scratch, parts=7), start=1):
+        _release(path, stream_dir, f"order_header_{i}.parquet")
+        order_rfm.run_order_rfm(spark, stream_dir, *tables, snapshot_every=3)
+        read.append([sum(map(len, live_folders(spark, t).values())) for t in tables[:2]])
+    assert len(os.listdir(tables[0])) >= 7
+    assert max(map(max, read)) <= 3
+    problems = compare(order_rfm.current_order_features(spark, tables[1]), duck_connection(sf001),
+                       reference_sql.load("rfm_features"))
+    assert not problems, "\n".join(problems)
 
-    parts = _split(spark, sf001, "email_event", "event_ts", scratch)
-    stream_dir, table, checkpoint = f"{scratch}/in", f"{scratch}/table", f"{scratch}/checkpoint"
-    for i, path in enumerate(parts, start=1):
-        _release(path, stream_dir, f"email_event_{i}.parquet")
-        email_campaign.run_email_campaigns(spark, stream_dir, table, checkpoint)
-    schema = email_campaign.RESULT_SCHEMA
-    current = read_current(spark, table, ["campaign_id"], schema)
-    snapshot = compact(spark, table, ["campaign_id"], schema, f"{scratch}/snapshot")
-    assert snapshot.count() == current.count() > 0
-    assert snapshot.exceptAll(current).count() == 0
+
+def test_snapshot_keeps_the_latest_row_of_every_key(spark, scratch):
+    table, schema = f"{scratch}/table", StructType.fromDDL("key long, value string")
+    assert read_current(spark, table, ["key"], schema).count() == 0
+    for batch, rows in enumerate([[(1, "a"), (2, "a")], [(2, "b")], [(3, "c"), (1, None)], [(2, "d")]]):
+        write_changes(spark.createDataFrame(rows, schema), table, batch)
+        fold(spark, table, ["key"], schema, batch, every=2)
+    assert sorted(map(tuple, read_current(spark, table, ["key"], schema).collect())) == [(1, None), (2, "d"), (3, "c")]
+    # a replayed batch changes nothing
+    assert not write_changes(spark.createDataFrame([(2, "x")], schema), table, 3)
+    assert [len(f) for f in live_folders(spark, table).values()] == [1]
