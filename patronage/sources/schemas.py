@@ -86,19 +86,19 @@ CUSTOMER_PROFILE = _schema(
     ("reward_number_duplicate_count", IntegerType()),
 )
 
-PROFILE_STAGING = _schema(
-    ("master_customer_id", LongType()),
-    ("batch_id", LongType()),
-    ("update_date", TimestampNTZType()),
-    ("update_source", StringType()),
-    ("churn_browse_signal", StringType()),
-    ("browse_conversion_score", DoubleType()),
-    ("email_engagement_rate", DoubleType()),
-    ("engagement_multiplier", DecimalType(2, 1)),
-    ("cart_conversion_flag", IntegerType()),
-    ("rfm_segment_v2", StringType()),
-    ("cltv_adjusted_v2", MONEY),
-)
+
+def _staging(*names: str) -> StructType:
+    """Staging table of a profile stage: key, batch, update stamp and the profile columns ``names``."""
+    stamped = ["update_date", "update_source", *names]
+    return StructType([CUSTOMER_PROFILE["master_customer_id"], StructField("batch_id", LongType(), True),
+                       *[CUSTOMER_PROFILE[name] for name in stamped]])
+
+
+VALUE_STAGING = _staging("recency", "frequency", "total_orders", "monetary", "rfm_score", "rfm_segment",
+                         "cltv_adjusted", "cltv_score", "cltv_segment")
+CHURN_STAGING = _staging("churn_probability", "churn_segment", "churn_model_version", "churn_scored_date")
+PROFILE_STAGING = _staging("churn_browse_signal", "browse_conversion_score", "email_engagement_rate",
+                           "engagement_multiplier", "cart_conversion_flag", "rfm_segment_v2", "cltv_adjusted_v2")
 
 ORDER_HEADER = _schema(
     ("order_id", LongType()),

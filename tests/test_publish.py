@@ -1,12 +1,15 @@
 """Publishing the cleaned tables: history, quarantines, partitioned layout."""
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from patronage.plans import profile
 from patronage.session import shared_root
 from patronage.sources import ingest
+from patronage.sources.schemas import CHURN_STAGING, VALUE_STAGING
 from patronage.sources.tables import read_table
 
 
@@ -61,3 +64,40 @@ def test_contacts_and_email_events_published(spark, odd):
     out = f"{_fresh()}/run"
     assert ingest.publish_contacts(spark, odd, out).count() == ingest.contact_ingest(spark, odd).count()
     assert ingest.publish_email_events(spark, odd, out).count() == ingest.email_event_ingest(spark, odd).count()
+
+
+def _changed(before, after):
+    """Columns that differ in any customer's row, by update source of the changed row."""
+    old = {r["master_customer_id"]: r for r in before.collect()}
+    new = after.collect()
+    assert sorted(r["master_customer_id"] for r in new) == sorted(old)
+    found = {}
+    for row in new:
+        names = {c for c in row.asDict() if row[c] != old[row["master_customer_id"]][c]}
+        if names:
+            found.setdefault(row["update_source"], set()).update(names)
+    return found
+
+
+def test_value_stage_changes_its_own_columns_only(spark, odd):
+    before = read_table(spark, odd, "customer_profile")
+    changed = _changed(before, profile.publish_profile(profile.value_profile_update(spark, odd), f"{_fresh()}/profile"))
+    assert set(changed) == {"PYSPARK_RFM_CLTV"}
+    assert {"monetary", "cltv_score", "update_date"} <= changed["PYSPARK_RFM_CLTV"] <= set(VALUE_STAGING.fieldNames())
+
+
+def test_churn_stage_changes_its_own_columns_only(spark, odd):
+    before = read_table(spark, odd, "customer_profile")
+    one = before.agg(F.min("master_customer_id")).first()[0]
+    # scores made up for the test; the last customer is not in the profile
+    scores = spark.createDataFrame([(one, 0.25, "Healthy"), (-1, 0.5, "Low Risk")],
+                                   "master_customer_id long, churn_probability double, churn_segment string")
+    scores = scores.selectExpr("*", "'v1' churn_model_version", "date'2027-01-01' churn_scored_date")
+    staged = profile.staged_rows(scores, CHURN_STAGING, "PYSPARK_CHURN_SCORING", dt.date(2027, 1, 2))
+    after = profile.apply_staged(before, staged)
+    changed = _changed(before, after)
+    assert set(changed) == {"PYSPARK_CHURN_SCORING"}
+    assert changed["PYSPARK_CHURN_SCORING"] <= set(CHURN_STAGING.fieldNames())
+    row = after.where(F.col("master_customer_id") == one).first()
+    assert (float(row["churn_probability"]), row["churn_segment"], row["churn_model_version"]) == (0.25, "Healthy", "v1")
+    assert row["update_date"] == dt.datetime(2027, 1, 2)
