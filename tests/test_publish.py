@@ -86,15 +86,15 @@ def test_value_stage_changes_its_own_columns_only(spark, odd):
     assert {"monetary", "cltv_score", "update_date"} <= changed["PYSPARK_RFM_CLTV"] <= set(VALUE_STAGING.fieldNames())
 
 
-def test_churn_stage_changes_its_own_columns_only(spark, odd):
+def test_churn_stage_changes_its_own_columns_only(spark, odd, monkeypatch):
     before = read_table(spark, odd, "customer_profile")
     one = before.agg(F.min("master_customer_id")).first()[0]
     # scores made up for the test; the last customer is not in the profile
     scores = spark.createDataFrame([(one, 0.25, "Healthy"), (-1, 0.5, "Low Risk")],
                                    "master_customer_id long, churn_probability double, churn_segment string")
     scores = scores.selectExpr("*", "'v1' churn_model_version", "date'2027-01-01' churn_scored_date")
-    staged = profile.staged_rows(scores, CHURN_STAGING, "PYSPARK_CHURN_SCORING", dt.date(2027, 1, 2))
-    after = profile.apply_staged(before, staged)
+    monkeypatch.setattr(profile, "churn_scoring", lambda *_: scores)
+    after = profile.churn_profile_update(spark, odd, dt.date(2027, 1, 2))
     changed = _changed(before, after)
     assert set(changed) == {"PYSPARK_CHURN_SCORING"}
     assert changed["PYSPARK_CHURN_SCORING"] <= set(CHURN_STAGING.fieldNames())
