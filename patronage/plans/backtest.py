@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.operators.stored import stored
-from patronage.plans.features import cltv_from
+from patronage.plans.customer_value import cltv_from
 from patronage.session import run_folder
 from patronage.sources.ingest import FULFILLED_STATUSES, current_lines_from, current_orders_from
 from patronage.sources.tables import read_table

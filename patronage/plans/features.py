@@ -12,7 +12,6 @@ first step.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,87 +144,6 @@ def rfm_segment_rules(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAU
     return rfm_segments_from(rfm_features(spark, base_dir, as_of))
 
 
-# ----------------------------------------------------------------------------- CLTV
-
-# Scores are percentiles of predicted value among buyers; tiers start above these scores.
-PERCENTILES = tuple(i / 100 for i in range(1, 100))
-TIER_SCORES = (("Platinum", 90), ("Gold", 70), ("Silver", 40))
-# An order counts half as much towards next year's value for every so many days since it.
-VALUE_HALF_LIFE_DAYS = 180
-# Buyers whose last fulfilled order is older than this are Dormant whatever their value.
-DORMANT_AFTER_DAYS = 1095
-
-
-def cltv_from(current_orders: DataFrame, current_lines: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Twelve-month value, 1..100 score and tier per customer.
-
-    Predicted value is the customer's present rate of spending over a year: every
-    fulfilled order's total less the value of its returned units, halved for each
-    :data:`VALUE_HALF_LIFE_DAYS` since the order, summed, and scaled so that steady
-    spending predicts itself.  Weighted amounts are rounded to cents per order, so
-    the sum does not depend on the order of rows.  The score is the percentile of
-    the value among buyers, by approximate cut-offs, and tiers are ranges of scores.
-    """
-    orders = current_orders.where(F.col("master_customer_id").isNotNull())
-    returned = (
-        current_lines.groupBy("order_id")
-        .agg(F.sum(F.coalesce(F.col("returned_quantity"), F.lit(0)) * F.col("unit_price")).alias("returned_value"))
-    )
-    fulfilled = _fulfilled()
-    as_of_col = _date(as_of)
-    net = F.coalesce(F.col("order_total"), F.lit(0)) - F.coalesce(F.col("returned_value"), F.lit(0))
-    halvings = F.greatest(F.lit(0), F.datediff(as_of_col, F.to_date("order_ts"))) / VALUE_HALF_LIFE_DAYS
-    per_customer = (
-        orders.join(returned, "order_id", "left")
-        .groupBy("master_customer_id")
-        .agg(
-            F.count_if(fulfilled).cast("int").alias("frequency"),
-            F.sum(F.when(fulfilled, F.col("order_total"))).alias("monetary"),
-            F.sum(F.when(fulfilled, F.coalesce("returned_value", F.lit(0)))).alias("returned_value"),
-            F.sum(F.when(fulfilled, F.round(net.cast("double") * 100 * F.pow(F.lit(2.0), -halvings)).cast("long")))
-            .alias("_recent_cents"),
-            F.min(F.to_date("order_ts")).alias("first_order_date"),
-            F.max(F.when(fulfilled, F.to_date("order_ts"))).alias("_last_fulfilled"),
-        )
-    )
-    tenure = F.datediff(as_of_col, F.col("first_order_date"))
-    value_cents = F.when(
-        F.col("frequency") > 0,
-        F.greatest(F.lit(0), F.floor(F.coalesce("_recent_cents", F.lit(0)) * (math.log(2) / VALUE_HALF_LIFE_DAYS * 365)))
-        .cast("long"),
-    )
-    valued = per_customer.select(
-        "master_customer_id", "frequency", "monetary", "returned_value",
-        tenure.alias("tenure_days"),
-        F.datediff(as_of_col, F.col("_last_fulfilled")).alias("recency"),
-        value_cents.alias("value_cents"),
-    )
-    buyers = valued.where(F.col("value_cents").isNotNull())
-    cuts = cutoffs_of(buyers, {"value": F.col("value_cents")}, PERCENTILES)
-    v = F.col("value_cents")
-    score = F.size(F.filter(F.col("_cuts.value"), lambda cut: cut < v)) + 1
-    valued = valued.withColumn("_cuts", cuts).withColumn("_score", F.when(v.isNotNull(), score))
-    tier = F.when(v.isNull() | (F.col("recency") > DORMANT_AFTER_DAYS), F.lit("Dormant"))
-    for name, above in TIER_SCORES:
-        tier = tier.when(F.col("_score") > above, F.lit(name))
-    return valued.select(
-        "master_customer_id",
-        F.col("monetary").cast("decimal(28,2)").alias("monetary"),
-        F.col("returned_value").cast("decimal(28,2)").alias("returned_value"),
-        F.col("tenure_days").cast("int").alias("tenure_days"),
-        (v.cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("cltv_adjusted"),
-        F.col("_score").cast("int").alias("cltv_score"),
-        tier.otherwise(F.lit("Bronze")).alias("cltv_segment"),
-    )
-
-
-def cltv_value_tiers(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Predicted twelve-month value, score and tier per customer."""
-    header = read_table(spark, base_dir, "order_header")
-    return cltv_from(current_orders_from(header), current_lines_from(read_table(spark, base_dir, "order_line"), header),
-                     as_of)
-
-
 # -------------------------------------------------------------------- web behaviour
 
 # Payload the behaviour jobs need from clean web events.

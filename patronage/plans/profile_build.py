@@ -32,12 +32,12 @@ from patronage.functions.labels import RISK_LEVELS, SOURCE_BROWSE_EMAIL, choose
 from patronage.operators.quantiles import bucket_descending, cutoffs_of
 from patronage.plans import churn
 from patronage.plans.contacts import completeness_from, duplicate_counts_from
+from patronage.plans.customer_value import cltv_from
 from patronage.plans.features import (
     DEFAULT_AS_OF,
     activity_dates_from,
     browse_signals_from,
     cart_signals_from,
-    cltv_from,
     email_engagement_from,
     return_cancel_flags_from,
     rfm_features_from,

@@ -13,7 +13,7 @@ from collections import Counter
 
 import pytest
 
-from patronage.plans import contacts, features, reports
+from patronage.plans import contacts, customer_value, features, reports
 from patronage.sources import ingest
 from patronage.sources.schemas import SCHEMAS
 
@@ -27,7 +27,7 @@ def _plan(df) -> str:
 
 BATCH_JOBS = [
     ingest.order_ingest, ingest.order_line_ingest, ingest.web_event_ingest, ingest.email_event_ingest,
-    ingest.contact_ingest, features.rfm_features, features.rfm_segment_rules, features.cltv_value_tiers,
+    ingest.contact_ingest, features.rfm_features, features.rfm_segment_rules, customer_value.cltv_value_tiers,
     features.browse_signals, features.cart_signals, features.email_engagement, features.return_cancel_flags,
     features.activity_dates, contacts.contact_validity, contacts.contact_duplicate_counts,
     contacts.duplicate_contact_groups, contacts.contact_completeness_score, reports.segments,

@@ -3,7 +3,7 @@
 import pandas as pd
 import pytest
 
-from patronage.plans import features
+from patronage.plans import customer_value, features
 
 QUINTILES = (0.2, 0.4, 0.6, 0.8)
 
@@ -70,7 +70,7 @@ def test_segment_rules_match_brute_force(spark, sf001):
 
 
 def test_value_tiers_are_ordered_and_scores_bounded(spark, sf001):
-    tiers = features.cltv_value_tiers(spark, sf001).toPandas()
+    tiers = customer_value.cltv_value_tiers(spark, sf001).toPandas()
     valued = tiers[tiers["cltv_adjusted"].notna()]
     assert valued["cltv_score"].between(1, 100).all()
     assert valued["cltv_score"].min() == 1 and valued["cltv_score"].max() == 100
