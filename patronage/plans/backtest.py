@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators.stored import stored
+from patronage.operators.ranks import ranked
 from patronage.plans.customer_value import cltv_from
 from patronage.session import run_folder
 from patronage.sources.ingest import FULFILLED_STATUSES, current_lines_from, current_orders_from
@@ -41,24 +41,14 @@ def predicted_and_actual(order_header: DataFrame, order_line: DataFrame, cutoff:
 def backtest_summary(buyers: DataFrame, folder: str) -> DataFrame:
     """Totals over ``buyers`` and the share of actual value in the tenth (rounded up) predicted highest.
 
-    Ties go to the smaller customer id.  Buyers are ranked without a single sorted
-    partition: they are dealt into ranges of predicted value, the range sizes give
-    each range's first rank, and ranks are counted on inside the ranges.  The dealt
-    table, one row per buyer, is written to ``folder``/buyers.
+    Ties go to the smaller customer id.  One row per buyer is written under ``folder``.
     """
-    order = [F.desc("predicted_value"), F.asc("master_customer_id")]
-    dealt = stored(buyers.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), folder, "buyers")
-    sizes = dealt.groupBy("range").agg(F.count(F.lit(1)).alias("n"))
-    # one row per range, so this window is small whatever the number of buyers
-    before = sizes.select("range", (F.sum("n").over(Window.orderBy("range")) - F.col("n")).alias("before"),
-                          F.sum("n").over(Window.partitionBy()).alias("all"))
-    rank = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy(*order))
-    top = F.col("rank") <= F.ceil(F.col("all") / 10)
-    totals = dealt.join(before, "range").withColumn("rank", rank).agg(
+    placed = ranked(buyers, [F.desc("predicted_value"), F.asc("master_customer_id")], folder)
+    totals = placed.agg(
         F.count(F.lit(1)).alias("buyers"),
         F.coalesce(F.sum("predicted_value"), F.lit(0)).cast("decimal(28,2)").alias("predicted_value"),
         F.coalesce(F.sum("actual_value"), F.lit(0)).cast("decimal(28,2)").alias("actual_value"),
-        F.sum(F.when(top, F.col("actual_value"))).cast("double").alias("_top"),
+        F.sum(F.when(F.col("rank") <= F.ceil(F.col("of") / 10), F.col("actual_value"))).cast("double").alias("_top"),
     )
     share = F.when(F.col("actual_value") != 0, F.col("_top") / F.col("actual_value").cast("double"))
     return totals.select("buyers", "predicted_value", "actual_value", share.alias("top_tenth_share"))

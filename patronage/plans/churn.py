@@ -5,23 +5,29 @@ events dated before that row's ``label_date``, so the model never sees the
 future it is asked to predict.  Facts are first reduced per (customer, day),
 which bounds the rows per customer before they are joined to the labels, and
 the label join is on the customer key.  A seeded hash of the customer key puts
-a fifth of labelled customers in the hold-out set; the split depends only on
+labelled customers in fifths, one held out and one kept for calibration; the split depends only on
 the key and the seed, not on partitioning, so the same seed and data give the
 same model.
 """
 
 from __future__ import annotations
 
+import functools
 import json
+from multiprocessing.pool import ThreadPool
 
-from pyspark.ml import Pipeline
+from pyspark import inheritable_thread_target
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.text import norm_code
+from patronage.operators.ranks import part_of, ranked
+from patronage.operators.stored import stored
 from patronage.operators.versions import latest_by
 from patronage.session import run_folder
 from patronage.sources.ingest import (
@@ -41,7 +47,9 @@ FEATURES = (
 )
 # Stand-in for "never" in day-count features (trees need a number, not null).
 NEVER_DAYS = 99_999
-HOLDOUT_BUCKETS = 5
+PARTS = 5
+# Column of the calibrated probability that a model adds.
+CALIBRATED = "churn_chance"
 DEFAULT_SEED = 42
 # Shallow trees, a small learning rate and at least ten customers per leaf keep
 # the ensemble from memorising small label sets.
@@ -176,28 +184,40 @@ def point_in_time_features(labels: DataFrame, order_versions: DataFrame, current
     )
 
 
-def holdout_flag(seed: int) -> F.Column:
-    """True for the seeded fifth of customers held out from training."""
-    return F.pmod(F.xxhash64(F.col("master_customer_id"), F.lit(seed)), F.lit(HOLDOUT_BUCKETS)) == 0
+def part(seed: int) -> F.Column:
+    """The seeded fifth of customers, from 0, that a row belongs to."""
+    return F.pmod(F.xxhash64(F.col("master_customer_id"), F.lit(seed)), F.lit(PARTS))
+
+
+def fit_calibrated(train: DataFrame, calibration: DataFrame, seed: int) -> PipelineModel:
+    """Boosted trees fitted to ``train``, then an isotonic curve from their scores to
+    the churn rates seen in ``calibration``, whose customers the trees don't know.
+
+    The model adds the calibrated probability as :data:`CALIBRATED`.
+    """
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    trees = Pipeline(stages=[assembler, GBTClassifier(labelCol="label", featuresCol="features", seed=seed, **GBT_PARAMS)]).fit(train)
+    # class 1 of the probability vector; the trees' own prediction column gives way
+    curve = IsotonicRegression(featuresCol="probability", featureIndex=1, labelCol="label", predictionCol=CALIBRATED)
+    return PipelineModel(stages=[*trees.stages, curve.fit(trees.transform(calibration))])
 
 
 def train_churn_model(features: DataFrame, model_folder: str, seed: int = DEFAULT_SEED,
                       model_version: str | None = None) -> DataFrame:
     """Fit the classifier on the training rows, score the hold-out rows, save the
-    model with its feature names and metrics; one summary row out."""
+    model with its feature names and metrics; one summary row out.
+
+    A fifth of the customers is held out, another fifth calibrates the probabilities.
+    """
     version = model_version or f"churn_gbt_s{seed}"
-    data = features.withColumn("label", F.col("churned").cast("double")).withColumn("_holdout", holdout_flag(seed))
-    train = data.where(~F.col("_holdout"))
-    holdout = data.where(F.col("_holdout"))
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", seed=seed, **GBT_PARAMS)
-    model = Pipeline(stages=[assembler, gbt]).fit(train)
-    scored = model.transform(holdout)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability",
-                                        metricName="areaUnderROC").evaluate(scored)
-    counts = data.groupBy("_holdout").count().collect()
-    n_holdout = sum(r["count"] for r in counts if r["_holdout"])
-    n_train = sum(r["count"] for r in counts if not r["_holdout"])
+    data = features.withColumn("label", F.col("churned").cast("double")).withColumn("_part", part(seed))
+    model = fit_calibrated(data.where("_part > 1"), data.where("_part = 1"), seed)
+    holdout = model.transform(data.where("_part = 0"))
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol=CALIBRATED,
+                                        metricName="areaUnderROC").evaluate(holdout)
+    counts = data.groupBy((F.col("_part") == 0).alias("held_out")).count().collect()
+    n_holdout = sum(r["count"] for r in counts if r["held_out"])
+    n_train = sum(r["count"] for r in counts if not r["held_out"])
     model.write().save(f"{model_folder}/{version}/model")
     spark = features.sparkSession
     meta = {"model_version": version, "features": list(FEATURES), "seed": seed, "holdout_auc": auc,
@@ -210,8 +230,8 @@ def train_churn_model(features: DataFrame, model_folder: str, seed: int = DEFAUL
     )
 
 
-def churn_model_training(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Build point-in-time features for every label row, train and evaluate the model."""
+def labelled_features(spark: SparkSession, base_dir: str, folder: str) -> DataFrame:
+    """The features of every label row as of its label date, written under ``folder``."""
     header = read_table(spark, base_dir, "order_header")
     features = point_in_time_features(
         read_table(spark, base_dir, "churn_label"),
@@ -221,7 +241,47 @@ def churn_model_training(spark: SparkSession, base_dir: str, seed: int = DEFAULT
         clean_email_events_from(read_history(spark, base_dir, "email_event"),
                                 read_table(spark, base_dir, "email_campaign")),
     )
+    return stored(features, folder, "features")
+
+
+def churn_model_training(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Build point-in-time features for every label row, train and evaluate the model."""
     root = run_folder(spark, "churn_model_training")
-    staged = f"{root}/features"
-    features.write.parquet(staged)
-    return train_churn_model(spark.read.parquet(staged), f"{root}/models", seed)
+    return train_churn_model(labelled_features(spark, base_dir, root), f"{root}/models", seed)
+
+
+def held_out_probabilities(features: DataFrame, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A churn probability for every row of ``features`` from a model that saw no row of its customer.
+
+    Each fifth of the customers is scored by a model trained on three others and
+    calibrated on the fourth.  Returns master_customer_id, label_date, churned, probability.
+    """
+    data = features.withColumn("label", F.col("churned").cast("double")).withColumn("_part", part(seed))
+    parts = [r["_part"] for r in data.select("_part").distinct().orderBy("_part").collect()]
+
+    def score(own: int) -> DataFrame:
+        other = (own + 1) % PARTS
+        model = fit_calibrated(data.where(~F.col("_part").isin(own, other)), data.where(F.col("_part") == other), seed)
+        found = model.transform(data.where(F.col("_part") == own)).select(
+            "master_customer_id", "label_date", "churned", F.col(CALIBRATED).alias("probability"))
+        return stored(found, folder, f"scores-{own}")
+
+    # boosting runs many short jobs one after the other, so the models are trained side by side
+    with ThreadPool(PARTS) as pool:
+        scored = pool.map(inheritable_thread_target(features.sparkSession)(score), parts)
+    return functools.reduce(DataFrame.unionByName, scored)
+
+
+def calibration_by_tenth(scored: DataFrame, folder: str) -> DataFrame:
+    """Mean probability and churn rate of each tenth of ``scored`` by probability."""
+    order = [F.asc("probability"), F.asc("master_customer_id"), F.asc("label_date")]
+    tenths = ranked(scored, order, folder).groupBy(part_of(10).alias("tenth"))
+    # rounded, so that equal probabilities have equal means
+    return tenths.agg(F.count(F.lit(1)).alias("customers"), F.round(F.avg("probability"), 12).alias("mean_probability"),
+                      F.avg("churned").alias("churn_rate")).orderBy("tenth")
+
+
+def churn_calibration(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """How well predicted churn probabilities match the customers who really left, by tenth."""
+    root = run_folder(spark, "churn_calibration")
+    return calibration_by_tenth(held_out_probabilities(labelled_features(spark, base_dir, root), root, seed), root)

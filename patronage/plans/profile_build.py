@@ -24,7 +24,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,8 +114,7 @@ def refined_segment(segment: Column, product_views: Column, last_cart: Column, l
 def churn_scores(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Probability of churn per customer from point-in-time features."""
     scored = model.transform(features)
-    return scored.select("master_customer_id",
-                         vector_to_array(F.col("probability"))[1].alias("churn_probability_raw"))
+    return scored.select("master_customer_id", F.col(churn.CALIBRATED).alias("churn_probability_raw"))
 
 
 def profile_keys(contacts_raw: DataFrame, header: DataFrame) -> DataFrame:

@@ -67,3 +67,29 @@ def test_training_is_reproducible(spark, odd):
     first = churn.churn_model_training(spark, odd, seed=7).collect()[0]
     second = churn.churn_model_training(spark, odd, seed=7).collect()[0]
     assert first == second
+
+
+def test_calibration_by_tenth(spark, tmp_path):
+    """Twenty-three made-up scores: larger tenths first, ties by customer."""
+    rows = [(k, dt.date(2026, 3, 1), k % 2, 0.5 if k < 12 else 0.5 + k / 100) for k in range(23)]
+    scored = spark.createDataFrame(rows[::-1], "master_customer_id long, label_date date, churned int, probability double")
+    found = churn.calibration_by_tenth(scored.repartition(4), f"file://{tmp_path}/ranks").collect()
+    assert [r.customers for r in found] == [3, 3, 3] + [2] * 7 and [r.tenth for r in found] == list(range(1, 11))
+    ranks = iter(rows)
+    for r in found:
+        own = [next(ranks) for _ in range(r.customers)]
+        assert abs(r.mean_probability - sum(x[3] for x in own) / len(own)) < 1e-9
+        assert abs(r.churn_rate - sum(x[2] for x in own) / len(own)) < 1e-9
+    few = churn.calibration_by_tenth(scored.limit(4), f"file://{tmp_path}/few").collect()
+    assert [(r.tenth, r.customers) for r in few] == [(k, 1) for k in range(1, 5)]
+
+
+def test_probabilities_match_how_many_left(spark):
+    from tests.conftest import data_root
+
+    base = f"{data_root()}/sf0.1"
+    found = churn.churn_calibration(spark, base).collect()
+    assert sum(r.customers for r in found) == read_table(spark, base, "churn_label").count()
+    assert all(abs(r.mean_probability - r.churn_rate) <= 0.05 for r in found)
+    assert [r.mean_probability for r in found] == sorted(r.mean_probability for r in found)
+    assert found[-1].churn_rate > found[0].churn_rate
