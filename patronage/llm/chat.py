@@ -1,8 +1,8 @@
 r"""Render conversations as training text that parses back to the same turns.
 
-A turn is ``<s>role[INST]text[/INST]</s>``.  Rendered turns are parsed again, and
-where the result differs from the source, its control strings are escaped: a
-backslash goes behind their first character.  A control string that has
+A turn is ``<s>role[INST]text[/INST]</s>``.  Rendered turns are parsed again.  Where
+that fails, since a role or text holds control strings, or gives something else,
+control strings are escaped: a backslash goes behind their first character.  A control string that has
 backslashes there already gets one more, so that escaping can always be undone.
 """
 
@@ -20,6 +20,7 @@ from patronage.session import run_folder
 
 _CONTROL = re.compile(r"([<\[])(\\*)(/?s>|/?INST\])")
 _ESCAPED = re.compile(r"([<\[])\\(\\*)(/?s>|/?INST\])")
+_UNESCAPED = re.compile(r"</?s>|\[/?INST\]")
 _TURN = re.compile(r"<s>(.*?)\[INST\](.*?)\[/INST\]</s>", re.DOTALL)
 FORMATTED = "conv_id long, part int, text string, loss array<struct<start:int,end:int>>"
 
@@ -33,12 +34,14 @@ def unescape(text: str) -> str:
 
 
 def parse(text: str) -> list[tuple[str, str]]:
-    """Roles and texts of formatted turns; anything else in ``text`` is an error."""
+    """Roles and texts of formatted turns; anything else in ``text`` is an error, and so is a control string inside a turn."""
     turns, at = [], 0
     while at < len(text):
         turn = _TURN.match(text, at)
         if not turn:
             raise ValueError(f"no turn at character {at}")
+        if _UNESCAPED.search(turn[1]) or _UNESCAPED.search(turn[2]):
+            raise ValueError(f"a control string inside the turn at character {at}")
         turns.append((unescape(turn[1]), unescape(turn[2])))
         at = turn.end()
     return turns

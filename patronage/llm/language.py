@@ -7,8 +7,6 @@ predicted, and the prediction is rejected when the runner-up comes too close.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,7 +17,6 @@ DECISION = "lang_pred string, score double, accepted boolean"
 
 # Digits, punctuation and line ends say little about a language: all become spaces.
 _LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
-_LETTER = re.compile(r"[^\W\d_]")
 # Bytes encoded at a time, so that the dictionary stays within reach in long texts.
 CHUNK = 16384
 
@@ -72,7 +69,20 @@ def learn_languages(labelled: DataFrame, rows: int = 128, dictionary_bytes: int
     return out
 
 
-def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: float = 0.001) -> DataFrame:
+def learn_margin(labelled: DataFrame, dictionaries: dict[str, bytes], lost: float = 0.005, rows: int = 5000) -> float:
+    """The margin below which a prediction is better rejected.
+
+    Of the right predictions the share ``lost`` has smaller margins; most wrong
+    ones do.  ``labelled`` is as for ``learn_languages``; ``rows`` of it, the last by
+    the hash whose first ones fill the dictionaries, are predicted.
+    """
+    known = labelled.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "text", "lang")
+    chosen = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id").desc(), "doc_id").limit(rows)
+    found = identify_language(known.join(F.broadcast(chosen), "doc_id", "left_semi"), dictionaries)
+    return found.where("lang = lang_pred").agg(F.percentile_approx("score", lost, 10_000)).first()[0] or 0.0
+
+
+def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: float = 0.0) -> DataFrame:
     """Add lang_pred, score and accepted to ``docs`` (any columns, text among them).
 
     ``score`` is the share by which the best encoding is shorter than the next
@@ -84,7 +94,7 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], least_mar
     contents = docs.sparkSession.sparkContext.broadcast([dictionaries[k] for k in names])
 
     def judge(text: str | None, by: list) -> tuple[str, float, bool]:
-        if not names or not text or not _LETTER.search(text):
+        if not names or not text or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, False
         sizes = encoded_sizes(plain(text), by)
         best = int(np.argmin(sizes))
@@ -115,6 +125,7 @@ def held_out(key: Column) -> Column:
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict every document's language from dictionaries of three quarters of the labelled ones."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    model = learn_languages(docs.where(~held_out(F.col("doc_id"))))
-    found = identify_language(docs.select("doc_id", "text"), model)
+    known = docs.where(~held_out(F.col("doc_id")))
+    model = learn_languages(known)
+    found = identify_language(docs.select("doc_id", "text"), model, learn_margin(known, model))
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "accepted")

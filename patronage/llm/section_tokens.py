@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,9 @@ from patronage.llm.words import text_bytes
 # Splits texts for the byte-level vocabularies: words with the space before them, numbers, other runs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The splitter remembers every character of a run of white space; longer runs are encoded in parts.
+LONG_SPACE = re.compile(r"\s{100000}")
+
 
 @functools.lru_cache(4)
 def byte_encoder(file: str):
@@ -35,6 +39,12 @@ def byte_encoder(file: str):
     return tiktoken.Encoding(file, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+def token_ids(encoding, text: str) -> np.ndarray:
+    """Ids of a text; white space is cut after every 100,000 characters in a row."""
+    cuts = [0, *(m.end() for m in LONG_SPACE.finditer(text)), len(text)]
+    return np.concatenate([encoding.encode_to_numpy(text[a:b], disallowed_special=()) for a, b in zip(cuts, cuts[1:])])
+
+
 def lines_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of a text's lines; a line keeps its line end."""
     ends = np.flatnonzero(data == 10) + 1
@@ -60,7 +70,8 @@ def section_tokens(docs: DataFrame, sections=lines_of, tokenizer_file: str = "by
     ``sections`` gives the starts and ends of a text's sections from its UTF-8
     bytes; by default they are its lines.  Returns doc_id, section (from 0; -1 for
     tokens outside all sections, if there are any), start, end and n_tokens.  An
-    empty or null text has one empty line.  Rows with the same doc_id are counted
+    empty or null text has one empty line.  White space is cut after every 100,000
+    characters in a row before it is encoded.  Rows with the same doc_id are counted
     apart; other columns are left out.
     """
 
@@ -71,7 +82,7 @@ def section_tokens(docs: DataFrame, sections=lines_of, tokenizer_file: str = "by
             out = []
             for k, text in enumerate(batch.column(1).to_pylist()):
                 starts, ends = sections(data[offsets[k] : offsets[k + 1]])
-                ids = encoding.encode_to_numpy(text or "", disallowed_special=())
+                ids = token_ids(encoding, text or "")
                 counts = np.bincount(attribute(np.cumsum(sizes[ids]), starts, ends) + 1, minlength=len(starts) + 1)
                 rows = np.stack([np.full(len(counts), k), np.arange(-1, len(starts)), np.r_[0, starts], np.r_[0, ends], counts])
                 out.append(rows if counts[0] else rows[:, 1:])

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from patronage.llm.language import held_out
 from patronage.llm.words import WORD_BYTES, Words, find_words, mix, small_batches
+from patronage.operators.stored import stored
+from patronage.session import run_folder
 
 CHAIN = 64
 STEMS = (4, 5, 6)
@@ -132,74 +134,100 @@ def word_marginals(odds: np.ndarray, chain: np.ndarray, field: Field) -> np.ndar
     return out
 
 
-def telling_features(toxic: list[np.ndarray], clean: list[np.ndarray]) -> np.ndarray:
-    """Features (one array of distinct hashes per text) that mark toxic texts beyond chance and hardly occur in clean ones."""
-    if not toxic or not clean:
-        return np.zeros(0, np.uint64)
-    found, texts = np.unique(np.concatenate(toxic), return_counts=True)
-    found, texts = found[texts >= 3], texts[texts >= 3]
-    if not len(found):
-        return found
-    others = np.zeros(len(found), np.int64)
-    for each in clean:
-        at = np.minimum(np.searchsorted(found, each), len(found) - 1)
-        others[at[found[at] == each]] += 1
-    share = len(toxic) / (len(toxic) + len(clean))
-    beyond_chance = texts * -np.log(share) > np.log(20 * len(found))
-    return found[beyond_chance & (others * len(toxic) <= 0.02 * texts * len(clean))]
-
-
-def least_pairs(words: np.ndarray, n: int = 4) -> list[tuple[int, int]]:
+def telling_features(features: np.ndarray, toxic: np.ndarray, clean: np.ndarray, toxic_texts: int, clean_texts: int) -> np.ndarray:
+    """Features that mark toxic texts beyond chance and hardly occur in clean ones.
+
+    ``toxic`` and ``clean`` count the texts of either kind that hold each feature.
+    """
+    share = toxic_texts / max(1, toxic_texts + clean_texts)
+    beyond_chance = toxic * -np.log(max(share, 1e-9)) > np.log(20 * max(1, len(features)))
+    return np.sort(features[beyond_chance & (clean * toxic_texts <= 0.02 * toxic * clean_texts)])
+
+
+def least_pairs(words: np.ndarray, n: int = 4) -> list[int]:
     """The least word pair of a text in each of ``n`` random orders; near copies have one in common almost surely."""
     pairs = mix(words[:-1] * np.uint64(3) + words[1:]) if len(words) > 1 else words
-    return [(k, int(mix(pairs + np.uint64(k)).min())) for k in range(n)] if len(pairs) else []
+    return [int(mix(pairs + np.uint64(k)).min().view(np.int64)) for k in range(n)] if len(pairs) else []
+
+
+def without_near_copies(sample: DataFrame) -> list[int]:
+    """Toxic rows of ``sample`` (row, text, toxic); near copies would make any of their words telling, so one of them counts."""
+
+    def work(batches):
+        for batch in small_batches(batches, "text"):
+            words = find_words(batch.column("text"), WORD_BYTES)
+            hashes = words.hashes()
+            pairs = [least_pairs(hashes[a:b]) for a, b in zip(words.first, words.first[1:])]
+            yield pa.record_batch([batch.column("row"), pa.array(pairs, pa.list_(pa.int64()))], ["row", "pairs"])
+
+    kept, seen = [], set()
+    for r in sample.where("toxic = 1").select("row", "text").mapInArrow(work, "row long, pairs array<long>").orderBy("row").collect():
+        if seen.isdisjoint(enumerate(r.pairs)):
+            kept.append(r.row)
+        seen.update(enumerate(r.pairs))
+    return kept
 
 
-def fit_field(texts: list[str], toxic: list[int], steps: int = 120, most_chains: int = 6000) -> Field:
-    """Label the words of ``texts`` and train the field on them.
+def count_features(sample: DataFrame, toxic_rows: list[int]) -> DataFrame:
+    """In how many toxic texts (``toxic_rows`` only) and clean ones of ``sample`` each feature occurs; those in three toxic ones."""
+    counted = np.array(toxic_rows, np.int64)
 
-    In toxic texts the words with a telling feature are labelled toxic, all
-    other words clean.  ``most_chains`` chains of either kind are trained on.
+    def work(batches):
+        for batch in small_batches(batches, "text"):
+            words, bad = find_words(batch.column("text"), WORD_BYTES), batch.column("toxic").to_numpy() == 1
+            features, used = word_features(words).view(np.int64), np.isin(batch.column("row").to_numpy(), counted) | ~bad
+            own = [np.unique(features[a:b]) for a, b in zip(words.first, words.first[1:])]
+            for toxic in (True, False):
+                some = [f for f, k in zip(own, used & (bad == toxic)) if k]
+                if some:
+                    found, texts = np.unique(np.concatenate(some), return_counts=True)
+                    none = np.zeros(len(found), np.int64)
+                    yield pa.record_batch([pa.array(found), *map(pa.array, (texts, none) if toxic else (none, texts))], ["feature", "bad", "good"])
+
+    found = sample.mapInArrow(work, "feature long, bad long, good long").groupBy("feature")
+    return found.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).where("bad >= 3")
+
+
+def labelled_chains(sample: DataFrame, known: np.ndarray, most: int) -> pa.Table:
+    """``most`` chains with toxic words and as many without, the first of each kind by a hash.
+
+    A word is toxic if it has a feature of ``known`` and its text is toxic.  Columns:
+    marked, labels (a byte per word) and features (places in ``known``, a 32-bit
+    integer for each of a word's features, the number of them for any other).
     """
-    toxic = np.array(toxic, bool)
-    odds_of_all = np.log((toxic.sum() + 0.5) / ((~toxic).sum() + 0.5))
-    empty = Field(np.zeros(0, np.uint64), np.zeros(0), -10.0, np.zeros((2, 2)), np.array([odds_of_all, 0.0, 0.0]))
-    parts = []
-    for batch in small_batches([pa.record_batch([pa.array(texts, pa.string())], ["text"])], "text"):
-        words = find_words(batch.column(0), WORD_BYTES)
-        parts.append((word_features(words), chains(words), words.first))
-    bad, clean, seen_pairs = [], [], set()
-    for y, features in zip(toxic, (f[a:b] for f, _, first in parts for a, b in zip(first, first[1:]))):
-        if not y:
-            clean.append(np.unique(features))
-            continue
-        # near copies of a toxic text would make any of its words telling: one of them counts
-        few = least_pairs(features[:, 0])
-        if seen_pairs.isdisjoint(few):
-            bad.append(np.unique(features))
-        seen_pairs.update(few)
-    known = telling_features(bad, clean)
-    if not len(known):
-        return empty
-    field = Field(known, np.ones(len(known)), 0.0, np.zeros((2, 2)), empty.document)
-    marked, plain, at = [], [], 0
-    for features, chain, first in parts:
-        of = np.repeat(toxic[at : at + len(first) - 1], np.diff(first))
-        at += len(first) - 1
-        label = (field.log_odds(features) > 0) & of
-        has = np.zeros(chain[-1] + 1 if len(chain) else 0, bool)
-        has[chain[label]] = True
-        for to, chosen in ((marked, has), (plain, ~has)):
-            pick = np.flatnonzero(chosen)[: most_chains // 4]
-            if len(pick) and sum(len(np.unique(c)) for _, _, c in to) < most_chains:
-                keep = np.isin(chain, pick)
-                to.append((features[keep], label[keep], chain[keep] + (at << 32)))
-    features, label, chain = (np.concatenate(x) for x in zip(*marked, *plain))
-    label, filled, place = in_rows(label, chain)
-    index = np.minimum(np.searchsorted(known, features), len(known) - 1)
-    index[known[index] != features] = len(known)  # one weight more, held at 0
-    # a short word repeats its hash and counts once
-    index[:, 1:][index[:, 1:] == index[:, :1]] = len(known)
+    field = Field(known, np.ones(len(known)), 0.0, np.zeros((2, 2)), np.zeros(3))
+
+    def work(batches):
+        for batch in small_batches(batches, "text"):
+            words = find_words(batch.column("text"), WORD_BYTES)
+            if not len(words.start):
+                continue
+            features, chain = word_features(words), chains(words)
+            label = (field.log_odds(features) > 0) & (batch.column("toxic").to_numpy() == 1)[words.text_of]
+            index = np.minimum(np.searchsorted(known, features), len(known) - 1)
+            index[known[index] != features] = len(known)
+            index[:, 1:][index[:, 1:] == index[:, :1]] = len(known)  # a short word repeats its hash and counts once
+            index, label = index.astype(np.int32), label.astype(np.uint8)
+            first = np.flatnonzero(np.r_[True, chain[1:] != chain[:-1]])
+            end, marked = np.r_[first[1:], len(chain)], np.maximum.reduceat(label, first) > 0
+            place = mix(np.add.reduceat(features[:, 0], first)).view(np.int64)
+            for kind in (True, False):
+                some = np.flatnonzero(marked == kind)
+                some = some[np.argsort(place[some], kind="stable")[:most]]
+                columns = [pa.array(place[some]), pa.array(np.full(len(some), kind)), pa.array([label[first[k] : end[k]].tobytes() for k in some], pa.binary()),
+                           pa.array([index[first[k] : end[k]].tobytes() for k in some], pa.binary())]
+                yield pa.record_batch(columns, ["place", "marked", "labels", "features"])
+
+    found = sample.mapInArrow(work, "place long, marked boolean, labels binary, features binary")
+    return pa.concat_tables(found.where(F.col("marked") == kind).orderBy("place", "labels", "features").limit(most).toArrow() for kind in (True, False))
+
+
+def fit_field(known: np.ndarray, found: pa.Table, steps: int = 120) -> Field:
+    """Train the weights of the features ``known`` on labelled chains."""
+    filled = np.array([len(x) for x in found["labels"].to_pylist()], np.int64)
+    label = np.frombuffer(b"".join(found["labels"].to_pylist()), np.uint8)
+    index = np.frombuffer(b"".join(found["features"].to_pylist()), np.int32).reshape(len(label), -1)
+    label, filled, place = in_rows(label, np.repeat(np.arange(len(filled)), filled))
     there = np.arange(label.shape[1]) < filled[:, None]
     seen = np.zeros((2, 2))
     for a in (0, 1):
@@ -208,7 +236,7 @@ def fit_field(texts: list[str], toxic: list[int], steps: int = 120, most_chains:
     theta, squares = np.zeros(len(known) + 6), np.full(len(known) + 6, 1e-8)
     theta[len(known) + 1] = -2.0
     for _ in range(steps):
-        weights = theta[: len(known) + 1]
+        weights = theta[: len(known) + 1]  # the last one, of unknown features, is held at 0
         odds = np.zeros(label.shape)
         odds[place] = weights[index].sum(1) + theta[len(known) + 1]
         found, moved = marginals(odds, filled, theta[-4:].reshape(2, 2))
@@ -218,10 +246,7 @@ def fit_field(texts: list[str], toxic: list[int], steps: int = 120, most_chains:
         slope[len(known)] = 0
         squares += slope**2
         theta -= 0.5 * slope / np.sqrt(squares)
-    field = Field(known, theta[: len(known)], float(theta[len(known) + 1]), theta[-4:].reshape(2, 2), empty.document)
-    evidence = np.concatenate([document_evidence(word_marginals(field.log_odds(f), c, field), first) for f, c, first in parts])
-    field.document = logistic(evidence, toxic)
-    return field
+    return Field(known, theta[: len(known)], float(theta[len(known) + 1]), theta[-4:].reshape(2, 2), np.zeros(3))
 
 
 def document_evidence(found: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -244,21 +269,48 @@ def logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1500, clean_rows: int = 3000,
-                   most_chars: int = 8_000) -> Field:
+def sample_evidence(sample: DataFrame, field: Field) -> pa.Table:
+    """The evidence of every text in ``sample``, with its label."""
+
+    def work(batches):
+        for batch in small_batches(batches, "text"):
+            words = find_words(batch.column("text"), WORD_BYTES)
+            found = document_evidence(word_marginals(field.log_odds(word_features(words)), chains(words), field), words.first)
+            yield pa.record_batch([batch.column("row"), batch.column("toxic"), *map(pa.array, found.T[1:])], ["row", "toxic", "total", "most"])
+
+    return sample.mapInArrow(work, "row long, toxic int, total double, most double").orderBy("row").toArrow()
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = 1500, clean_rows: int = 6000, most_chains: int = 6000) -> Field:
     """Train on a bounded sample of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks.
 
     The sample is the first ``toxic_rows`` and ``clean_rows`` labelled ids by a
-    hash, without texts of more than ``most_chars``.  An id labelled more than
-    once is toxic if any of its labels says so.
+    hash, with their whole texts.  An id labelled more than once is toxic if any of
+    its labels says so; of several texts with one id the first in order counts.
+    Features are counted where the texts are; the driver gets the telling ones and
+    at most ``most_chains`` chains of either kind.
     """
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     some = lambda value, n: labels.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     chosen = some(1, toxic_rows).union(some(0, clean_rows))
     # at most toxic_rows + clean_rows ids
-    texts = docs.select("doc_id", "text").where(F.length("text") <= most_chars)
-    rows = texts.join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id").orderBy("doc_id").select("text", "toxic").toArrow()
-    return fit_field(rows.column("text").to_pylist(), rows.column("toxic").to_pylist())
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", F.col("toxic").cast("int").alias("toxic"))), "doc_id")
+    sample = sample.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).select(F.monotonically_increasing_id().alias("row"), "text", "toxic")
+    sample = stored(sample, run_folder(docs.sparkSession, "toxicity"), "sample")
+    texts = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    prior = np.array([np.log((texts.get(1, 0) + 0.5) / (texts.get(0, 0) + 0.5)), 0.0, 0.0])
+    counted, known = without_near_copies(sample), np.zeros(0, np.uint64)
+    if counted and texts.get(0):
+        found = count_features(sample, counted).toArrow()
+        feature, bad, good = (found[c].to_numpy() for c in ("feature", "bad", "good"))
+        known = telling_features(feature.view(np.uint64), bad, good, len(counted), texts[0])
+    if not len(known):
+        return Field(known, np.zeros(0), -10.0, np.zeros((2, 2)), prior)
+    field = fit_field(known, labelled_chains(sample, known, most_chains))
+    found = sample_evidence(sample, field)
+    evidence = np.stack([np.ones(len(found)), found["total"].to_numpy(), found["most"].to_numpy()], 1)
+    field.document = logistic(evidence, found["toxic"].to_numpy())
+    return field
 
 
 def score_toxicity(docs: DataFrame, field: Field, span_from: float = 0.5) -> DataFrame:
