@@ -10,6 +10,7 @@ import numpy as np
 
 # Python's str.split() takes these for white space, tokenizers don't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+MARK = "|"  # stands between words that are encoded together
 
 
 def tokenizer_path(file: str) -> str:
@@ -35,19 +36,24 @@ class TextEncoder:
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
         apart = [self._whole(x) for x in ("One,", "two's", "3")]
+        self.mark = int(np.frombuffer(self._whole(MARK), self.dtype)[0])
         self.by_word = self._whole(" One,  two's\n3 ") == b"".join(apart)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        of = found.word_ids
-        if None in of:  # a word that holds a special token
-            return {w: self._whole(w) for w in words}
-        ids, size = np.array(found.ids, self.dtype).tobytes(), self.dtype.itemsize
-        at = (np.searchsorted(np.array(of, np.int64), np.arange(len(words) + 1)) * size).tolist()
-        return {w: ids[a:b] for w, a, b in zip(words, at, at[1:])}
+        """Ids of many words at once: joined with a mark between them, whose id shows where each one ends."""
+        plain = [w for w in words if MARK not in w]
+        joined = [f" {MARK} ".join([*plain[at : at + 2000], ""]) for at in range(0, len(plain), 2000)]
+        found = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, self.dtype), *(np.array(x.ids, self.dtype) for x in found)])
+        ends, data, size = np.flatnonzero(ids == self.mark), ids.tobytes(), self.dtype.itemsize
+        known = {}
+        if len(ends) == len(plain):
+            starts = np.r_[0, ends + 1][:-1]
+            known = {w: data[a:b] for w, a, b in zip(plain, (starts * size).tolist(), (ends * size).tolist())}
+        return known | {w: self._whole(w) for w in words if w not in known}
 
     def _by_word(self, texts: list[str]) -> list[np.ndarray]:
         words = [[] if _SEPARATORS.search(t) else t.split() for t in texts]
