@@ -166,3 +166,58 @@ def test_null_keys_only(spark):
     assert reports.summary_from(prof).first()["total"] == 3
     quality = reports.data_quality_from(prof.withColumn("total_customer_completeness_score", F.lit(None)))
     assert quality.first()["score_poor"] == 3
+
+
+def _row(**values):
+    """A profile row; texts of digits become decimals."""
+    return {k: Decimal(v) if isinstance(v, str) and v.replace(".", "").isdigit() else v for k, v in values.items()}
+
+
+#: Made-up customers; every measure below differs if one of them is counted wrongly.
+CUSTOMERS = [
+    _row(total_orders=3, frequency=3, recency=10, monetary="90.00", cltv_adjusted="40.00", cltv_adjusted_v2="100.10", cltv_segment="Gold", churn_segment="High Risk",
+         churn_probability="0.9000", rfm_segment_v2="Champions", engagement_multiplier="1.3", browse_conversion_score=0.5, email_engagement_rate=0.2, is_net_returner=1,
+         churn_scored_date=dt.date(2026, 12, 1), total_customer_completeness_score=90, email_validity="VALID", email_duplicate_count=3, first_last_name_validity="VALID"),
+    _row(total_orders=1, frequency=1, recency=21, monetary="10.01", cltv_adjusted_v2="0.75", cltv_segment="Silver", churn_segment="High Risk", churn_probability="0.7001",
+         rfm_segment_v2="Champions", engagement_multiplier="1.0", high_cancel_rate=1, update_date=dt.datetime(2027, 1, 2), total_customer_completeness_score=70,
+         email_validity="INVALID", email_duplicate_count=1, first_last_name_validity="INVALID", phone_validity="VALID"),
+    _row(cltv_segment="Platinum", churn_segment="Low Risk", rfm_segment_v2="Cart Abandoner", cltv_adjusted_v2="7.00", total_customer_completeness_score=50, phone_duplicate_count=2),
+    _row(rfm_segment_v2="Re-Engaged", engagement_multiplier="1.3", total_customer_completeness_score=49, address_validity="VALID", reward_number_duplicate_count=4),
+    _row(cltv_segment="Platinum", churn_segment="High Risk", cltv_adjusted_v2="2.00"),
+]
+
+
+def test_summary_measures(spark):
+    assert reports.summary_from(_profile(spark, CUSTOMERS)).first().asDict() == {
+        "total": 5, "buyers": 2, "non_buyers": 3, "avg_cltv": 27.46, "total_portfolio": 110, "urgent_winback": 2, "revenue_at_risk": 102, "hot_leads": 2,
+        "cart_abandoners": 1, "re_engaged": 1, "champions": 2, "high_risk_total": 3, "net_returners": 1, "high_cancellers": 1,
+        "last_refresh": dt.datetime(2027, 1, 2), "churn_scored": dt.date(2026, 12, 1)}
+
+
+def test_segment_measures(spark):
+    found = {r.segment: r for r in reports.segments_from(_profile(spark, CUSTOMERS)).collect()}
+    assert found.keys() == {"Champions", "Cart Abandoner", "Re-Engaged"}
+    row = found["Champions"]
+    assert (row.customers, row.avg_cltv, row.total_value, row.avg_recency, row.avg_frequency, row.avg_monetary) == (2, 50.43, 101, 15.5, 2.0, 50.01)
+    assert (row.high_risk, row.churn_prob, row.browse_score, row.email_rate, row.eng_mult, row.avg_spend, row.high_risk_count, row.pct) == (2, 0.8, 0.5, 0.2, 1.15, 50.01, 2, 100.0)
+    assert (found["Re-Engaged"].avg_cltv, found["Re-Engaged"].total_value, found["Re-Engaged"].churn_prob, found["Re-Engaged"].pct) == (0.0, 0, 0.0, 0.0)
+
+
+def test_quality_measures(spark):
+    row = reports.data_quality_from(_profile(spark, CUSTOMERS)).first()
+    assert (row.total, row.avg_completeness, row.score_excellent, row.score_good, row.score_fair, row.score_poor) == (5, 64.8, 1, 1, 1, 2)
+    assert (row.name_valid, row.name_invalid, row.email_valid, row.email_invalid, row.phone_valid, row.address_valid, row.reward_invalid) == (1, 1, 1, 1, 1, 1, 0)
+    assert (row.email_dup_customers, row.email_dup_avg, row.email_dup_max, row.phone_dup_customers, row.phone_dup_avg, row.reward_dup_max) == (1, 1.4, 3, 1, 1.2, 4)
+
+
+def test_stage_counts(spark):
+    row = reports.pipeline_status_from(_profile(spark, CUSTOMERS)).first()
+    assert (row.rfm_rows, row.cltv_rows, row.churn_rows, row.browse_rows, row.total_rows) == (0, 1, 0, 0, 5)
+    assert (row.null_rfm, row.null_cltv_adj, row.null_churn, row.null_cltv_v2, row.null_browse_sig) == (5, 4, 3, 1, 5)
+    assert row.latest_ts == dt.datetime(2027, 1, 2) and row.browse_ts is None
+
+
+def test_top_customers_by_value(spark):
+    rows = reports.top_customers_from(_profile(spark, CUSTOMERS), k=3).collect()
+    assert [(r.master_customer_id, r.cltv_adjusted_v2) for r in rows] == [(1, Decimal("100.10")), (3, Decimal("7.00")), (5, Decimal("2.00"))]
+    assert (rows[0].engagement_multiplier, rows[1].engagement_multiplier, rows[0].is_net_returner, rows[1].is_net_returner) == (1.3, 1.0, 1, 0)
