@@ -3,13 +3,17 @@
 Unit vectors of cosine c lie at squared distance 2 - 2c.  After a rotation that
 spreads any structure evenly, vectors are split into blocks of eight
 dimensions.  Two vectors within the distance are, in at least one block, within
-the block's share of it.  So each block is range-joined under its own budget on
-a grid over two of its dimensions, and what passes is compared in full.  A pair
+the block's share of it.  So each block is range-joined under its own budget: a
+grid over two of its dimensions deals the vectors to tasks, boxes in all eight
+rule out most pairs there, and what passes is compared in full.  A pair
 counts in the first block that lets it through, hence once.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +28,16 @@ STEP = 2.0**-20  # rotated coordinates are multiples of it, so that block distan
 CELL = "size int, block int, x int, y int"
 
 
-def rotated(vectors: np.ndarray) -> np.ndarray:
-    """Unit vectors in a random orthogonal basis, the same one for every task."""
-    basis = np.linalg.qr(np.random.default_rng(7).standard_normal((vectors.shape[1],) * 2))[0]
-    return np.round(vectors @ basis / STEP) * STEP
+@functools.lru_cache(8)
+def basis(size: int) -> np.ndarray:
+    """A random orthogonal basis, the same one for every task."""
+    return np.linalg.qr(np.random.default_rng(7).standard_normal((size, size)))[0]
+
+
+def rotated(vectors: np.ndarray, blocks: slice) -> np.ndarray:
+    """Coordinates of unit vectors in the rotated basis, those of some blocks only."""
+    columns = slice(blocks.start * BLOCK, blocks.stop * BLOCK)
+    return np.round(vectors @ basis(vectors.shape[1])[:, columns] / STEP) * STEP
 
 
 def unit(embeddings: pa.Array) -> np.ndarray:
@@ -43,9 +53,9 @@ def budgets(size: int, cosine: float) -> np.ndarray:
     return (2 - 2 * cosine) * np.diff(np.r_[np.arange(0, size, BLOCK), size]) / size + 1e-5
 
 
-def cells(vectors: np.ndarray, block: int, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Grid cells within ``radius`` of each vector: row, cell (x, y), and whether it is the one the vector lies in."""
-    at = rotated(vectors)[:, block * BLOCK :][:, :2]
+def cells(turned: np.ndarray, block: int, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Grid cells within ``radius`` of each rotated vector: row, cell (x, y), and whether it is the one the vector lies in."""
+    at = turned[:, block * BLOCK :][:, :2]
     at = np.concatenate([at, np.zeros((len(at), 2 - at.shape[1]))], 1)
     width = 2 * radius
     home, low, high = (np.floor((at + shift) / width).astype(np.int32) for shift in (0, -radius, radius))
@@ -72,27 +82,58 @@ def join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             label[:] = label[label]
 
 
-def compare(home: np.ndarray, others: np.ndarray, h_id: np.ndarray, o_id: np.ndarray, block: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs with ``h_id`` < ``o_id`` and cosine of at least ``cosine`` that ``block`` is the first to let through."""
-    share, a, b = budgets(home.shape[1], cosine), rotated(home), rotated(others)
+def nearby(home: np.ndarray, others: np.ndarray, share: float, leaf: int = 128) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of ``home`` in small groups, each with the ``others`` within ``share`` (squared) of the group's box.
+
+    Of these only such count as may follow one of the group in the last coordinate.  Groups come from halving ``home`` along its widest dimension again and again;
+    what is too far from a box is too far from every part of it.
+    """
+    waiting = [(np.arange(len(home)), np.arange(len(others)))]
+    while waiting:
+        h, o = waiting.pop()
+        low, high = home[h].min(0), home[h].max(0)
+        apart = np.maximum(low - others[o], others[o] - high)
+        o = o[((np.maximum(apart, 0) ** 2).sum(1) <= share) & (others[o, -1] >= low[-1])]
+        if not len(o):
+            continue
+        if len(h) <= leaf:
+            yield from ((h, o[at : at + 4096]) for at in range(0, len(o), 4096))
+            continue
+        widest = int(np.argmax(high - low))
+        middle = len(h) // 2
+        order = np.argpartition(home[h, widest], middle)
+        waiting += [(h[order[:middle]], o), (h[order[middle:]], o)]
+
+
+def compare(x: np.ndarray, own: np.ndarray, ids: np.ndarray, h: np.ndarray, o: np.ndarray, block: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows, of ``h`` and of ``o``, with a cosine of at least ``cosine`` that ``block`` is the first to let through.
+
+    ``own`` are the coordinates of the unit vectors ``x`` in that block.  The second
+    of a pair follows the first in the last of them or, if they are equal there, in id.
+    """
+    share, before = budgets(x.shape[1], cosine), slice(0, block)
 
-    def near(k: int) -> np.ndarray:
-        x, y = (v[:, k * BLOCK : (k + 1) * BLOCK] for v in (a, b))
-        return (x * x).sum(1)[:, None] + (y * y).sum(1) - 2 * (x @ y.T) <= share[k]
+    def near(a: np.ndarray, b: np.ndarray, k: int) -> np.ndarray:
+        return (a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * (a @ b.T) <= share[k]
 
-    i, j = np.nonzero(near(block) & (h_id[:, None] < o_id))
+    i, j = np.nonzero(near(own[h], own[o], block))
+    a, b = own[h[i], -1], own[o[j], -1]
+    follows = (a < b) | ((a == b) & (ids[h[i]] < ids[o[j]]))
+    i, j = i[follows], j[follows]
     if len(i) > 50_000:
-        alike = home @ others.T >= cosine
+        alike, a, b = x[h] @ x[o].T >= cosine, rotated(x[h], before), rotated(x[o], before)
         for k in range(block):
-            alike &= ~near(k)
+            part = slice(k * BLOCK, (k + 1) * BLOCK)
+            alike &= ~near(a[:, part], b[:, part], k)
         kept = alike[i, j]
-        return i[kept], j[kept]
-    kept = np.einsum("ij,ij->i", home[i], others[j]) >= cosine
+        return h[i[kept]], o[j[kept]]
+    i, j = h[i], o[j]
+    kept = np.einsum("ij,ij->i", x[i], x[j]) >= cosine
     i, j = i[kept], j[kept]
-    apart = (a[i] - b[j]) ** 2
-    for k in range(block):
-        kept = apart[:, k * BLOCK : (k + 1) * BLOCK].sum(1) > share[k]
-        i, j, apart = i[kept], j[kept], apart[kept]
+    if len(i) and block:
+        apart = (rotated(x[i], before) - rotated(x[j], before)) ** 2
+        kept = (apart.reshape(len(i), block, BLOCK).sum(2) > share[:block]).all(1)
+        i, j = i[kept], j[kept]
     return i, j
 
 
@@ -121,14 +162,17 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, tile: int = 16384) ->
                 for size in np.unique(sizes).tolist():
                     rows = batch.filter(pa.array(sizes == size))
                     x, firsts = unit(rows.column("embedding")), rows.column("first").to_numpy()
-                    for block, share in enumerate(budgets(size, cosine)):
-                        row, place, home = cells(x, block, float(np.sqrt(share)))
+                    shares = budgets(size, cosine)
+                    turned = rotated(x, slice(0, len(shares)))
+                    for block, share in enumerate(shares):
+                        row, place, home = cells(turned, block, float(np.sqrt(share)))
                         if parts is None:
                             found, times = np.unique(place, axis=0, return_counts=True)
                             columns = [np.full(len(found), size), np.full(len(found), block), found[:, 0], found[:, 1]]
                             yield pa.record_batch([*(pa.array(c, pa.int32()) for c in columns), pa.array(times, pa.int64())], ["size", "block", "x", "y", "n"])
                             continue
-                        n = np.array([parts.value[size, block, a, b] for a, b in place.tolist()], np.int64)
+                        found, of = np.unique(place, axis=0, return_inverse=True)
+                        n = np.array([parts.value[size, block, a, b] for a, b in found.tolist()], np.int64)[of.ravel()]
                         own = firsts[row] % n
                         # a cell in n parts has n x n tiles: a home row of them for each vector in it, a column for each around it
                         for is_home in (True, False):
@@ -155,14 +199,12 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, tile: int = 16384) ->
         nodes, node = np.unique(ids, return_inverse=True)
         links, label = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
         h, o = np.flatnonzero(home), np.flatnonzero(~home)
-        for at in range(0, len(h), 1024):
-            for to in range(0, len(o), 1024):
-                a, b = h[at : at + 1024], o[to : to + 1024]
-                i, j = compare(x[a], x[b], ids[a], ids[b], block, cosine)
-                i, j = a[i], b[j]
-                np.add.at(links, node[i], copies[j])
-                np.add.at(links, node[j], copies[i])
-                join_labels(label, node[i], node[j])
+        share, own = budgets(x.shape[1], cosine)[block], rotated(x, slice(block, block + 1))
+        for a, b in nearby(own[h], own[o], share) if len(h) and len(o) else ():
+            i, j = compare(x, own, ids, h[a], o[b], block, cosine)
+            np.add.at(links, node[i], copies[j])
+            np.add.at(links, node[j], copies[i])
+            join_labels(label, node[i], node[j])
         some = links > 0
         return pa.table([nodes[some], links[some], nodes[label[some]]], ["first", "links", "to"])
 
