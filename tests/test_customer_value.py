@@ -7,8 +7,11 @@ import numpy as np
 import pytest
 
 from patronage.plans.backtest import customer_value_backtest
+from patronage.plans.cohorts import segment_migration, segments_as_of
 from patronage.plans.customer_value import cltv_from
+from patronage.plans.features import DEFAULT_AS_OF
 from patronage.plans.value_model import DropoutModel, Histories, fit
+from patronage.sources.tables import read_table
 
 
 def by_hand(model, bought):
@@ -81,3 +84,13 @@ def test_few_odd_orders(spark):
     assert found.keys() == {1, 2} and found[1].cltv_adjusted == 0
     assert found[2].cltv_adjusted is None and found[2].cltv_segment == "Dormant"
     assert cltv_from(spark.createDataFrame([], kinds), lines).count() == 0
+
+
+def test_everyone_with_orders_is_in_one_migration(spark, sf001):
+    moves = segment_migration(spark, sf001).collect()
+    tables = (read_table(spark, sf001, t) for t in ("order_header", "order_line"))
+    now = segments_as_of(*tables, DEFAULT_AS_OF).groupBy("rfm_segment").count().collect()
+    assert len({(m.from_segment, m.to_segment) for m in moves}) == len(moves)
+    assert {r.rfm_segment: r["count"] for r in now} == {
+        to: sum(m.customers for m in moves if m.to_segment == to) for to in {m.to_segment for m in moves}}
+    assert all(m.value_before == 0 for m in moves if m.from_segment in ("New", "Non-Buyer"))
