@@ -1,17 +1,20 @@
 """Refresh of the stored customer features after new data arrived.
 
 Only customers touched by the new rows are computed again, each over the whole
-history; their rows replace the stored ones in a new version of the table.
+history; their rows replace the stored ones in a new version of the table.  The
+table is kept in buckets by customer, so a refresh reads it but never shuffles it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.operators.bucketed import default_buckets, save_bucketed, with_rows_replaced
 from patronage.operators.stored import stored
 from patronage.plans.features import (
     browse_signals_from,
@@ -85,6 +88,12 @@ def records_of(customers: DataFrame, tables: dict[str, DataFrame]) -> dict[str,
     return tables | mine | {"order_line": lines}
 
 
+def save_features(features: DataFrame, folder: str, name: str, in_place: bool = False) -> DataFrame:
+    """Write a feature table to ``folder``/``name`` in buckets by customer."""
+    return save_bucketed(features, f"customer_features_{uuid.uuid4().hex}", f"{folder}/{name}", CUSTOMER,
+                         default_buckets(features.sparkSession), in_place)
+
+
 def refresh_features(previous: DataFrame, tables: dict[str, DataFrame], since: dt.datetime, folder: str):
     """Compute changed customers again and merge them into the ``previous`` feature table.
 
@@ -93,8 +102,7 @@ def refresh_features(previous: DataFrame, tables: dict[str, DataFrame], since: d
     """
     customers = stored(changed_customers(tables, since), folder, "changed_customers")
     changed = stored(features_of(customers, records_of(customers, tables)), folder, "changed")
-    merged = previous.join(customers, CUSTOMER, "left_anti").unionByName(changed)
-    return changed, stored(merged, folder, "features")
+    return changed, save_features(with_rows_replaced(previous, changed, CUSTOMER), folder, "features", in_place=True)
 
 
 def arrived_before(tables: dict[str, DataFrame], since: dt.datetime) -> dict[str, DataFrame]:
@@ -107,7 +115,7 @@ def arrived_before(tables: dict[str, DataFrame], since: dt.datetime) -> dict[str
 def build_features(tables: dict[str, DataFrame], folder: str, name: str) -> DataFrame:
     """The feature table of all customers in ``tables``, written to ``folder``/``name``."""
     customers = stored(customers_in(*[tables[t] for t in ARRIVALS]), folder, f"{name}_customers")
-    return stored(features_of(customers, tables), folder, name)
+    return save_features(features_of(customers, tables), folder, name)
 
 
 def feature_inputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:

@@ -42,7 +42,7 @@ TOP_TIERS = ("Platinum", "Gold")
 HOT_LEAD_MULTIPLIER = "1.3"
 
 
-def _filtered(profile: DataFrame, params: ReportParams, with_cust_type: bool = True) -> DataFrame:
+def filtered(profile: DataFrame, params: ReportParams, with_cust_type: bool = True) -> DataFrame:
     return apply_filters(profile, activity_window(params), cust_type_filter(params) if with_cust_type else None)
 
 
@@ -56,7 +56,7 @@ def summary_from(profile: DataFrame, params: ReportParams = ReportParams()) -> D
     """Portfolio headline numbers (one row)."""
     urgent = (F.col("churn_segment") == "High Risk") & F.col("cltv_segment").isin(*TOP_TIERS)
     value = F.col("cltv_adjusted_v2")
-    return _filtered(profile, params).agg(
+    return filtered(profile, params).agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("total_orders") > 0).alias("buyers"),
         F.count_if(F.col("total_orders") == 0).alias("non_buyers"),
@@ -128,7 +128,7 @@ def data_quality_from(profile: DataFrame, params: ReportParams = ReportParams())
             rounded_double(F.avg(F.coalesce(dup, F.lit(1)).cast("double")), 2).alias(f"{short}_dup_avg"),
             F.max(dup).alias(f"{short}_dup_max"),
         ]
-    return _filtered(profile, params).agg(*measures)
+    return filtered(profile, params).agg(*measures)
 
 
 # ---------------------------------------------------------------- grouped reports
@@ -137,26 +137,31 @@ def _zero(col: Column) -> Column:
     return F.coalesce(col, F.lit(0))
 
 
+def segment_measures() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("customers"),
+        rounded_double(F.avg("cltv_adjusted_v2"), 2).alias("avg_cltv"),
+        rounded_long(F.sum("cltv_adjusted_v2")).alias("total_value"),
+        rounded_double(F.avg("recency"), 1).alias("avg_recency"),
+        rounded_double(F.avg("frequency"), 1).alias("avg_frequency"),
+        rounded_double(F.avg("monetary"), 2).alias("avg_monetary"),
+        F.count_if(F.col("churn_segment") == "High Risk").alias("high_risk"),
+        rounded_double(F.avg("churn_probability"), 3).alias("churn_prob"),
+        rounded_double(F.avg("browse_conversion_score"), 3).alias("browse_score"),
+        rounded_double(F.avg("email_engagement_rate"), 3).alias("email_rate"),
+        rounded_double(F.avg("engagement_multiplier"), 2).alias("eng_mult"),
+    ]
+
+
 def segments_from(profile: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
     """Per RFM segment: size, value, behaviour averages, risk share and display metadata."""
-    grouped = (
-        _filtered(profile, params)
-        .where(F.col("rfm_segment_v2").isNotNull())
-        .groupBy(F.col("rfm_segment_v2").alias("segment"))
-        .agg(
-            F.count(F.lit(1)).alias("customers"),
-            rounded_double(F.avg("cltv_adjusted_v2"), 2).alias("avg_cltv"),
-            rounded_long(F.sum("cltv_adjusted_v2")).alias("total_value"),
-            rounded_double(F.avg("recency"), 1).alias("avg_recency"),
-            rounded_double(F.avg("frequency"), 1).alias("avg_frequency"),
-            rounded_double(F.avg("monetary"), 2).alias("avg_monetary"),
-            F.count_if(F.col("churn_segment") == "High Risk").alias("high_risk"),
-            rounded_double(F.avg("churn_probability"), 3).alias("churn_prob"),
-            rounded_double(F.avg("browse_conversion_score"), 3).alias("browse_score"),
-            rounded_double(F.avg("email_engagement_rate"), 3).alias("email_rate"),
-            rounded_double(F.avg("engagement_multiplier"), 2).alias("eng_mult"),
-        )
-    )
+    rows = filtered(profile, params).where(F.col("rfm_segment_v2").isNotNull())
+    return segment_report(rows.groupBy("rfm_segment_v2").agg(*segment_measures()))
+
+
+def segment_report(grouped: DataFrame) -> DataFrame:
+    """The segment report from the measures of every ``rfm_segment_v2``."""
+    grouped = grouped.withColumnRenamed("rfm_segment_v2", "segment")
     seg = F.col("segment")
     return grouped.select(
         "segment", "customers",
@@ -180,17 +185,22 @@ def segments_from(profile: DataFrame, params: ReportParams = ReportParams()) ->
     )
 
 
+def tier_measures() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("customers"),
+        rounded_double(F.avg("cltv_adjusted_v2"), 2).alias("avg_cltv"),
+        rounded_long(F.sum("cltv_adjusted_v2")).alias("total_value"),
+    ]
+
+
 def cltv_distribution_from(profile: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
     """Customers and value per value tier."""
-    grouped = (
-        _filtered(profile, params).where(F.col("cltv_segment").isNotNull())
-        .groupBy("cltv_segment")
-        .agg(
-            F.count(F.lit(1)).alias("customers"),
-            rounded_double(F.avg("cltv_adjusted_v2"), 2).alias("avg_cltv"),
-            rounded_long(F.sum("cltv_adjusted_v2")).alias("total_value"),
-        )
-    )
+    rows = filtered(profile, params).where(F.col("cltv_segment").isNotNull())
+    return tier_report(rows.groupBy("cltv_segment").agg(*tier_measures()))
+
+
+def tier_report(grouped: DataFrame) -> DataFrame:
+    """The value-tier distribution from the measures of every ``cltv_segment``."""
     return grouped.select(
         "cltv_segment", "customers",
         _zero(F.col("avg_cltv")).cast("double").alias("avg_cltv"),
@@ -199,18 +209,23 @@ def cltv_distribution_from(profile: DataFrame, params: ReportParams = ReportPara
     )
 
 
+def risk_measures() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("customers"),
+        rounded_double(F.avg("churn_probability"), 3).alias("avg_probability"),
+        rounded_long(F.sum("cltv_adjusted_v2")).alias("value_at_risk"),
+    ]
+
+
 def churn_distribution_from(profile: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
     """Customers, mean churn probability and value per risk level."""
-    grouped = (
-        _filtered(profile, params).where(F.col("churn_segment").isNotNull())
-        .groupBy(F.col("churn_segment").alias("segment"))
-        .agg(
-            F.count(F.lit(1)).alias("customers"),
-            rounded_double(F.avg("churn_probability"), 3).alias("avg_probability"),
-            rounded_long(F.sum("cltv_adjusted_v2")).alias("value_at_risk"),
-        )
-    )
-    return grouped.select(
+    rows = filtered(profile, params).where(F.col("churn_segment").isNotNull())
+    return risk_report(rows.groupBy("churn_segment").agg(*risk_measures()))
+
+
+def risk_report(grouped: DataFrame) -> DataFrame:
+    """The risk distribution from the measures of every ``churn_segment``."""
+    return grouped.withColumnRenamed("churn_segment", "segment").select(
         "segment", "customers",
         _zero(F.col("avg_probability")).cast("double").alias("avg_probability"),
         _zero(F.col("value_at_risk")).alias("value_at_risk"),
@@ -218,33 +233,39 @@ def churn_distribution_from(profile: DataFrame, params: ReportParams = ReportPar
     )
 
 
+def signal_measures() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("customers"),
+        rounded_double(F.avg("browse_conversion_score"), 3).alias("avg_browse_score"),
+        rounded_double(F.avg("email_engagement_rate"), 3).alias("avg_email_rate"),
+    ]
+
+
 def engagement_distribution_from(profile: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
     """Customers and mean browse/e-mail scores per browse signal (means stay null when unknown)."""
-    grouped = (
-        _filtered(profile, params).where(F.col("churn_browse_signal").isNotNull())
-        .groupBy(F.col("churn_browse_signal").alias("level"))
-        .agg(
-            F.count(F.lit(1)).alias("customers"),
-            rounded_double(F.avg("browse_conversion_score"), 3).alias("avg_browse_score"),
-            rounded_double(F.avg("email_engagement_rate"), 3).alias("avg_email_rate"),
-        )
-    )
-    return grouped.withColumn("color", lookup(SIGNAL_COLORS, F.col("level"), DEFAULT_COLOR))
+    rows = filtered(profile, params).where(F.col("churn_browse_signal").isNotNull())
+    return signal_report(rows.groupBy("churn_browse_signal").agg(*signal_measures()))
+
+
+def signal_report(grouped: DataFrame) -> DataFrame:
+    """The engagement distribution from the measures of every ``churn_browse_signal``."""
+    return grouped.withColumnRenamed("churn_browse_signal", "level").withColumn("color", lookup(SIGNAL_COLORS, F.col("level"), DEFAULT_COLOR))
 
 
 # --------------------------------------------------------------- value x risk matrix
 
+def matrix_measures() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("customers"),
+        F.round(F.avg("churn_probability").cast("decimal(38,6)"), 3).alias("avg_churn_prob"),
+        rounded_long(F.sum("cltv_adjusted_v2")).alias("total_cltv_value"),
+    ]
+
+
 def _matrix_cells(profile: DataFrame, params: ReportParams, with_cust_type: bool) -> DataFrame:
-    return (
-        _filtered(profile, params, with_cust_type)
-        .where(F.col("cltv_segment").isNotNull() & F.col("churn_segment").isNotNull())
-        .groupBy("cltv_segment", "churn_segment")
-        .agg(
-            F.count(F.lit(1)).alias("customers"),
-            F.round(F.avg("churn_probability").cast("decimal(38,6)"), 3).alias("avg_churn_prob"),
-            rounded_long(F.sum("cltv_adjusted_v2")).alias("total_cltv_value"),
-        )
-    )
+    rows = filtered(profile, params, with_cust_type)
+    return (rows.where(F.col("cltv_segment").isNotNull() & F.col("churn_segment").isNotNull())
+            .groupBy("cltv_segment", "churn_segment").agg(*matrix_measures()))
 
 
 def priority_expr(churn_pct: Column, tier: Column, risk: Column) -> Column:
@@ -336,7 +357,7 @@ def predictions_from(profile: DataFrame, params: ReportParams = ReportParams())
     and are not meant to be added together.
     """
     groups = (
-        _filtered(profile, params, with_cust_type=False)
+        filtered(profile, params, with_cust_type=False)
         .where(F.col("cltv_adjusted_v2").isNotNull() & (F.col("cltv_adjusted_v2") > 0))
         .groupBy("churn_segment", "rfm_segment_v2", "engagement_multiplier")
         .agg(F.round(F.sum("cltv_adjusted_v2"), 0).cast("double").alias("total_cltv"))
@@ -382,7 +403,7 @@ def _value_order(nulls_first: bool) -> list[Column]:
 def top_customers_from(profile: DataFrame, params: ReportParams = ReportParams(), k: int = 20) -> DataFrame:
     """The ``k`` customers of highest engagement-adjusted value."""
     top = (
-        _filtered(profile, params).where(F.col("cltv_adjusted_v2").isNotNull())
+        filtered(profile, params).where(F.col("cltv_adjusted_v2").isNotNull())
         .orderBy(*_value_order(False)).limit(k)
     )
     return top.select(
