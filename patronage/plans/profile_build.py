@@ -14,14 +14,15 @@ Three stages, as the profile's update-source tags record:
 
 Every component is an aggregation keyed by customer, so the final assembly is
 a chain of joins on the customer key over inputs already partitioned by it.
-The customer keys and the stage-2 scores are written to the run folder before
-assembly, so each stage starts from a stored table rather than recomputing
-the lineage of the previous one.
+Cleaned tables are written to the run folder first and every stage reads those, so
+a build with a saved model scans each raw table once; training also reads the
+archived events.  The stage-2 scores are stored as well before assembly.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.labels import RISK_LEVELS, SOURCE_BROWSE_EMAIL, choose
 from patronage.operators.quantiles import bucket_descending, cutoffs_of
+from patronage.operators.stored import stored
 from patronage.plans import churn
 from patronage.plans.contacts import completeness_from, duplicate_counts_from
 from patronage.plans.customer_value import cltv_from
@@ -51,6 +53,7 @@ from patronage.functions.contact_rules import (
 )
 from patronage.session import run_folder
 from patronage.sources.ingest import (
+    FULFILLED_STATUSES,
     clean_email_events_from,
     clean_web_events_from,
     current_contacts_from,
@@ -117,36 +120,53 @@ def churn_scores(model: PipelineModel, features: DataFrame) -> DataFrame:
     return scored.select("master_customer_id", F.col(churn.CALIBRATED).alias("churn_probability_raw"))
 
 
-def profile_keys(contacts_raw: DataFrame, header: DataFrame) -> DataFrame:
-    """Customers with a contact record or an order."""
-    known = contacts_raw.select("master_customer_id").where(F.col("master_customer_id").isNotNull())
-    buyers = header.select("master_customer_id").where(F.col("master_customer_id").isNotNull())
-    return known.unionByName(buyers).distinct()
+@dataclass(frozen=True)
+class CleanTables:
+    """What the profile is built from, each written once to the run folder."""
+
+    order_versions: DataFrame
+    orders: DataFrame
+    lines: DataFrame
+    web: DataFrame
+    email: DataFrame
+    contacts: DataFrame
+    customers: DataFrame
+
+
+def clean_tables(spark: SparkSession, base_dir: str, folder: str) -> CleanTables:
+    """Clean the raw tables of ``base_dir`` into ``folder``; ``customers`` are those with a contact or an order."""
+    versions = stored(read_table(spark, base_dir, "order_header").dropDuplicates(["order_id", "loaded_at"]), folder, "order_versions")
+    contacts = stored(current_contacts_from(read_table(spark, base_dir, "customer_contact")), folder, "contacts")
+    web = clean_web_events_from(read_table(spark, base_dir, "web_event"), ("master_customer_id", "session_key", "event_type"))
+    email = clean_email_events_from(read_table(spark, base_dir, "email_event"), read_table(spark, base_dir, "email_campaign"))
+    known = contacts.select("master_customer_id").unionByName(versions.select("master_customer_id"))
+    return CleanTables(
+        order_versions=versions,
+        orders=stored(current_orders_from(versions), folder, "orders"),
+        lines=stored(current_lines_from(read_table(spark, base_dir, "order_line"), versions), folder, "lines"),
+        web=stored(web, folder, "web"),
+        email=stored(email, folder, "email"),
+        contacts=contacts,
+        customers=stored(known.where(F.col("master_customer_id").isNotNull()).distinct(), folder, "customers"),
+    )
 
 
-def score_customers(keys: DataFrame, header: DataFrame, lines: DataFrame, web: DataFrame, email: DataFrame,
-                    campaigns: DataFrame, model: PipelineModel, as_of: dt.date) -> DataFrame:
-    """Churn probability of every customer in ``keys`` on features as of ``as_of``."""
-    rows = keys.select("master_customer_id", F.lit(as_of).cast("date").alias("label_date"),
-                       F.lit(0).alias("churned"))
-    feats = churn.point_in_time_features(
-        rows, header, current_lines_from(lines, header),
-        clean_web_events_from(web, ("master_customer_id",)), clean_email_events_from(email, campaigns))
-    return churn_scores(model, feats)
+def score_customers(tables: CleanTables, model: PipelineModel, as_of: dt.date, folder: str) -> DataFrame:
+    """Churn probability of every customer on features as of ``as_of``, written to ``folder``/scores."""
+    rows = tables.customers.select("master_customer_id", F.lit(as_of).cast("date").alias("label_date"),
+                                   F.lit(0).alias("churned"))
+    feats = churn.point_in_time_features(rows, tables.order_versions, tables.lines, tables.web, tables.email)
+    return stored(churn_scores(model, feats), folder, "scores")
 
 
-def build_profile_from(header: DataFrame, lines: DataFrame, web: DataFrame, email: DataFrame, campaigns: DataFrame,
-                       contacts_raw: DataFrame, keys: DataFrame, scores: DataFrame, model_version: str,
+def build_profile_from(tables: CleanTables, scores: DataFrame, model_version: str, folder: str,
                        as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Assemble the profile (profile schema) for ``keys``; ``scores`` holds the
+    """Assemble the profile (profile schema) of all customers; ``scores`` holds the
     stage-2 churn probabilities (``master_customer_id, churn_probability_raw``)."""
-    orders = current_orders_from(header)
-    current_lines = current_lines_from(lines, header)
-    clean_web = clean_web_events_from(web, ("master_customer_id", "session_key", "event_type"))
-    clean_email = clean_email_events_from(email, campaigns)
-    contacts = current_contacts_from(contacts_raw)
+    orders, current_lines, clean_web, clean_email = tables.orders, tables.lines, tables.web, tables.email
+    contacts = tables.contacts
 
-    rfm = rfm_segments_from(rfm_features_from(orders, as_of))
+    rfm = stored(rfm_segments_from(stored(rfm_features_from(orders, as_of), folder, "rfm")), folder, "rfm_segments")
     value = cltv_from(orders, current_lines, as_of).select("master_customer_id", "cltv_adjusted", "cltv_score",
                                                              "cltv_segment")
     dates = activity_dates_from(orders, clean_web, as_of)
@@ -166,7 +186,7 @@ def build_profile_from(header: DataFrame, lines: DataFrame, web: DataFrame, emai
     dups = duplicate_counts_from(contacts)
     complete = completeness_from(contacts).select("master_customer_id", "completeness_score")
 
-    wide = keys
+    wide = tables.customers
     for part in (rfm, value, dates, browse, cart, mail, flags, scores, quality, dups, complete):
         wide = wide.join(part, "master_customer_id", "left")
     wide = wide.withColumn("_risk", risk_cutoffs(scores, rfm.where(F.col("frequency") > 0)))
@@ -215,54 +235,18 @@ def build_profile_from(header: DataFrame, lines: DataFrame, web: DataFrame, emai
     ])
 
 
-def _trained_scores(spark: SparkSession, base_dir: str, as_of: dt.date, job: str,
-                    model_path: str | None = None, model_version: str | None = None):
-    """Train on the labels (or load the saved model at ``model_path``), store the
-    known customers and their scores as of ``as_of`` in a new run folder;
-    returns (folder, model version, inputs)."""
-    header = read_table(spark, base_dir, "order_header")
-    lines = read_table(spark, base_dir, "order_line")
-    web = read_table(spark, base_dir, "web_event")
-    email = read_table(spark, base_dir, "email_event")
-    campaigns = read_table(spark, base_dir, "email_campaign")
-    contacts_raw = read_table(spark, base_dir, "customer_contact")
-    root = run_folder(spark, job)
-    if model_path is None:
-        training = churn.point_in_time_features(
-            read_table(spark, base_dir, "churn_label"), header,
-            current_lines_from(lines, header),
-            clean_web_events_from(read_history(spark, base_dir, "web_event"), ("master_customer_id",)),
-            clean_email_events_from(read_history(spark, base_dir, "email_event"), campaigns))
-        training.write.parquet(f"{root}/training_features")
-        model_version = churn.train_churn_model(spark.read.parquet(f"{root}/training_features"),
-                                                f"{root}/models").first()["model_version"]
-        model_path = f"{root}/models/{model_version}/model"
-    model = PipelineModel.load(model_path)
-    profile_keys(contacts_raw, header).write.parquet(f"{root}/keys")
-    keys = spark.read.parquet(f"{root}/keys")
-    score_customers(keys, header, lines, web, email, campaigns, model, as_of).write.parquet(f"{root}/scores")
-    inputs = (header, lines, web, email, campaigns, contacts_raw)
-    return root, model_version, inputs
+def train_on_labels(spark: SparkSession, base_dir: str, tables: CleanTables, folder: str) -> tuple[str, str]:
+    """Train the churn model on the labelled customers; returns where it is saved and its version."""
+    features = churn.point_in_time_features(
+        read_table(spark, base_dir, "churn_label"), tables.order_versions, tables.lines,
+        clean_web_events_from(read_history(spark, base_dir, "web_event"), ("master_customer_id",)),
+        clean_email_events_from(read_history(spark, base_dir, "email_event"), read_table(spark, base_dir, "email_campaign")))
+    version = churn.train_churn_model(stored(features, folder, "training_features"), f"{folder}/models").first()["model_version"]
+    return f"{folder}/models/{version}/model", version
 
 
-def score_with_saved_model(spark: SparkSession, base_dir: str, model_path: str, model_version: str,
-                           as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Churn probability and risk level of every buyer as of ``as_of`` from a
-    model saved by :func:`patronage.plans.churn.train_churn_model` (no retraining)."""
-    header = read_table(spark, base_dir, "order_header")
-    scores = score_customers(
-        profile_keys(read_table(spark, base_dir, "customer_contact"), header), header,
-        read_table(spark, base_dir, "order_line"), read_table(spark, base_dir, "web_event"),
-        read_table(spark, base_dir, "email_event"), read_table(spark, base_dir, "email_campaign"),
-        PipelineModel.load(model_path), as_of)
-    root = run_folder(spark, "churn_scores")
-    scores.write.parquet(f"{root}/scores")
-    return _banded(spark.read.parquet(f"{root}/scores"), header, model_version, as_of)
-
-
-def _banded(scores: DataFrame, header: DataFrame, model_version: str, as_of: dt.date) -> DataFrame:
-    buyers = (current_orders_from(header).where(F.col("order_status").isin("COMPLETE", "SHIPPED")
-                                                & F.col("master_customer_id").isNotNull())
+def _banded(scores: DataFrame, orders: DataFrame, model_version: str, as_of: dt.date) -> DataFrame:
+    buyers = (orders.where(F.col("order_status").isin(*FULFILLED_STATUSES) & F.col("master_customer_id").isNotNull())
               .select("master_customer_id").distinct())
     probability = churn_probability()
     scored = scores.join(buyers, "master_customer_id", "left_semi").withColumn("_risk", risk_cutoffs(scores, buyers))
@@ -275,14 +259,26 @@ def _banded(scores: DataFrame, header: DataFrame, model_version: str, as_of: dt.
     )
 
 
+def score_with_saved_model(spark: SparkSession, base_dir: str, model_path: str, model_version: str,
+                           as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Churn probability and risk level of every buyer as of ``as_of`` from a
+    model saved by :func:`patronage.plans.churn.train_churn_model` (no retraining)."""
+    folder = run_folder(spark, "churn_scores")
+    tables = clean_tables(spark, base_dir, folder)
+    scores = score_customers(tables, PipelineModel.load(model_path), as_of, folder)
+    return _banded(scores, tables.orders, model_version, as_of)
+
+
 def churn_scoring(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Churn probability, risk level and model version of every buyer as of ``as_of``.
 
     The model is trained on the labelled customers (features as of each label
     date) and applied to the same features as of ``as_of``.
     """
-    root, version, (header, *_) = _trained_scores(spark, base_dir, as_of, "churn_scoring")
-    return _banded(spark.read.parquet(f"{root}/scores"), header, version, as_of)
+    folder = run_folder(spark, "churn_scoring")
+    tables = clean_tables(spark, base_dir, folder)
+    model_path, version = train_on_labels(spark, base_dir, tables, folder)
+    return _banded(score_customers(tables, PipelineModel.load(model_path), as_of, folder), tables.orders, version, as_of)
 
 
 def profile_build(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF,
@@ -290,10 +286,9 @@ def profile_build(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_A
     """Build the profile as of ``as_of``, scoring churn with the saved model at
     ``model_path`` (named ``model_version``) or, without one, with a model
     freshly trained on the labelled customers."""
-    root, version, (header, lines, web, email, campaigns, contacts_raw) = _trained_scores(
-        spark, base_dir, as_of, "profile_build", model_path, model_version)
-    built = build_profile_from(header, lines, web, email, campaigns, contacts_raw,
-                               spark.read.parquet(f"{root}/keys"), spark.read.parquet(f"{root}/scores"),
-                               version, as_of)
-    built.write.parquet(f"{root}/profile")
-    return spark.read.schema(CUSTOMER_PROFILE).parquet(f"{root}/profile")
+    folder = run_folder(spark, "profile_build")
+    tables = clean_tables(spark, base_dir, folder)
+    if model_path is None:
+        model_path, model_version = train_on_labels(spark, base_dir, tables, folder)
+    scores = score_customers(tables, PipelineModel.load(model_path), as_of, folder)
+    return stored(build_profile_from(tables, scores, model_version, folder, as_of), folder, "profile")
