@@ -8,16 +8,24 @@ rare to frequent, two similar sets share one of their first few.
    occur in two documents or more go back to their documents, packed by source,
    so a document whose prefix is all its own is done at this point.
 2. Documents that share a prefix shingle are candidates of one another.  Chains
-   of candidates are small; each is checked in one place, or in several tiles
-   where it is large, with length, positional and suffix filters and then the
-   full sets.  Pairs already connected need no check, so a large group of copies
-   costs about one check per document.
+   of candidates are mostly small; each is checked in one place with length,
+   positional and suffix filters and then the full sets.  A large chain is cut up
+   by its prefix shingles, or into tiles where that moves less.  Pairs already
+   connected need no check, so a large group of copies costs about one check per
+   document.
+
+What is shuffled for a gigabyte of text hardly depends on the size of the corpus:
+sources and buckets grow together with its square root, which keeps the rows
+between them filled (see ``bucket_bytes``).
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +38,8 @@ from patronage.session import run_folder
 PACKED = "bucket long, source long, high binary, low binary, doc binary, times binary"
 SETS = "doc_id long, n_shingles long, ranks binary, prefix array<long>, content long"
 MANY = 0xFFFF  # instead of a document's number: several documents of the source hold the shingle
+WORD = 6  # about the bytes of text for each shingle
+FILLED = 16  # shingles in a row from a source to a bucket, at least: they outweigh the row's own bytes
 
 
 def shingle_sets(words: Words, n: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -58,74 +68,104 @@ def prefix_length(size, percent: int):
     return size - -(-percent * size // 100) + 1
 
 
-def pack_shingles(docs: DataFrame, n: int, n_buckets: int) -> DataFrame:
+def bucket_bytes(corpus_bytes: int, least: int) -> int:
+    """The text that one bucket of shingles stands for; a source is half as large.
+
+    A source sends a row to every bucket.  With a fixed size the rows would grow with
+    the square of the corpus and end up holding one shingle each, so that beyond
+    a few terabytes the size grows too: at 100 TB a bucket stands for about 140 MB.
+    """
+    return max(least, math.isqrt(2 * WORD * FILLED * corpus_bytes))
+
+
+def sources(batches, n: int, source_bytes: int):
+    """Runs of documents with about ``source_bytes`` of text: doc_id column, joined shingle sets, size of each set."""
+    held, n_docs, n_shingles = [], 0, 0
+
+    def joined():
+        ids, hashes, sizes = zip(*held)
+        return pa.chunked_array(ids).combine_chunks(), np.concatenate(hashes), np.concatenate(sizes)
+
+    for batch in small_batches(batches, "text", min(source_bytes, 4 << 20)):
+        for at in range(0, batch.num_rows, MANY):
+            part = batch.slice(at, MANY)
+            hashes, sizes = shingle_sets(find_words(part.column("text"), NON_SPACE), n)
+            if held and (n_docs + len(sizes) > MANY or (n_shingles + len(hashes)) * WORD > source_bytes):
+                yield joined()
+                held, n_docs, n_shingles = [], 0, 0
+            held.append((part.column("doc_id"), hashes, sizes))
+            n_docs, n_shingles = n_docs + len(sizes), n_shingles + len(hashes)
+    if held:
+        yield joined()
+
+
+def pack_shingles(docs: DataFrame, n: int, n_buckets: int, source_bytes: int) -> DataFrame:
     """Each source's shingles by bucket, 8 bytes apiece; a row with a negative bucket lists the source's documents."""
 
     def work(batches):
-        task, number = TaskContext.get().partitionId(), 0
-        for batch in small_batches(batches, "text", 4 << 20):
-            for at in range(0, batch.num_rows, MANY):
-                part = batch.slice(at, MANY)
-                source, number = (task << 32) + number, number + 1
-                hashes, sizes = shingle_sets(find_words(part.column("text"), NON_SPACE), n)
-                doc = np.repeat(np.arange(len(sizes)), sizes)
-                order = np.argsort(hashes)
-                hashes, doc = hashes[order], doc[order]
-                first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)])
-                times = np.diff(np.r_[first, len(hashes)])
-                several = np.repeat(times > 1, times)
-                ids = part.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)
-                rows = [(-1 - source, source, np.stack([ids, sizes]).tobytes(), (hashes[several] >> np.uint64(16)).tobytes(), doc[several].astype("<u2").tobytes(), part.column("doc_id").is_valid().to_numpy(zero_copy_only=False).tobytes())]
-                key, doc = hashes[first], np.where(times > 1, MANY, doc[first]).astype("<u2")
-                bucket = (key & np.uint64(0xFFFFFFFF)) % np.uint64(n_buckets)
-                order = np.argsort(bucket, kind="stable")
-                edge = np.flatnonzero(np.r_[True, bucket[order][1:] != bucket[order][:-1]][: len(order)])
-                for a, b in zip(edge.tolist(), [*edge[1:].tolist(), len(order)]):
-                    these = order[a:b]
-                    often = times[these]
-                    rows.append((int(bucket[these[0]]), source, (key[these] >> np.uint64(32)).astype("<u4").tobytes(), (key[these] >> np.uint64(16)).astype("<u2").tobytes(), doc[these].tobytes(), often[often > 1].astype("<u2").tobytes()))
-                kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 4]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["bucket", "source", "high", "low", "doc", "times"])
+        task = TaskContext.get().partitionId()
+        for number, (doc_id, hashes, sizes) in enumerate(sources(batches, n, source_bytes)):
+            source = (task << 32) + number
+            doc = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.argsort(hashes)
+            hashes, doc = hashes[order], doc[order]
+            first = np.flatnonzero(np.r_[True, hashes[1:] != hashes[:-1]][: len(hashes)])
+            times = np.diff(np.r_[first, len(hashes)])
+            several = np.repeat(times > 1, times)
+            ids = doc_id.fill_null(0).to_numpy(zero_copy_only=False)
+            rows = [(-1 - source, source, np.stack([ids, sizes]).tobytes(), (hashes[several] >> np.uint64(16)).tobytes(), doc[several].astype("<u2").tobytes(), doc_id.is_valid().to_numpy(zero_copy_only=False).tobytes())]
+            key, doc = hashes[first], np.where(times > 1, MANY, doc[first]).astype("<u2")
+            bucket = (key & np.uint64(0xFFFFFFFF)) % np.uint64(n_buckets)
+            order = np.argsort(bucket, kind="stable")
+            edge = np.flatnonzero(np.r_[True, bucket[order][1:] != bucket[order][:-1]][: len(order)])
+            for a, b in zip(edge.tolist(), [*edge[1:].tolist(), len(order)]):
+                these = order[a:b]
+                often = times[these]
+                rows.append((int(bucket[these[0]]), source, (key[these] >> np.uint64(32)).astype("<u4").tobytes(), (key[these] >> np.uint64(16)).astype("<u2").tobytes(), doc[these].tobytes(), often[often > 1].astype("<u2").tobytes()))
+            kinds = [pa.int64(), pa.int64(), *[pa.binary()] * 4]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["bucket", "source", "high", "low", "doc", "times"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(work, PACKED)
 
 
+def joined(table: pa.Table, name: str, kind) -> np.ndarray:
+    """The values of all rows of a binary column."""
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+
 def shared_shingles(table: pa.Table) -> pa.Table:
     """One bucket: keep the shingles of two documents or more, with a rank that puts rare ones first."""
     if table.column("bucket")[0].as_py() < 0:
         return table
-    rows = table.to_pylist()
-    sizes = [len(r["doc"]) // 2 for r in rows]
-    joined = lambda name, kind: np.frombuffer(b"".join(r[name] for r in rows), kind)
-    key = joined("high", "<u4").astype(np.uint64) << np.uint64(16) | joined("low", "<u2")
-    doc = joined("doc", "<u2")
+    sizes = pc.binary_length(table.column("doc")).to_numpy() // 2
+    key = joined(table, "high", "<u4").astype(np.uint64) << np.uint64(16) | joined(table, "low", "<u2")
+    doc = joined(table, "doc", "<u2")
     times = np.ones(len(key), np.int64)
-    times[doc == MANY] = joined("times", "<u2")
+    times[doc == MANY] = joined(table, "times", "<u2")
     order = np.argsort(key)
     new = np.r_[True, key[order][1:] != key[order][:-1]]
     total = np.add.reduceat(times[order], np.flatnonzero(new))[np.cumsum(new) - 1]
     texts = np.empty_like(total)
     texts[order] = total
     rank = np.minimum(255, 8 * np.log2(texts)).astype(np.uint64) << np.uint64(56) | key << np.uint64(8)
-    out, at = [], 0
-    for r, size in zip(rows, sizes):
-        kept = slice(at, at + size)
-        some = texts[kept] > 1
-        out.append(r | {"high": rank[kept][some].tobytes(), "low": b"", "doc": doc[kept][some].tobytes(), "times": b""})
-        at += size
-    return pa.Table.from_pylist(out, table.schema)
+    some = texts > 1
+    rank, doc = rank[some], doc[some]
+    end = np.r_[0, np.cumsum(some)][np.cumsum(sizes)]
+    start = np.r_[0, end[:-1]]
+    sent = np.flatnonzero(end > start)  # a source without shared shingles here gets no row
+    cut = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(start[sent], end[sent])], pa.binary())
+    none = pa.array([b""] * len(sent), pa.binary())
+    return pa.table([*(table.column(c).take(sent) for c in ("bucket", "source")), cut(rank), none, cut(doc), none], table.schema)
 
 
 def document_sets(percent: int):
     """One source: its documents with the ranks of their shared shingles and the part of the prefix that is shared."""
 
     def work(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        head = next(r for r in rows if r["bucket"] < 0)
-        rows = [r for r in rows if r["bucket"] >= 0]
+        (head,) = table.filter(pc.less(table.column("bucket"), 0)).to_pylist()
+        table = table.filter(pc.greater_equal(table.column("bucket"), 0))
         ids, sizes = np.frombuffer(head["high"], np.int64).reshape(2, -1)
-        rank = np.frombuffer(b"".join(r["high"] for r in rows), np.uint64)
-        doc = np.frombuffer(b"".join(r["doc"] for r in rows), "<u2")
+        rank, doc = joined(table, "high", np.uint64), joined(table, "doc", "<u2")
         # shingles of several documents of this source are listed in its own row
         several, key = rank[doc == MANY], np.frombuffer(head["low"], np.uint64)
         several = several[np.argsort(several << np.uint64(8))]
@@ -200,6 +240,41 @@ def overlap_bound(x: np.ndarray, y: np.ndarray, cuts: int = 8) -> int:
     return int(np.minimum(np.diff(np.r_[0, at, len(x)]), np.diff(np.r_[0, other, len(y)])).sum())
 
 
+def cut_large_groups(members: DataFrame, prefixes: DataFrame, most: int) -> DataFrame:
+    """Replace groups of over ``most`` shingles by the sharers of each prefix shingle, where that moves fewer shingles.
+
+    ``members`` are (doc_id, _group, n_shingles), ``prefixes`` (doc_id, _shingle).  Two
+    similar sets share a prefix shingle, so they still meet.  Tiles of a group hold
+    each of its sets as often as the group has parts; sharers of a shingle that are
+    too many for one place are tiled in turn.
+    """
+    parts = lambda shingles: F.ceil(F.col(shingles) / most)
+    large = members.groupBy("_group").agg(F.sum("n_shingles").alias("_size")).where(F.col("_size") > most)
+    held = members.join(large, "_group").join(prefixes, "doc_id")
+    sharers = held.groupBy("_group", "_size", "_shingle").agg(F.sum("n_shingles").alias("_shared"), F.count("*").alias("_sets"))
+    moved = F.sum(F.when(F.col("_sets") > 1, F.col("_shared") * parts("_shared")).otherwise(0))
+    cut = sharers.groupBy("_group", "_size").agg(moved.alias("_moved")).where(F.col("_moved") < F.col("_size") * parts("_size"))
+    several = sharers.where("_sets > 1").join(cut.select("_group"), "_group", "left_semi").select("_group", "_shingle")
+    by_shingle = held.join(several, ["_group", "_shingle"]).select("doc_id", F.col("_shingle").alias("_group"), "n_shingles")
+    return members.join(cut, "_group", "left_anti").select("doc_id", "_group", "n_shingles").union(by_shingle)
+
+
+def tiled(members: DataFrame, most: int) -> DataFrame:
+    """Where each set is checked: small groups share a tile, a large one has a tile for every two of its parts."""
+    weight = members.groupBy("_group").agg(F.sum("n_shingles").alias("_weight"))
+    n_tiles = -(-(weight.agg(F.sum("_weight")).first()[0] or 0) // most) or 1
+    parts = weight.select("_group", F.ceil(F.col("_weight") / most).cast("int").alias("_parts"))
+    part = F.pmod(F.xxhash64("doc_id"), F.col("_parts")).cast("int")
+    placed = members.join(parts, "_group").withColumn("part", part)
+    placed = placed.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    alone = F.col("_parts") == 1
+    return placed.select(
+        "doc_id", "part",
+        F.when(alone, F.pmod(F.xxhash64("_group"), F.lit(n_tiles))).otherwise(F.col("_group")).alias("_tile"),
+        F.when(alone, -1).otherwise(F.least("part", "_other")).alias("_a"),
+        F.when(alone, -1).otherwise(F.greatest("part", "_other")).alias("_b"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, group_bytes: int = 8 << 20) -> DataFrame:
     """Group ``docs`` (doc_id, text) by links of at least ``percent`` % Jaccard similarity.
 
@@ -207,11 +282,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, group_by
     smallest doc_id reachable by links.  Documents without words, and rows without
     doc_id, link with nothing; rows with the same doc_id count as one document.
     Other columns are left out.  ``group_bytes`` sets how much text one group of
-    shingles stands for and so the memory of a task.
+    shingles stands for, up to some terabytes in all, and so the memory of a task.
     """
     folder = run_folder(docs.sparkSession, "near_duplicates")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    packed = pack_shingles(docs, words, n_buckets=-(-size // group_bytes) or 1)
+    bucket = bucket_bytes(size, group_bytes)
+    packed = pack_shingles(docs, words, n_buckets=-(-size // bucket) or 1, source_bytes=bucket // 2)
     counted = packed.groupBy("bucket").applyInArrow(shared_shingles, PACKED)
     sets = stored(counted.groupBy("source").applyInArrow(document_sets(percent), SETS), folder, "sets")
 
@@ -225,21 +301,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5, group_by
     candidates = keyed.join(leaders, "_shingle").where("doc_id != _leader").select("doc_id", "_leader")
     chains = stored(connected_components(candidates, f"{folder}/candidates"), folder, "chains")
 
-    # small chains share a tile, a large one has a tile for every two of its parts
     most = group_bytes // 2  # shingles in a tile
-    sized = chains.join(some.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
-    weight = sized.groupBy("component").agg(F.sum("n_shingles").alias("_weight"))
-    n_tiles = -(-(weight.agg(F.sum("_weight")).first()[0] or 0) // most) or 1
-    parts = weight.select("component", F.ceil(F.col("_weight") / most).cast("int").alias("_parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("_parts")).cast("int")
-    placed = chains.join(parts, "component").withColumn("part", part)
-    placed = placed.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-    alone = F.col("_parts") == 1
-    placed = placed.select(
-        F.col("node").alias("doc_id"), "part",
-        F.when(alone, F.pmod(F.xxhash64("component"), F.lit(n_tiles))).otherwise(F.col("component")).alias("_tile"),
-        F.when(alone, -1).otherwise(F.least("part", "_other")).alias("_a"),
-        F.when(alone, -1).otherwise(F.greatest("part", "_other")).alias("_b"))
+    members = chains.join(some.select(F.col("doc_id").alias("node"), "n_shingles"), "node").select(
+        F.col("node").alias("doc_id"), F.col("component").alias("_group"), "n_shingles")
+    largest = members.groupBy("_group").agg(F.sum("n_shingles").alias("_size")).agg(F.max("_size")).first()[0] or 0
+    if largest > most:
+        members = stored(cut_large_groups(members, keyed, most), folder, "members")
+    placed = tiled(members, most)
+    if largest > most:
+        placed = placed.distinct()  # sharers of several shingles may meet in one tile
 
     def check(table: pa.Table) -> pa.Table:
         ranks = [np.frombuffer(r, np.uint64) for r in table.column("ranks").to_pylist()]

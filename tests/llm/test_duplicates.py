@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from patronage.llm.near_text import linked, near_duplicates
+from patronage.llm.near_text import FILLED, WORD, bucket_bytes, cut_large_groups, linked, near_duplicates
 from patronage.llm.near_vectors import near_vectors
 
 
@@ -53,6 +53,44 @@ def test_text_groups_match_brute_force(spark):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(sets[k]), expected[k]) for k in expected}
 
 
+def test_rows_between_sources_and_buckets_stay_filled():
+    for corpus in (10**9, 10**12, 10**14, 10**15):
+        bucket = bucket_bytes(corpus, 8 << 20)
+        assert bucket / 2 / WORD / (corpus / bucket) >= FILLED * 0.99
+    assert bucket_bytes(10**9, 8 << 20) == 8 << 20 and bucket_bytes(10**14, 8 << 20) < 150e6
+
+
+def chain_of_documents(n):
+    """Each text shares nine tenths of its words with the next one only; links run from end to end."""
+    draw = random.Random(5)
+    words = ["".join(draw.choice("abcdefghijklm") for _ in range(6)) for _ in range(6 * n + 60)]
+    return [" ".join(words[6 * k : 6 * k + 60]) for k in range(n)]
+
+
+def test_one_chain_larger_than_a_tile(spark):
+    texts = chain_of_documents(120) + chain_of_documents(1) * 3
+    sets = [shingles(t) for t in texts]
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    expected = smallest_reachable(range(len(sets)), links)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for group_bytes in (4000, 400):  # the second makes tiles smaller than the sharers of one shingle
+        found = near_duplicates(docs, group_bytes=group_bytes).collect()
+        assert {r.doc_id: r.component_id for r in found} == expected
+
+
+def test_large_groups_are_cut_where_that_moves_less(spark):
+    members = [(k, 1, 10) for k in range(40)] + [(k, 100, 10) for k in range(100, 140)] + [(k, 200, 10) for k in range(200, 203)]
+    # neighbours of the first group share one shingle each, all of the second share twenty, the third is small
+    prefixes = [(k, -1 - k - d) for k in range(40) for d in (0, 1)] + [(k, -1000 - s) for k in range(100, 140) for s in range(20)]
+    cut = cut_large_groups(spark.createDataFrame(members, "doc_id long, _group long, n_shingles long"),
+                           spark.createDataFrame(prefixes, "doc_id long, _shingle long"), most=50)
+    groups = {}
+    for r in cut.collect():
+        groups.setdefault(r._group, set()).add(r.doc_id)
+    pairs = {-2 - k: {k, k + 1} for k in range(39)}
+    assert groups == pairs | {100: set(range(100, 140)), 200: {200, 201, 202}}
+
+
 def test_texts_without_rows_or_ids(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = [(None, "a b c d e f"), (3, "a b c d e f"), (4, "a b c d e f")]
