@@ -64,7 +64,11 @@ def customer_moments(orders: DataFrame, delivered: DataFrame, email_campaign: Da
         "counts_from": F.col("order_ts"),
         "counts_until": F.col("order_ts") + _days(HABIT_DAYS),
         "earned_from": F.col("order_ts") - _days(SPEND_DAYS),
-    })
+    }).where("earned_from < counts_until")  # others count for no campaign
+    # an order becomes a row for each campaign sent in the days before it, so few orders make much work:
+    # they are spread over all tasks, however little they take themselves
+    tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = placed.repartition(tasks, CUSTOMER, "order_ts")
 
     def moment(position: Column, change: Column, spend: Column) -> Column:
         return F.struct(position.cast("int").alias("position"), change.alias("change"), spend.alias("spend"))

@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from patronage.plans.uplift import campaign_uplift_from
+from patronage.plans.uplift import campaign_uplift_from, customer_moments
 
 SENT = dt.datetime(2026, 6, 1, 12)
 DAY, SECOND = dt.timedelta(days=1), dt.timedelta(seconds=1)
@@ -34,3 +34,12 @@ def test_recipients_are_compared_with_customers_of_the_same_habit(spark):
 
 def test_no_campaigns_give_no_rows(spark):
     assert _uplift(spark, []) == []
+
+
+def test_orders_are_spread_before_they_become_many_rows(spark):
+    orders = spark.createDataFrame([(c, at, None) for c, at, _ in ORDERS], "master_customer_id long, order_ts timestamp_ntz, order_total decimal(18,2)")
+    campaigns = spark.createDataFrame([(7, SENT)], "campaign_id long, send_ts timestamp_ntz")
+    moments = customer_moments(orders, spark.createDataFrame([], "master_customer_id long, campaign_id long"), campaigns)
+    # an order placed more than a year before the only campaign counts for none
+    assert {r.master_customer_id for r in moments.collect()} == {1, 2, 3, 4, 6}
+    assert "REPARTITION_BY_NUM" in moments._jdf.queryExecution().executedPlan().toString()
