@@ -38,7 +38,8 @@ def similar_addresses(addresses: DataFrame) -> DataFrame:
     first = F.min("node").over(Window.partitionBy("form", "place"))
     shorter = shorter.withColumn("to", first)
     whole = addresses.select(F.md5(F.concat_ws("\n", "block", "text")).alias("form"), F.col("node").alias("whole"))
-    removed = shorter.where("node = to").join(whole, "form").select("node", F.col("whole").alias("to"))
+    # the size of exploded rows is underestimated, and neither side may be gathered in one place
+    removed = shorter.where("node = to").join(whole.hint("merge"), "form").select("node", F.col("whole").alias("to"))
     return shorter.where("node != to").select("node", "to").unionByName(removed)
 
 

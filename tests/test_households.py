@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.plans.households import household_mailing_list, households_from
+from patronage.plans.households import household_mailing_list, households_from, similar_addresses
 from patronage.plans.masking import masked_profile_export, pseudonym, without_rare
 from patronage.sources.ingest import current_contacts_from
 from patronage.sources.tables import read_table
@@ -57,6 +57,13 @@ def test_households_match_a_comparison_of_all(spark, tmp_path):
     assert households_from(spark.createDataFrame([], CONTACTS), f"file://{tmp_path}/none").count() == 0
 
 
+def test_shortened_addresses_are_not_gathered_in_one_place(spark, tmp_path):
+    spark.createDataFrame([("10001 1", "MAIN ST", 1), ("10001 1", "MAIN S", 2)], "block string, text string, node long").write.parquet(f"file://{tmp_path}/addresses")
+    links = similar_addresses(spark.read.parquet(f"file://{tmp_path}/addresses"))
+    assert {tuple(sorted(r)) for r in links.collect()} == {(1, 2)}
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("table_set", ["sf001", "odd"])
 def test_every_customer_with_an_address_is_in_one_household(spark, table_set, request):
     base = request.getfixturevalue(table_set)
