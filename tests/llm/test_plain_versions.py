@@ -139,3 +139,14 @@ def test_language_is_the_shortest_encoding(spark):
     margin = learn_margin(docs, dictionaries, lost=0.1)
     right = docs.join(identify_language(docs.select("doc_id", "text"), dictionaries, margin).drop("text"), "doc_id").where("lang = lang_pred")
     assert 0 < right.where(~F.col("accepted")).count() <= 0.1 * right.count() + 1
+
+
+def test_margin_counts_every_known_row(spark):
+    dictionaries = {"x": plain("kala mosi terun vi " * 9), "y": plain("strep hund glim ov " * 9)}
+    order = [r.id for r in spark.range(5001).orderBy(F.xxhash64("id")).collect()]
+    # made-up texts, one of them between the languages
+    clear, narrow = "kala mosi terun vi kala", "kala mosi terun vi strep hund glim"
+    for odd in (order[0], order[-1]):
+        docs = spark.range(5001).select(F.col("id").alias("doc_id"), F.when(F.col("id") == odd, narrow).otherwise(clear).alias("text"), F.lit("x").alias("lang"))
+        least = identify_language(docs.where(F.col("doc_id") == odd), dictionaries).first()
+        assert least.lang_pred == "x" and learn_margin(docs, dictionaries, lost=0.0) == least.score
