@@ -1,12 +1,10 @@
-"""Near-duplicate embeddings by an exact cosine join on subspaces.
-
-Unit vectors of cosine c lie at squared distance 2 - 2c.  After a rotation that
-spreads any structure evenly, vectors are split into blocks of eight
-dimensions.  Two vectors within the distance are, in at least one block, within
-the block's share of it.  So each block is range-joined under its own budget: a
-grid over two of its dimensions deals the vectors to tasks, boxes in all eight
-rule out most pairs there, and what passes is compared in full.  A pair
-counts in the first block that lets it through, hence once.
+"""Near-duplicate embeddings by an exact cosine join in tiles.
+
+Vectors are dealt into parts by a hash, and every two parts meet in one tile, so a
+vector is copied once per part and no tile depends on how the vectors lie.  Unit
+vectors of cosine c are at squared distance 2 - 2c, and never closer than a few of
+their coordinates are.  So within a tile a matrix product over some coordinates of a
+random basis rules out nearly all pairs, and what passes is compared in full.
 """
 
 from __future__ import annotations
@@ -23,21 +21,14 @@ from patronage.operators.components import connected_components
 from patronage.operators.stored import stored
 from patronage.session import run_folder
 
-BLOCK = 8
-STEP = 2.0**-20  # rotated coordinates are multiples of it, so that block distances are exact sums
-CELL = "size int, block int, x int, y int"
+LEAST_PARTS = 6  # so that a few vectors also keep several tasks busy
+BLOCK = 512  # vectors compared at a time with as many others
 
 
 @functools.lru_cache(8)
-def basis(size: int) -> np.ndarray:
-    """A random orthogonal basis, the same one for every task."""
-    return np.linalg.qr(np.random.default_rng(7).standard_normal((size, size)))[0]
-
-
-def rotated(vectors: np.ndarray, blocks: slice) -> np.ndarray:
-    """Coordinates of unit vectors in the rotated basis, those of some blocks only."""
-    columns = slice(blocks.start * BLOCK, blocks.stop * BLOCK)
-    return np.round(vectors @ basis(vectors.shape[1])[:, columns] / STEP) * STEP
+def leading_basis(size: int) -> np.ndarray:
+    """Some vectors of a random orthogonal basis, which spread any structure evenly; the same ones for every task."""
+    return np.linalg.qr(np.random.default_rng(7).standard_normal((size, -(-size * 3 // 8))))[0]
 
 
 def unit(embeddings: pa.Array) -> np.ndarray:
@@ -48,28 +39,6 @@ def unit(embeddings: pa.Array) -> np.ndarray:
     return x / np.sqrt((x * x).sum(1, keepdims=True))
 
 
-def budgets(size: int, cosine: float) -> np.ndarray:
-    """Each block's share of the squared distance, by its number of dimensions, and some room for rounding."""
-    return (2 - 2 * cosine) * np.diff(np.r_[np.arange(0, size, BLOCK), size]) / size + 1e-5
-
-
-def cells(turned: np.ndarray, block: int, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Grid cells within ``radius`` of each rotated vector: row, cell (x, y), and whether it is the one the vector lies in."""
-    at = turned[:, block * BLOCK :][:, :2]
-    at = np.concatenate([at, np.zeros((len(at), 2 - at.shape[1]))], 1)
-    width = 2 * radius
-    home, low, high = (np.floor((at + shift) / width).astype(np.int32) for shift in (0, -radius, radius))
-    rows, places = [], []
-    for dx in range(3):
-        for dy in range(3):
-            cell = low + np.array([dx, dy], np.int32)
-            inside = np.flatnonzero((cell <= high).all(1))
-            rows.append(inside)
-            places.append(cell[inside])
-    rows, places = np.concatenate(rows), np.concatenate(places)
-    return rows, places, (places == home[rows]).all(1)
-
-
 def join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Give connected nodes the smallest label among them; ``label`` maps each node to one of its group."""
     while len(a):
@@ -82,133 +51,78 @@ def join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             label[:] = label[label]
 
 
-def nearby(home: np.ndarray, others: np.ndarray, share: float, leaf: int = 128) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of ``home`` in small groups, each with the ``others`` within ``share`` (squared) of the group's box.
+def near_pairs(x: np.ndarray, mine: np.ndarray, others: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of the unit vectors ``x``, of ``mine`` and of ``others``, with a cosine of at least ``cosine``.
 
-    Of these only such count as may follow one of the group in the last coordinate.  Groups come from halving ``home`` along its widest dimension again and again;
-    what is too far from a box is too far from every part of it.
-    """
-    waiting = [(np.arange(len(home)), np.arange(len(others)))]
-    while waiting:
-        h, o = waiting.pop()
-        low, high = home[h].min(0), home[h].max(0)
-        apart = np.maximum(low - others[o], others[o] - high)
-        o = o[((np.maximum(apart, 0) ** 2).sum(1) <= share) & (others[o, -1] >= low[-1])]
-        if not len(o):
-            continue
-        if len(h) <= leaf:
-            yield from ((h, o[at : at + 4096]) for at in range(0, len(o), 4096))
-            continue
-        widest = int(np.argmax(high - low))
-        middle = len(h) // 2
-        order = np.argpartition(home[h, widest], middle)
-        waiting += [(h[order[:middle]], o), (h[order[middle:]], o)]
-
-
-def compare(x: np.ndarray, own: np.ndarray, ids: np.ndarray, h: np.ndarray, o: np.ndarray, block: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows, of ``h`` and of ``o``, with a cosine of at least ``cosine`` that ``block`` is the first to let through.
-
-    ``own`` are the coordinates of the unit vectors ``x`` in that block.  The second
-    of a pair follows the first in the last of them or, if they are equal there, in id.
+    If both are the same rows, each pair comes once and none with itself.
     """
-    share, before = budgets(x.shape[1], cosine), slice(0, block)
-
-    def near(a: np.ndarray, b: np.ndarray, k: int) -> np.ndarray:
-        return (a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * (a @ b.T) <= share[k]
-
-    i, j = np.nonzero(near(own[h], own[o], block))
-    a, b = own[h[i], -1], own[o[j], -1]
-    follows = (a < b) | ((a == b) & (ids[h[i]] < ids[o[j]]))
-    i, j = i[follows], j[follows]
-    if len(i) > 50_000:
-        alike, a, b = x[h] @ x[o].T >= cosine, rotated(x[h], before), rotated(x[o], before)
-        for k in range(block):
-            part = slice(k * BLOCK, (k + 1) * BLOCK)
-            alike &= ~near(a[:, part], b[:, part], k)
-        kept = alike[i, j]
-        return h[i[kept]], o[j[kept]]
-    i, j = h[i], o[j]
-    kept = np.einsum("ij,ij->i", x[i], x[j]) >= cosine
-    i, j = i[kept], j[kept]
-    if len(i) and block:
-        apart = (rotated(x[i], before) - rotated(x[j], before)) ** 2
-        kept = (apart.reshape(len(i), block, BLOCK).sum(2) > share[:block]).all(1)
-        i, j = i[kept], j[kept]
-    return i, j
-
-
-def near_vectors(vectors: DataFrame, cosine: float = 0.95, tile: int = 16384) -> DataFrame:
+    within = mine is others
+    some = x @ leading_basis(x.shape[1])
+    half, one = (some * some).sum(1, keepdims=True) / 2, np.ones((len(x), 1))
+    # their product is half the squared distance in the leading coordinates, negated
+    left, right = (np.concatenate(c, 1).astype(np.float32) for c in ((some, -half, one), (some, one, -half)))
+    left, right = left[mine], right[others].T.copy()
+    bound = np.float32(cosine - 1 - 1e-5)  # with room for rounding
+    for a in range(0, len(mine), BLOCK):
+        for b in range(a if within else 0, len(others), BLOCK):
+            h, o = mine[a : a + BLOCK], others[b : b + BLOCK]
+            close = left[a : a + BLOCK] @ right[:, b : b + BLOCK] >= bound
+            many = np.count_nonzero(close) > close.size // 50
+            i, j = np.nonzero(x[h] @ x[o].T >= cosine) if many else np.divmod(np.flatnonzero(close), len(o))
+            if within and a == b:
+                i, j = i[i < j], j[i < j]
+            i, j = h[i], o[j]
+            if not many:
+                kept = np.einsum("ij,ij->i", x[i], x[j]) >= cosine
+                i, j = i[kept], j[kept]
+            if len(i):
+                yield i, j
+
+
+def in_tiles(distinct: DataFrame, tile: int) -> DataFrame:
+    """Deal ``distinct`` (embedding, first, copies) into tiles (size, a, b) of the parts a and b; each row is in one tile for every part."""
+    sized = distinct.withColumn("size", F.size("embedding"))
+    sides = F.ceil(F.count("*") * F.greatest("size", F.lit(64)) / (64 * tile))
+    parts = sized.groupBy("size").agg(F.greatest(sides, F.lit(LEAST_PARTS)).cast("int").alias("parts"))
+    dealt = sized.join(F.broadcast(parts), "size").withColumn("part", F.expr("cast(pmod(xxhash64(first), parts) as int)"))
+    return dealt.withColumn("meets", F.explode(F.expr("sequence(0, parts - 1)"))).select(
+        "size", F.least("part", "meets").alias("a"), F.greatest("part", "meets").alias("b"), "part", "first", "copies", "embedding")
+
+
+def near_vectors(vectors: DataFrame, cosine: float = 0.95, tile: int = 65536) -> DataFrame:
     """Link ``vectors`` (vec_id, embedding) whose cosine is at least ``cosine``, in double precision.
 
     Returns a row per row of ``vectors``: vec_id, n_links (rows linked directly),
     component_id (the smallest vec_id reachable by links) and kept (whether that is
     its own).  A vector that is null, zero or holds a null or non-finite component
     links with nothing, and so do vectors of different length.  Equal vectors are
-    compared once.  Cells are checked in tiles of ``tile`` vectors a side.
+    compared once.  A tile has about ``tile`` vectors a side, fewer if they have more
+    than 64 dimensions.
     """
     spark, folder = vectors.sparkSession, run_folder(vectors.sparkSession, "near_vectors")
     clean = ("vec_id is not null and size(embedding) > 0 and exists(embedding, x -> x != 0)"
              " and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
     usable = vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.expr(clean))
     distinct = stored(usable.groupBy("embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), folder, "distinct")
-    distinct = distinct.withColumn("size", F.size("embedding"))
-
-    def deal(parts: dict | None):
-        """Rows by cell; without ``parts`` only the number of vectors around each cell."""
-
-        def work(batches):
-            for batch in batches:
-                sizes = batch.column("size").to_numpy()
-                for size in np.unique(sizes).tolist():
-                    rows = batch.filter(pa.array(sizes == size))
-                    x, firsts = unit(rows.column("embedding")), rows.column("first").to_numpy()
-                    shares = budgets(size, cosine)
-                    turned = rotated(x, slice(0, len(shares)))
-                    for block, share in enumerate(shares):
-                        row, place, home = cells(turned, block, float(np.sqrt(share)))
-                        if parts is None:
-                            found, times = np.unique(place, axis=0, return_counts=True)
-                            columns = [np.full(len(found), size), np.full(len(found), block), found[:, 0], found[:, 1]]
-                            yield pa.record_batch([*(pa.array(c, pa.int32()) for c in columns), pa.array(times, pa.int64())], ["size", "block", "x", "y", "n"])
-                            continue
-                        found, of = np.unique(place, axis=0, return_inverse=True)
-                        n = np.array([parts.value[size, block, a, b] for a, b in found.tolist()], np.int64)[of.ravel()]
-                        own = firsts[row] % n
-                        # a cell in n parts has n x n tiles: a home row of them for each vector in it, a column for each around it
-                        for is_home in (True, False):
-                            some = np.flatnonzero(home) if is_home else np.arange(len(row))
-                            again = np.repeat(some, n[some])
-                            other = np.arange(len(again)) - np.repeat(np.cumsum(n[some]) - n[some], n[some])
-                            a, b = (own[again], other) if is_home else (other, own[again])
-                            columns = [np.full(len(again), size), np.full(len(again), block), place[again, 0], place[again, 1], a, b]
-                            taken = rows.take(pa.array(row[again]))
-                            yield pa.record_batch([*(pa.array(c, pa.int32()) for c in columns), pa.array(np.full(len(again), is_home)), *(taken.column(c) for c in ("first", "copies", "embedding"))],
-                                                  ["size", "block", "x", "y", "a", "b", "home", "first", "copies", "embedding"])
-
-        return work
-
-    # the grid has a bounded number of cells, since coordinates of unit vectors lie between -1 and 1
-    counts = distinct.mapInArrow(deal(None), f"{CELL}, n long").groupBy("size", "block", "x", "y").agg(F.sum("n").alias("n")).collect()
-    parts = spark.sparkContext.broadcast({(r["size"], r["block"], r["x"], r["y"]): -(-r["n"] // tile) for r in counts})
-    dealt = distinct.mapInArrow(deal(parts), f"{CELL}, a int, b int, home boolean, first long, copies long, embedding {vectors.schema['embedding'].dataType.simpleString()}")
 
     def check(table: pa.Table) -> pa.Table:
-        home, x = table.column("home").to_numpy(), unit(table.column("embedding"))
-        ids, copies = table.column("first").to_numpy(), table.column("copies").to_numpy()
-        block = table.column("block")[0].as_py()
-        nodes, node = np.unique(ids, return_inverse=True)
-        links, label = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-        h, o = np.flatnonzero(home), np.flatnonzero(~home)
-        share, own = budgets(x.shape[1], cosine)[block], rotated(x, slice(block, block + 1))
-        for a, b in nearby(own[h], own[o], share) if len(h) and len(o) else ():
-            i, j = compare(x, own, ids, h[a], o[b], block, cosine)
-            np.add.at(links, node[i], copies[j])
-            np.add.at(links, node[j], copies[i])
-            join_labels(label, node[i], node[j])
+        x, ids, copies = unit(table.column("embedding")), table.column("first").to_numpy(), table.column("copies").to_numpy()
+        part, a, b = table.column("part").to_numpy(), table.column("a")[0].as_py(), table.column("b")[0].as_py()
+        mine = np.flatnonzero(part == a)
+        links, label, found = np.zeros(len(ids), np.int64), np.arange(len(ids)), []
+        for i, j in near_pairs(x, mine, mine if a == b else np.flatnonzero(part == b), cosine):
+            np.add.at(links, i, copies[j])
+            np.add.at(links, j, copies[i])
+            found.append(np.stack([i, j]))
+            if len(i) > 100_000 or len(found) > 500:
+                join_labels(label, *np.concatenate(found, 1))
+                found = []
+        if found:
+            join_labels(label, *np.concatenate(found, 1))
         some = links > 0
-        return pa.table([nodes[some], links[some], nodes[label[some]]], ["first", "links", "to"])
+        return pa.table([ids[some], links[some], ids[label[some]]], ["first", "links", "to"])
 
-    found = dealt.groupBy("size", "block", "x", "y", "a", "b").applyInArrow(check, "first long, links long, to long")
+    found = in_tiles(distinct, tile).groupBy("size", "a", "b").applyInArrow(check, "first long, links long, to long")
     found = stored(found, folder, "links")
     groups = connected_components(found.select("first", "to"), f"{folder}/components").withColumnsRenamed({"node": "first"})
     links = found.groupBy("first").agg(F.sum("links").alias("links"))

@@ -6,7 +6,7 @@ import re
 import numpy as np
 
 from patronage.llm.near_text import FILLED, WORD, bucket_bytes, cut_large_groups, linked, near_duplicates
-from patronage.llm.near_vectors import near_vectors
+from patronage.llm.near_vectors import in_tiles, near_vectors
 
 
 def smallest_reachable(nodes, links):
@@ -125,3 +125,19 @@ def test_vector_groups_match_brute_force(spark):
             links, group = (int(near[k].sum()), expected[k]) if k < len(rows) else (0, k)
             assert (found[k].n_links, found[k].component_id, found[k].kept) == (links, group, group == k)
     assert near_vectors(vectors.limit(0)).count() == 0
+
+
+def test_vectors_are_copied_once_per_part(spark):
+    rows = [(k, 1, [float(k), 1.0]) for k in range(200)]
+    found = in_tiles(spark.createDataFrame(rows, "first long, copies long, embedding array<float>"), tile=25).collect()
+    assert len(found) == 8 * len(rows)
+    tiles = {}
+    for r in found:
+        tiles.setdefault((r.a, r.b), set()).add(r["first"])
+    together = np.zeros((200, 200), int)
+    for (a, b), members in tiles.items():
+        part = {r["first"]: r.part for r in found if (r.a, r.b) == (a, b)}
+        for i in members:
+            for j in members:
+                together[i, j] += {part[i], part[j]} == {a, b}
+    assert (together == 1).all()
