@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import threading
 
 import numpy as np
 
@@ -24,21 +25,28 @@ class TextEncoder:
     Where a tokenizer drops white space and never looks across it, a text's ids
     are those of its words in a row.  Words repeat, so the first ``most_words``
     different ones, which include the frequent ones, are encoded once and
-    remembered.  Other tokenizers encode each text as a whole.
+    remembered.  They are forgotten after ``idle_seconds`` without a text, since a
+    Python worker lives on and has other work then.  Other tokenizers encode each
+    text as a whole.
     """
 
-    def __init__(self, file: str, most_words: int = 500_000):
+    def __init__(self, file: str, most_words: int = 500_000, idle_seconds: float = 5.0):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path(file))
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.most_words = most_words
+        self.most_words, self.idle_seconds = most_words, idle_seconds
         self.known: dict[str, bytes] = {}
+        self.idle = threading.Timer(idle_seconds, self.forget)
         apart = [self._whole(x) for x in ("One,", "two's", "3")]
         self.mark = int(np.frombuffer(self._whole(MARK), self.dtype)[0])
         self.by_word = self._whole(" One,  two's\n3 ") == b"".join(apart)
 
+    def forget(self) -> None:
+        """Free the remembered words; a call that is using them keeps its own reference."""
+        self.known = {}
+
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
@@ -57,11 +65,12 @@ class TextEncoder:
 
     def _by_word(self, texts: list[str]) -> list[np.ndarray]:
         words = [[] if _SEPARATORS.search(t) else t.split() for t in texts]
-        new = list(set().union(*words).difference(self.known))
-        self.known.update(self._learn(new) if new else {})
-        out = [b"".join(map(self.known.__getitem__, w)) if w else self._whole(t) for w, t in zip(words, texts)]
-        for word in new[max(0, len(new) - len(self.known) + self.most_words) :] if len(self.known) > self.most_words else ():
-            del self.known[word]
+        known = self.known
+        new = list(set().union(*words).difference(known))
+        known.update(self._learn(new) if new else {})
+        out = [b"".join(map(known.__getitem__, w)) if w else self._whole(t) for w, t in zip(words, texts)]
+        for word in new[max(0, len(new) - len(known) + self.most_words) :] if len(known) > self.most_words else ():
+            del known[word]
         return [np.frombuffer(ids, self.dtype) for ids in out]
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
@@ -70,11 +79,15 @@ class TextEncoder:
         if not self.by_word:
             found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
             return [np.array(x.ids, self.dtype) for x in found]
+        self.idle.cancel()
         ends = np.cumsum([len(t) for t in texts])
         while at < len(texts):  # about two million characters at a time
             to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + 2_000_000, "right")))
             out += self._by_word(texts[at:to])
             at = to
+        self.idle = threading.Timer(self.idle_seconds, self.forget)
+        self.idle.daemon = True
+        self.idle.start()
         return out
 
 

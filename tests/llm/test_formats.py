@@ -12,7 +12,7 @@ from patronage.llm.chat import conversation_digests, escape, format_conversation
 from patronage.llm.packing import fill_plan, fullest, pack_documents
 from patronage.llm.section_tokens import attribute, byte_encoder, section_tokens
 from patronage.llm.token_files import read_documents, read_sequences, write_token_files
-from patronage.llm.tokens import encoder
+from patronage.llm.tokens import TextEncoder, encoder
 
 FILE = "word_bpe_49k.json"
 TEXTS = [None, "", "It's  one,two\tthree…\n", "a\x1cb \x1f c", "É é ǅ İ ΑΣ   x", "<|endoftext|> end", "word " * 9000, "...,, !? 12345", "same", "same"]
@@ -35,6 +35,14 @@ def test_ids_equal_the_tokenizers(monkeypatch):
     assert not encoder("byte_bpe_50k.json").by_word
 
 
+def test_an_idle_encoder_frees_its_words():
+    encode = TextEncoder(FILE, idle_seconds=0.1)
+    for _ in range(2):
+        assert [x.tolist() for x in encode(TEXTS)] == [plain_ids(t) for t in TEXTS]
+        encode.idle.join(20)
+        assert not encode.known
+
+
 def test_files_give_back_every_document(docs, tmp_path):
     files = write_token_files(docs, f"{tmp_path}/out", FILE, end_id=2, length=16)
     found = read_documents(files).orderBy("doc_id").collect()
