@@ -12,6 +12,8 @@ import numpy as np
 # Python's str.split() takes these for white space, tokenizers don't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 MARK = "|"  # stands between words that are encoded together
+_STOPS = ".,;:!?"  # often end a word, whose letters are known without them
+_OLD_LETTERS = "\u0530"  # below it, Python and tokenizers agree on what a letter is
 
 
 def tokenizer_path(file: str) -> str:
@@ -42,6 +44,7 @@ class TextEncoder:
         apart = [self._whole(x) for x in ("One,", "two's", "3")]
         self.mark = int(np.frombuffer(self._whole(MARK), self.dtype)[0])
         self.by_word = self._whole(" One,  two's\n3 ") == b"".join(apart)
+        self.by_stop = all(self._whole(w + x) == self._whole(w) + self._whole(x) for w in ("One", "été") for x in (*_STOPS, "?!"))
 
     def forget(self) -> None:
         """Free the remembered words; a call that is using them keeps its own reference."""
@@ -50,10 +53,10 @@ class TextEncoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
+    def _encode(self, words: list[str]) -> dict[str, bytes]:
         """Ids of many words at once: joined with a mark between them, whose id shows where each one ends."""
         plain = [w for w in words if MARK not in w]
-        joined = [f" {MARK} ".join([*plain[at : at + 2000], ""]) for at in range(0, len(plain), 2000)]
+        joined = [f" {MARK} ".join([*plain[at : at + 200], ""]) for at in range(0, len(plain), 200)]
         found = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
         ids = np.concatenate([np.zeros(0, self.dtype), *(np.array(x.ids, self.dtype) for x in found)])
         ends, data, size = np.flatnonzero(ids == self.mark), ids.tobytes(), self.dtype.itemsize
@@ -63,14 +66,30 @@ class TextEncoder:
             known = {w: data[a:b] for w, a, b in zip(plain, (starts * size).tolist(), (ends * size).tolist())}
         return known | {w: self._whole(w) for w in words if w not in known}
 
+    def _learn(self, words: set[str], known: dict[str, bytes]) -> dict[str, bytes]:
+        """Ids of new ``words``; one that ends in stops after a letter has those of the word before them and of the stops."""
+        cut = {}
+        for word in words if self.by_stop else ():
+            if word[-1] in _STOPS:
+                stem = word.rstrip(_STOPS)
+                if stem and stem[-1] < _OLD_LETTERS and stem[-1].isalpha():
+                    cut[word] = stem, word[len(stem) :]
+        parts = words.difference(cut).union(*cut.values()).difference(known)
+        found = self._encode(list(parts))
+        for word, ends in cut.items():
+            found[word] = b"".join([found[x] if x in found else known[x] for x in ends])
+        return found
+
     def _by_word(self, texts: list[str]) -> list[np.ndarray]:
         words = [[] if _SEPARATORS.search(t) else t.split() for t in texts]
         known = self.known
-        new = list(set().union(*words).difference(known))
-        known.update(self._learn(new) if new else {})
+        new = set().union(*words).difference(known)
+        learned = self._learn(new, known) if new else {}
+        known.update(learned)
         out = [b"".join(map(known.__getitem__, w)) if w else self._whole(t) for w, t in zip(words, texts)]
-        for word in new[max(0, len(new) - len(known) + self.most_words) :] if len(known) > self.most_words else ():
-            del known[word]
+        if len(known) > self.most_words:
+            for word in list(learned)[max(0, len(learned) - len(known) + self.most_words) :]:
+                del known[word]
         return [np.frombuffer(ids, self.dtype) for ids in out]
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:

@@ -35,6 +35,12 @@ def test_ids_equal_the_tokenizers(monkeypatch):
     assert not encoder("byte_bpe_50k.json").by_word
 
 
+def test_a_word_is_encoded_once_whatever_stops_follow_it():
+    encode, texts = TextEncoder(FILE), ["seldom, seldom.", "Été?! a$. 3, it's; ... <|endoftext|>. \u0561, e\u0301. \u00b2, x|y!", "seldom; ,seldom:"]
+    assert [x.tolist() for x in encode(texts)] == [plain_ids(t) for t in texts]
+    assert {"seldom", "Été"} <= encode.known.keys() and "a$" not in encode.known
+
+
 def test_an_idle_encoder_frees_its_words():
     encode = TextEncoder(FILE, idle_seconds=0.1)
     for _ in range(2):
