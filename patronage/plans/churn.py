@@ -2,7 +2,7 @@
 
 Every labelled customer gets 19 features computed only from orders, lines and
 events dated before that row's ``label_date``, so the model never sees the
-future it is asked to predict.  Facts are first reduced per (customer, day),
+future it is asked to predict.  Events are first reduced per (customer, day),
 which bounds the rows per customer before they are joined to the labels, and
 the label join is on the customer key.  A seeded hash of the customer key puts
 labelled customers in fifths, one held out and one kept for calibration; the split depends only on
@@ -72,56 +72,58 @@ def lines_as_of(orders: DataFrame, current_lines: DataFrame) -> DataFrame:
     bought = current_lines.where(F.col("line_status").isin("SHIPPED", "RETURNED")).select(
         "order_id", "product_category", "quantity", "returned_quantity", "shipped_ts")
     shipped_later = F.coalesce(F.col("shipped_ts") >= F.col("label_date").cast("timestamp_ntz"), F.lit(False))
-    return orders.select("order_id", "label_date", "master_customer_id", F.to_date("order_ts").alias("day")).join(
+    return orders.select("order_id", "label_date", "master_customer_id").join(
         bought, "order_id").where(~shipped_later)
 
 
-def _daily_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Orders and lines reduced to one row per (customer, label date, day)."""
-    per_order_lines = lines.groupBy("order_id", "label_date").agg(
-        F.sum("quantity").alias("units"),
-        F.sum(F.coalesce("returned_quantity", F.lit(0))).alias("units_returned"),
-    )
+def _order_features(orders: DataFrame) -> DataFrame:
+    """What the orders of each (customer, label date) tell.
+
+    They are first reduced per channel, so that counting channels needs no pass of its own.
+    """
+    keys = ["master_customer_id", "label_date"]
+    days_before = F.datediff(F.col("label_date"), F.to_date("order_ts"))
     fulfilled = F.col("order_status").isin(*FULFILLED_STATUSES)
-    return (
-        orders.join(per_order_lines, ["order_id", "label_date"], "left")
-        .groupBy("master_customer_id", "label_date", F.to_date("order_ts").alias("day"))
-        .agg(
-            F.count_if(fulfilled).alias("fulfilled"),
-            F.sum(F.when(fulfilled, F.col("order_total"))).cast("double").alias("spend"),
-            F.count(F.lit(1)).alias("orders"),
-            F.count_if(F.col("order_status") == "CANCELLED").alias("cancelled"),
-            F.count_if(F.col("order_status") == "RETURNED").alias("returned"),
-            F.sum("units").alias("units"),
-            F.sum("units_returned").alias("units_returned"),
-        )
+    recent = {days: fulfilled & (days_before <= days) for days in (30, 90, 180, 365)}
+    per_channel = orders.groupBy(*keys, "channel").agg(
+        F.min(F.when(fulfilled, days_before)).alias("recency_days"),
+        F.max(days_before).alias("tenure_days"),
+        F.count_if(fulfilled).alias("frequency"),
+        F.sum(F.when(fulfilled, F.col("order_total"))).alias("monetary"),
+        *[F.count_if(bought).alias(f"orders_{days}d") for days, bought in recent.items()],
+        F.sum(F.when(recent[365], F.col("order_total"))).alias("spend_365d"),
+        F.count_if(F.col("order_status") == "CANCELLED").alias("cancelled_orders"),
+        F.count_if(F.col("order_status") == "RETURNED").alias("returned_orders"),
+        F.count(F.lit(1)).alias("_orders"),
+    )
+    added = ("frequency", *[f"orders_{days}d" for days in recent], "cancelled_orders", "returned_orders", "_orders")
+    return per_channel.groupBy(*keys).agg(
+        F.min("recency_days").alias("recency_days"),
+        F.max("tenure_days").alias("tenure_days"),
+        *[F.sum(name).alias(name) for name in added],
+        *[F.coalesce(F.sum(name).cast("double"), F.lit(0.0)).alias(name) for name in ("monetary", "spend_365d")],
+        F.count("channel").alias("channels"),
     )
 
 
-def _first_use(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """First day each customer used each channel and bought each product category.
-
-    Distinct channels and categories before a date are then plain counts of
-    first-use days before it (no per-customer lists).
-    """
+def _line_features(lines: DataFrame) -> DataFrame:
+    """Units and categories bought by each (customer, label date), first reduced per category."""
     keys = ["master_customer_id", "label_date"]
-    channels = (orders.where(F.col("channel").isNotNull()).groupBy(*keys, "channel")
-                .agg(F.min(F.to_date("order_ts")).alias("day"))
-                .select(*keys, F.lit("channel").alias("kind"), "day"))
-    categories = (lines.where(F.col("product_category").isNotNull()).groupBy(*keys, "product_category")
-                  .agg(F.min("day").alias("day"))
-                  .select(*keys, F.lit("category").alias("kind"), "day"))
-    return channels.unionByName(categories)
+    per_category = lines.groupBy(*keys, "product_category").agg(
+        F.sum("quantity").alias("units_purchased"), F.sum("returned_quantity").alias("units_returned"))
+    return per_category.groupBy(*keys).agg(
+        F.sum("units_purchased").alias("units_purchased"), F.sum("units_returned").alias("units_returned"),
+        F.count("product_category").alias("categories"))
 
 
 def _daily_events(clean_web: DataFrame, clean_email: DataFrame) -> DataFrame:
-    web = (clean_web.where(F.col("master_customer_id").isNotNull())
-           .groupBy("master_customer_id", F.to_date("event_ts").alias("day"))
-           .agg(F.count(F.lit(1)).alias("web_events")))
-    email = (clean_email.where(F.col("master_customer_id").isNotNull() & F.col("event_type").isin("open", "click"))
-             .groupBy("master_customer_id", F.to_date("event_ts").alias("day"))
-             .agg(F.count(F.lit(1)).alias("email_engagements")))
-    return web.join(email, ["master_customer_id", "day"], "full")
+    """Web events and e-mail engagements of each customer and day, counted in one pass."""
+    day = F.to_date("event_ts").alias("day")
+    web = clean_web.select("master_customer_id", day, F.lit(1).alias("web"), F.lit(0).alias("email"))
+    email = clean_email.where(F.col("event_type").isin("open", "click")).select(
+        "master_customer_id", day, F.lit(0).alias("web"), F.lit(1).alias("email"))
+    return web.unionByName(email).where(F.col("master_customer_id").isNotNull()).groupBy("master_customer_id", "day").agg(
+        F.sum("web").alias("web_events"), F.sum("email").alias("email_engagements"))
 
 
 def point_in_time_features(labels: DataFrame, order_versions: DataFrame, current_lines: DataFrame,
@@ -133,40 +135,14 @@ def point_in_time_features(labels: DataFrame, order_versions: DataFrame, current
     keys = labels.select("master_customer_id", "label_date")
     days_before = F.datediff(F.col("label_date"), F.col("day"))
     known = orders_as_of(labels, order_versions)
-    known_lines = lines_as_of(known, current_lines)
-    orders = _daily_orders(known, known_lines)
-
-    def within(days: int, value):
-        return F.when(days_before <= days, value).otherwise(F.lit(0))
-
-    order_feats = orders.groupBy("master_customer_id", "label_date").agg(
-        F.min(F.when(F.col("fulfilled") > 0, days_before)).alias("recency_days"),
-        F.max(days_before).alias("tenure_days"),
-        F.sum("fulfilled").alias("frequency"),
-        F.coalesce(F.sum("spend"), F.lit(0.0)).alias("monetary"),
-        F.sum(within(30, F.col("fulfilled"))).alias("orders_30d"),
-        F.sum(within(90, F.col("fulfilled"))).alias("orders_90d"),
-        F.sum(within(180, F.col("fulfilled"))).alias("orders_180d"),
-        F.sum(within(365, F.col("fulfilled"))).alias("orders_365d"),
-        F.sum(within(365, F.coalesce(F.col("spend"), F.lit(0.0)))).alias("spend_365d"),
-        F.sum("cancelled").alias("cancelled_orders"),
-        F.sum("returned").alias("returned_orders"),
-        F.sum("orders").alias("_orders"),
-        F.coalesce(F.sum("units"), F.lit(0)).alias("units_purchased"),
-        F.coalesce(F.sum("units_returned"), F.lit(0)).alias("units_returned"),
-    )
-    variety = _first_use(known, known_lines).groupBy("master_customer_id", "label_date").agg(
-        F.count_if(F.col("kind") == "channel").alias("channels"),
-        F.count_if(F.col("kind") == "category").alias("categories"),
-    )
     events = _daily_events(clean_web, clean_email).join(keys, "master_customer_id").where(
         (F.col("day") < F.col("label_date")) & (days_before <= 90))
     event_feats = events.groupBy("master_customer_id", "label_date").agg(
         F.coalesce(F.sum("web_events"), F.lit(0)).alias("web_events_90d"),
         F.coalesce(F.sum("email_engagements"), F.lit(0)).alias("email_engagements_90d"),
     )
-    joined = (labels.join(order_feats, ["master_customer_id", "label_date"], "left")
-              .join(variety, ["master_customer_id", "label_date"], "left")
+    joined = (labels.join(_order_features(known), ["master_customer_id", "label_date"], "left")
+              .join(_line_features(lines_as_of(known, current_lines)), ["master_customer_id", "label_date"], "left")
               .join(event_feats, ["master_customer_id", "label_date"], "left"))
     frequency = F.coalesce(F.col("frequency"), F.lit(0))
     values = {

@@ -55,6 +55,28 @@ def test_later_versions_and_shipments_leave_features_unchanged(spark):
     assert rows[0]["frequency"] == 1 and rows[0]["units_purchased"] == 2 and rows[0]["categories"] == 1
 
 
+def test_order_versions_are_picked_once_for_orders_and_once_for_lines(spark, sf001):
+    tables = [read_table(spark, sf001, name) for name in ("churn_label", "order_header", "order_line", "web_event", "email_event")]
+    plan = churn.point_in_time_features(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("max_by(") == 2
+
+
+def test_channels_and_categories_are_counted_once_and_nulls_never(spark):
+    # made-up customer with two orders in one channel, one in another and one in none
+    placed, day = dt.datetime(2026, 2, 1), dt.date(2026, 3, 1)
+    labels = spark.createDataFrame([(1, day, 0)], "master_customer_id long, label_date date, churned int")
+    orders = spark.createDataFrame([(k, 1, placed, "COMPLETE", c, None, placed) for k, c in enumerate(["WEB", "WEB", "STORE", None])],
+                                   SCHEMAS["order_header"])
+    lines = spark.createDataFrame([(k, 1, "sku", c, 2, None, None, "RETURNED", r, placed) for k, c, r in
+                                   [(0, "Tools", 1), (1, "Tools", None), (2, None, None)]], SCHEMAS["order_line"])
+    web = spark.createDataFrame([(1, placed), (None, placed)], "master_customer_id long, event_ts timestamp_ntz")
+    email = spark.createDataFrame([(1, placed, "open"), (1, placed, "sent")],
+                                  "master_customer_id long, event_ts timestamp_ntz, event_type string")
+    row = churn.point_in_time_features(labels, orders, lines, web, email).first()
+    assert (row["channels"], row["categories"], row["frequency"], row["monetary"]) == (2, 1, 4, 0)
+    assert (row["units_purchased"], row["units_returned"], row["web_events_90d"], row["email_engagements_90d"]) == (6, 1, 1, 1)
+
+
 def test_training_meets_quality_bar(spark, sf001):
     out = churn.churn_model_training(spark, sf001).collect()[0]
     labels = read_table(spark, sf001, "churn_label").count()
