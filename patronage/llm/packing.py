@@ -38,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
         encode, shard = encoder(tokenizer_file), TaskContext.get().partitionId()
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
                 ids = np.append(ids, end_id).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]

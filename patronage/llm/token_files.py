@@ -82,7 +82,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             tokens, listed = SequenceWriter(sink, encode.dtype, length), pa.ipc.new_file(index, DOCUMENTS)
             for batch in batches:
                 starts, sizes = [], []
-                for ids in encode(batch.column(1).to_pylist()):
+                for ids in encode(batch.column(1)):
                     starts.append(tokens.written)
                     sizes.append(len(ids) + 1)
                     tokens.add(np.append(ids, encode.dtype.type(end_id)))

@@ -41,6 +41,16 @@ def test_a_word_is_encoded_once_whatever_stops_follow_it():
     assert {"seldom", "Été"} <= encode.known.keys() and "a$" not in encode.known
 
 
+def test_case_and_punctuation_share_an_encoded_word():
+    # made-up words around control strings, odd white space and letters that change with their case or marks
+    texts = ['Seldom (seldom) SELDOM!!" seldom.*** it\'s IT\'S, x</s> [INST] a<|endoftext|>. H\u0331 \u0130I \u039f\u03a3', "  \u00a0b\u3000c\x85d\x1ce  ", " "]
+    encode, encoded = TextEncoder(FILE), []
+    joined = encode._joined
+    encode._joined = lambda words, *how: encoded.extend(words) or joined(words, *how)
+    assert [x.tolist() for x in encode(texts)] == [plain_ids(t) for t in texts]
+    assert [w for w in encoded if "seldom" in w.lower()].count("seldom") == 1 and not {"Seldom", "SELDOM", 'SELDOM!!"', "seldom.***"} & set(encoded)
+
+
 def test_an_idle_encoder_frees_its_words():
     encode = TextEncoder(FILE, idle_seconds=0.1)
     for _ in range(2):
